@@ -33,18 +33,6 @@ def quantiles(df: DataFrame, key: str, value: str, probs: list[float], names: li
     return agg.select(key, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Mergeable frequent-items summary of one partition with at most ``capacity`` counters."""
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["word"].value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"word": summary.index.astype(str), "n": summary.values.astype("int64")})
-
-
 def heavy_hitters(words: DataFrame, k: int = 20, capacity: int = 10000) -> DataFrame:
     """The ``k`` most frequent values of ``words.word`` with counts: ``word, n_estimate``.
 
@@ -55,7 +43,18 @@ def heavy_hitters(words: DataFrame, k: int = 20, capacity: int = 10000) -> DataF
     broadcast of that bounded candidate set, so the returned counts are exact whenever the
     k-th count clears the summary's error bound.
     """
-    part = words.select("word").mapInPandas(lambda it: _misra_gries(it, capacity), "word string, n long")
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined inside the operator so the worker receives it by value.
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"word": summary.index.astype(str), "n": summary.values.astype("int64")})
+
+    part = words.select("word").mapInPandas(summarize, "word string, n long")
     merged = part.groupBy("word").agg(F.sum("n").alias("n"))
     candidates = merged.orderBy(F.desc("n"), F.asc("word")).limit(capacity).select("word")
     exact = words.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
