@@ -163,7 +163,7 @@ def sampled_similarity_table(ratings: DataFrame, max_movies_per_user: int = 200,
     """
     cells = rating_cells(ratings).withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
     p = F.least(F.lit(1.0), F.lit(float(max_movies_per_user)) / F.col("_d"))
-    u = (F.xxhash64(F.lit(seed), "user_id", "movie_id") & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = F.xxhash64(F.lit(seed), "user_id", "movie_id").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     kept = cells.withColumn("_p", p).where(u < F.col("_p"))
     a = kept.select("user_id", F.col("movie_id").alias("movie_a"), F.col("c").alias("c_a"),
                     F.col("s").alias("s_a"), F.col("q").alias("q_a"), "_p")
