@@ -102,8 +102,8 @@ def edges(adjacency: DataFrame) -> DataFrame:
 def all_nodes(adjacency: DataFrame) -> DataFrame:
     """Every node that heads a line or is listed as a neighbour: ``node_id``."""
     heads = adjacency.select("node_id")
-    listed = adjacency.select(
-        strict_cast(F.explode("neighbors"), "bigint", "neighbour id").alias("node_id")
+    listed = adjacency.select(F.explode("neighbors").alias("_n")).select(
+        strict_cast(F.col("_n"), "bigint", "neighbour id").alias("node_id")
     )
     return heads.unionByName(listed).distinct()
 
