@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from quarry.functions.formatting import shortest_double
 from quarry.operators import factorization, ratings, sketches, similarity
 from quarry.operators.tabular import split_complete, value_histogram
-from quarry.sources.sinks import as_text, run_folder, write_lines, write_report, write_table
+from quarry.sources.sinks import as_text, ensure_checkpoint_dir, run_folder, write_lines, write_report, write_table
 from quarry.sources.tables import read_table
 
 RATING_HISTOGRAM_SQL = """
@@ -224,6 +224,7 @@ def movie_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_factorization(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Learn biases and factors, predict each user's latest held-out rating, report the error."""
+    ensure_checkpoint_dir(spark)
     current = ratings.latest(rating_log(spark, root))
     folder = run_folder(spark, "rating_factorization", out)
     current = write_table(current, f"{folder}/current")
@@ -242,6 +243,7 @@ def rating_factorization(spark: SparkSession, root: str, out: str | None = None)
 
 def user_recommendations(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
     """Ten unseen movies per user from factors learned on all current ratings, with titles."""
+    ensure_checkpoint_dir(spark)
     current = ratings.latest(rating_log(spark, root))
     folder = run_folder(spark, "user_recommendations", out)
     current = write_table(current, f"{folder}/current")
