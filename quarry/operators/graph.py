@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.functions.text import java_split, java_trim, whitespace_tokens
+from quarry.functions.text import WHITESPACE, java_split, java_trim, whitespace_tokens
 from quarry.sources.text_formats import strict_cast
 
 
@@ -22,9 +22,10 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     integer.
     """
     tok = whitespace_tokens("line")
+    blank = F.regexp_replace("line", f"{WHITESPACE}+", "") == ""
     return (
-        lines.select("line_no", tok.alias("_t"))
-        .where(F.size("_t") > 0)
+        lines.where(~blank)
+        .select("line_no", tok.alias("_t"))
         .select(
             "line_no",
             strict_cast(F.element_at("_t", 1), "bigint", "node id").alias("node_id"),

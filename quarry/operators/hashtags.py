@@ -37,24 +37,52 @@ def second_panes(tags: DataFrame, ts: str = "posted_at") -> DataFrame:
     )
 
 
-def sliding_counts(tags: DataFrame, window_s: int = 300, slide_s: int = 1, ts: str = "posted_at") -> DataFrame:
+def sliding_counts(
+    tags: DataFrame, window_s: int = 300, slide_s: int = 1, ts: str = "posted_at", block_s: int = 3600
+) -> DataFrame:
     """Tag counts per window ``[end - window_s, end)`` for every end on the slide grid.
 
-    Tags are first counted per second (panes); each pane then contributes to the
-    ``window_s / slide_s`` windows whose end lies in ``(t, t + window_s]``. Expanding panes
-    instead of raw rows bounds the copying by the number of distinct (second, tag) pairs,
-    and the final sum is a partial aggregation.
+    Tags are first counted per slide-sized pane. A pane with count ``n`` lies in the
+    windows whose end is one to ``window_s / slide_s`` slides after the pane starts, so it
+    adds ``+n`` where that run of windows begins and ``-n`` after it ends. Within each
+    (tag, block of ``block_s`` seconds) a running sum over the sorted change points gives
+    the count on every segment between them, and only segments with a positive count are
+    expanded into one row per window end. The work is proportional to the panes plus the
+    output, not to the panes times the window length, and no group holds more than one
+    block's change points, however hot a tag is.
     """
-    if window_s % slide_s:
-        raise ValueError("window length must be a multiple of the slide")
-    panes = second_panes(tags, ts)
-    first_end = (F.floor(F.col("sec") / F.lit(slide_s)) + F.lit(1)) * F.lit(slide_s)
-    ends = F.sequence(first_end, F.col("sec") + F.lit(window_s), F.lit(slide_s))
-    return (
-        panes.select("tag", "n", F.explode(ends).alias("end_s"))
-        .groupBy("end_s", "tag")
-        .agg(F.sum("n").alias("n"))
-        .select(F.timestamp_seconds("end_s").alias("window_end"), "tag", "n")
+    if window_s % slide_s or block_s % slide_s:
+        raise ValueError("window length and block length must be multiples of the slide")
+    span = window_s // slide_s
+    block = block_s // slide_s
+    pane = F.floor(F.unix_micros(ts) / F.lit(1_000_000 * slide_s))
+    panes = tags.groupBy("tag", pane.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    # Window ends are counted in slides: pane p is in the windows ending at p+1 .. p+span.
+    first, last = F.col("p") + 1, F.col("p") + span
+    blocks = F.sequence(F.floor((first - 1) / block), F.floor((last - 1) / block))
+    clipped = panes.select("tag", "n", "p", F.explode(blocks).alias("k")).select(
+        "tag", "k", "n",
+        F.greatest(first, F.col("k") * block + 1).alias("lo"),
+        F.least(last, (F.col("k") + 1) * block).alias("hi"),
+    )
+    changes = clipped.select(
+        "tag", "k",
+        F.explode(F.array(
+            F.struct(F.col("lo").alias("t"), F.col("n").alias("d")),
+            F.struct((F.col("hi") + 1).alias("t"), (-F.col("n")).alias("d")),
+        )).alias("c"),
+    ).groupBy("tag", "k", F.col("c.t").alias("t")).agg(F.sum("c.d").alias("d"))
+    w = Window.partitionBy("tag", "k").orderBy("t")
+    segments = changes.select(
+        "tag", "t",
+        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
+        F.lead("t").over(w).alias("t_next"),
+    ).where((F.col("n") > 0) & F.col("t_next").isNotNull())
+    ends = segments.select(
+        "tag", "n", F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("e")
+    )
+    return ends.select(
+        F.timestamp_seconds(F.col("e") * F.lit(slide_s)).alias("window_end"), "tag", F.col("n").cast("bigint").alias("n")
     )
 
 

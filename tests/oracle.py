@@ -1,4 +1,9 @@
-"""Compare a Spark result with DuckDB SQL over the same Parquet tables, as bags of rows."""
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables, as bags of rows.
+
+Both results are loaded into DuckDB and compared with EXCEPT ALL after rounding doubles
+to nine decimals; rows left over on either side are then matched with a relative
+tolerance, so last-bit differences in floating-point sums do not count as mismatches.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +11,7 @@ import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from tests.conftest import TABLES
 
@@ -22,60 +26,56 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, np.generic):
-        v = v.item()
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if x is None else (1, x if not isinstance(x, float) else round(x, 6)) for x in row)
-
-
-def rows_of(df: pd.DataFrame) -> list[tuple]:
+def _normalise(con, rel_name: str) -> str:
+    cols = con.execute(f"DESCRIBE {rel_name}").fetchall()
     out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=_key)
-
-
-def assert_same_bag(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a, e = rows_of(actual), rows_of(expected)
-    assert len(a) == len(e), f"{len(a)} rows against {len(e)} expected"
-    for ra, re_ in zip(a, e):
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, (float, int)) and y is not None:
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
-def spark_pandas(df) -> pd.DataFrame:
-    pdf = df.toPandas()
-    for c in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[c]):
-            s = pdf[c]
-            pdf[c] = s.dt.tz_convert("UTC").dt.tz_localize(None) if s.dt.tz is not None else s
-    return pdf
-
-
-def duck_pandas(con, sql: str) -> pd.DataFrame:
-    pdf = con.sql(sql).df()
-    for c in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[c]):
-            s = pdf[c]
-            pdf[c] = s.dt.tz_convert("UTC").dt.tz_localize(None) if s.dt.tz is not None else s
-    return pdf
+    for name, typ, *_ in cols:
+        q = f'"{name}"'
+        if typ in ("DOUBLE", "FLOAT"):
+            out.append(f"CASE WHEN isnan({q}) THEN NULL ELSE round({q}, 9) END AS {q}")
+        elif typ.startswith("TIMESTAMP"):
+            out.append(f"CAST({q} AS TIMESTAMP) AS {q}")
+        elif typ.startswith("DECIMAL"):
+            out.append(f"CAST({q} AS DOUBLE) AS {q}")
+        elif typ in ("HUGEINT", "INTEGER", "SMALLINT", "TINYINT", "UBIGINT"):
+            out.append(f"CAST({q} AS BIGINT) AS {q}")
+        else:
+            out.append(q)
+    return ", ".join(out)
+
+
+def _close(a, b, rel: float) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def assert_same_bag(con, actual_df, expected_sql: str, rel: float = 1e-9) -> None:
+    """Assert that the Spark DataFrame equals the SQL result as a bag of rows."""
+    table: pa.Table = actual_df.toArrow()
+    con.register("actual_arrow", table)
+    con.execute("CREATE OR REPLACE TEMP TABLE actual_rows AS SELECT * FROM actual_arrow")
+    con.execute(f"CREATE OR REPLACE TEMP TABLE expected_rows AS {expected_sql}")
+    a_cols = [r[0] for r in con.execute("DESCRIBE actual_rows").fetchall()]
+    e_cols = [r[0] for r in con.execute("DESCRIBE expected_rows").fetchall()]
+    assert a_cols == e_cols, (a_cols, e_cols)
+    na = con.execute("SELECT COUNT(*) FROM actual_rows").fetchall()[0][0]
+    ne = con.execute("SELECT COUNT(*) FROM expected_rows").fetchall()[0][0]
+    assert na == ne, f"{na} rows against {ne} expected"
+    a_sel, e_sel = _normalise(con, "actual_rows"), _normalise(con, "expected_rows")
+    only_a = con.execute(
+        f"SELECT {a_sel} FROM actual_rows EXCEPT ALL SELECT {e_sel} FROM expected_rows ORDER BY ALL"
+    ).fetchall()
+    only_e = con.execute(
+        f"SELECT {e_sel} FROM expected_rows EXCEPT ALL SELECT {a_sel} FROM actual_rows ORDER BY ALL"
+    ).fetchall()
+    assert len(only_a) == len(only_e), (only_a[:5], only_e[:5])
+    for ra, re_ in zip(only_a, only_e):
+        assert _close(ra, re_, rel), (ra, re_)
+    con.unregister("actual_arrow")
