@@ -13,7 +13,8 @@ def _col(c: Column | str) -> Column:
 def fixed2(c: Column | str) -> Column:
     """Format a number with exactly two decimals, rounding half up; null prints as 'null'."""
     x = _col(c)
-    return F.coalesce(F.format_string("%.2f", F.round(x.cast("double"), 2)), F.lit("null"))
+    # The formatter would print a null argument as text cut to the precision.
+    return F.when(x.isNull(), F.lit("null")).otherwise(F.format_string("%.2f", F.round(x.cast("double"), 2)))
 
 
 def decimal_text(c: Column | str) -> Column:

@@ -173,17 +173,16 @@ def similar_movies(
     order = [F.desc("score"), F.desc("n_pairs"), F.asc("movie_id")]
     top = cand.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     titles = title_rows(spark, root)
-    named = ratings.with_titles(top, titles).withColumn("_t", F.lit(target).cast("bigint"))
-    with_target = ratings.with_titles(named, titles, on="_t", title_col="target_title")
-    return with_target.select("rank", "target_title", "movie_id", "title", "score", "n_pairs")
+    named = ratings.with_titles(top, titles).withColumn("target_title", ratings.title_of(titles, target))
+    return named.select("rank", "target_title", "movie_id", "title", "score", "n_pairs")
 
 
 def similar_movies_report(spark: SparkSession, root: str, target: int = 50, out: str | None = None) -> DataFrame:
     """Heading plus one tab-separated line per neighbour of ``target``; written as text."""
     titles = title_rows(spark, root)
-    heading_src = spark.range(1).select(F.lit(target).cast("bigint").alias("_t"))
-    heading = ratings.with_titles(heading_src, titles, on="_t", title_col="target_title").select(
-        F.lit(1).alias("line_no"), F.concat(F.lit("Top 10 similar movies for "), as_text("target_title")).alias("line")
+    heading = spark.range(1).select(
+        F.lit(1).alias("line_no"),
+        F.concat(F.lit("Top 10 similar movies for "), as_text(ratings.title_of(titles, target))).alias("line"),
     )
     rows = similar_movies(spark, root, target).select(
         (F.col("rank") + 1).cast("int").alias("line_no"),

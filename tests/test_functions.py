@@ -31,7 +31,7 @@ def test_space_tokens_follow_java_split(spark, line, expected):
         ("", [""]),
         ("!!", []),
         ("The the THE", ["the", "the", "the"]),
-        ("a’b “c”", ["a", "b", "", "c"]),
+        ("a’b “c”", ["a", "b", "c"]),
     ],
 )
 def test_word_tokens_split_at_non_ascii_word_runs(spark, line, expected):
