@@ -241,12 +241,19 @@ def rating_factorization(spark: SparkSession, root: str, out: str | None = None)
 
 
 def user_recommendations(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
-    """Ten unseen movies per user from factors learned on all current ratings, with titles."""
+    """Ten movies per user that the user never rated, ranked by learned factors, with titles.
+
+    Every (user, movie) pair in the log counts as seen, including rows without a rating.
+    """
     ensure_checkpoint_dir(spark)
     current = ratings.latest(rating_log(spark, root))
     folder = run_folder(spark, "user_recommendations", out)
     current = write_table(current, f"{folder}/current")
     model = factorization.fit(current)
-    recs = factorization.recommend_unseen(model.als, current, k)
+    seen = rating_log(spark, root).select("user_id", "movie_id").distinct()
+    recs = factorization.recommend_unseen(model.als, seen, k)
     named = ratings.with_titles(recs, title_rows(spark, root))
-    return write_table(named.select("user_id", "rank", "movie_id", "title", "score"), f"{folder}/recommendations")
+    result = named.select(
+        F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"), "title", F.col("score").cast("double")
+    )
+    return write_table(result, f"{folder}/recommendations")
