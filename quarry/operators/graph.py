@@ -7,6 +7,8 @@ executor only recomputes the last round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -118,19 +120,19 @@ def bfs_distances(adjacency: DataFrame, start: int, max_rounds: int | None = Non
     """Fewest connections from ``start`` to every reachable node: ``node_id, distance``.
 
     Each round joins the frontier with the edge list and keeps nodes not seen before; the
-    loop ends when the frontier is empty. The edge list is checkpointed once and every
-    round's result is checkpointed, so the plan never grows with the number of rounds.
+    loop ends when the frontier is empty. The edge list and every frontier are
+    checkpointed, and the visited set is the union of the stored frontiers, so no plan
+    grows deeper than one round.
     Adaptive execution splits the partitions of hub nodes whose edge lists are skewed.
     """
     e = _cut(edges(adjacency))
     spark = adjacency.sparkSession
-    seen = _cut(spark.createDataFrame([(int(start), 0)], "node_id bigint, distance int"))
-    frontier = seen
+    frontier = _cut(spark.createDataFrame([(int(start), 0)], "node_id bigint, distance int"))
+    parts = [frontier]
     d = 0
-    while True:
+    while max_rounds is None or d < max_rounds:
         d += 1
-        if max_rounds is not None and d > max_rounds:
-            break
+        seen = reduce(DataFrame.unionByName, parts)
         nxt = (
             frontier.select(F.col("node_id").alias("src"))
             .join(e, "src")
@@ -142,9 +144,9 @@ def bfs_distances(adjacency: DataFrame, start: int, max_rounds: int | None = Non
         nxt = _cut(nxt)
         if nxt.isEmpty():
             break
-        seen = _cut(seen.unionByName(nxt))
+        parts.append(nxt)
         frontier = nxt
-    return seen
+    return reduce(DataFrame.unionByName, parts)
 
 
 def connected_components(adjacency: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -207,5 +209,5 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when the two edge sets are equal (both are distinct sets)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two distinct edge sets are equal: same size and nothing of one missing in the other."""
+    return a.count() == b.count() and a.exceptAll(b).isEmpty()

@@ -58,12 +58,17 @@ def _side(cells: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def similarity_table(ratings: DataFrame, rows_per_task: int = 2000) -> DataFrame:
+def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitions: int | None = None) -> DataFrame:
     """All-pairs cosine table: ``movie_a, movie_b, score, n_pairs`` with ``movie_a < movie_b``.
 
     ``rows_per_task`` bounds how many of one user's movies meet in one join task on side
     a; users with more are salted. Every pair is still produced exactly once.
+    ``num_partitions`` hash-partitions the ratings by user up front; the reduction per
+    (user, movie), the per-user count and the light-user join then all reuse that one
+    partitioning instead of shuffling twice.
     """
+    if num_partitions:
+        ratings = ratings.repartition(num_partitions, "user_id")
     cells = rating_cells(ratings)
     per_user = Window.partitionBy("user_id")
     cells = cells.withColumn("_d", F.count(F.lit(1)).over(per_user)).withColumn(

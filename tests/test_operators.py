@@ -328,3 +328,11 @@ def test_tag_totals_and_author_activity(spark):
     assert rows(hashtags.tag_totals(p), "tag", "n", "n_posts") == [("#a", 4, 1), ("#b", 2, 1)]
     r = hashtags.author_activity(p).first()
     assert (r.n_rows, r.n_posts, r.n_tags, r.first_post, r.last_post) == (3, 2, 6, ts(0), ts(5))
+
+
+def test_pairs_with_explicit_partitioning_are_unchanged(spark):
+    data = random_ratings(seed=11)
+    df = rating_rows(spark, data)
+    plain = rows(similarity.similarity_table(df), "movie_a", "movie_b", "n_pairs")
+    parted = rows(similarity.similarity_table(df, num_partitions=5), "movie_a", "movie_b", "n_pairs")
+    assert plain == parted
