@@ -65,7 +65,10 @@ def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitio
     a; users with more are salted. Every pair is still produced exactly once.
     ``num_partitions`` hash-partitions the ratings by user up front; the reduction per
     (user, movie), the per-user count and the light-user join then all reuse that one
-    partitioning instead of shuffling twice.
+    partitioning instead of shuffling twice. By default the rows are first reduced per
+    (user, movie) on a shuffle by both keys, so a user holding a large share of all rows
+    is spread over many tasks before only its reduced cells (at most one per movie) meet
+    on the shuffle by user.
     """
     if num_partitions:
         ratings = ratings.repartition(num_partitions, "user_id")
