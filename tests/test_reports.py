@@ -65,3 +65,11 @@ def test_latest_ratings_merge(spark, sf01, scratch):
     ratings_ops.latest(first).write.parquet(base)
     merged = movies.merge_into_latest(spark, base, second, os.path.join(scratch, "merged"))
     assert merged.exceptAll(stored).count() == 0 and stored.exceptAll(merged).count() == 0
+
+
+def test_command_line_lists_every_job():
+    from quarry.__main__ import jobs
+
+    names = set(jobs())
+    assert {"hero_separation", "similar_movies", "trending_hashtags_stream", "friends_by_age"} <= names
+    assert len(names) >= 66
