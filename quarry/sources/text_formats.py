@@ -21,7 +21,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _field(fields: Column, i: int) -> Column:
-    return F.element_at(fields, i + 1)
+    """Field ``i`` (0-based), or null when the line has fewer fields."""
+    return F.try_element_at(fields, F.lit(i + 1))
 
 
 def strict_cast(c: Column, type_name: str, what: str) -> Column:

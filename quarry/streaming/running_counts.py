@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from quarry.functions.text import lines_then, word_tokens
 
@@ -41,7 +40,12 @@ def stream_words(corpus: DataFrame) -> DataFrame:
     return corpus.select(F.explode(lines_then("text", word_tokens)).alias("word"))
 
 
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Row of each ``key`` with the greatest ``order`` (used to compact the change log)."""
-    w = Window.partitionBy(key).orderBy(F.desc(order))
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+def compact_totals(spark: SparkSession, out: str, key: str, key_type: str, dest: str) -> DataFrame:
+    """Write the current totals of the change log at ``out`` as one table at ``dest``.
+
+    Readers can switch to the compacted table while the stream keeps appending batches;
+    the log itself is left in place, because the stream's replays still write into it.
+    """
+    current = current_totals(spark, out, key, key_type)
+    current.write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)

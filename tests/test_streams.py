@@ -75,3 +75,14 @@ def test_trending_windows_emitted_once_across_restart(spark, sf01, scratch):
         F.col("window_end") <= F.lit(horizon) - F.expr("INTERVAL 30 MINUTES")
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_change_log_keeps_the_latest_total_per_key(spark, scratch):
+    from quarry.streaming.running_counts import compact_totals, current_totals
+
+    log = os.path.join(scratch, "log")
+    spark.createDataFrame([("a", 1), ("b", 2)], "word string, n bigint").write.parquet(f"{log}/batch_id=0")
+    spark.createDataFrame([("a", 5)], "word string, n bigint").write.parquet(f"{log}/batch_id=1")
+    assert sorted(map(tuple, current_totals(spark, log, "word", "string").collect())) == [("a", 5), ("b", 2)]
+    compacted = compact_totals(spark, log, "word", "string", os.path.join(scratch, "compact"))
+    assert sorted(map(tuple, compacted.collect())) == [("a", 5), ("b", 2)]

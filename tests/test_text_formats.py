@@ -64,3 +64,14 @@ def test_graph_text_files(spark, scratch):
 def test_corpus_lines(spark, scratch):
     c = write(scratch, "book.txt", "one two\n\nthree\n")
     assert [r.text for r in tf.read_corpus(spark, c).orderBy("line_no").collect()] == ["one two", "", "three"]
+
+
+def test_ratings_without_a_time_field(spark, scratch):
+    path = write(scratch, "three.txt", "7\t2\t4\n")
+    assert [(r.user_id, r.movie_id, r.rating, r.rated_at) for r in tf.read_ratings(spark, path).collect()] == [(7, 2, 4.0, None)]
+
+
+def test_short_people_line_fails(spark, scratch):
+    path = write(scratch, "short.csv", "1,Ada\n")
+    with pytest.raises(PySparkException):
+        tf.read_people(spark, path).collect()
