@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.text import lines_then, space_tokens, word_tokens
 
@@ -40,16 +41,10 @@ def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """
     top = counts.orderBy(F.desc("n"), F.asc("word")).limit(k)
     return top.select(
-        F.row_number().over(_rank_window()).alias("rank"), "word", "n"
+        F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))).alias("rank"), "word", "n"
     )
 
 
-def _rank_window():
-    from pyspark.sql.window import Window
-
-    return Window.orderBy(F.desc("n"), F.asc("word"))
-
-
 def line_frequency(corpus: DataFrame) -> DataFrame:
     """Per normalized word, the number of rows it appears in and its total occurrences.
 
