@@ -31,8 +31,8 @@ def start_counts(keyed: DataFrame, key: str, out: str, checkpoint: str, trigger:
 def current_totals(spark: SparkSession, out: str, key: str, key_type: str) -> DataFrame:
     """The upserted table: for every key, its total from the latest batch that changed it."""
     log = spark.read.schema(f"{key} {key_type}, n bigint, batch_id bigint").parquet(out)
-    latest = F.max(F.struct("batch_id", "n")).alias("_l")
-    return log.groupBy(key).agg(latest).select(key, F.col("_l.n").alias("n"))
+    # A key appears at most once per batch, so the latest batch has no tie.
+    return log.groupBy(key).agg(F.max_by("n", "batch_id").alias("n"))
 
 
 def stream_words(corpus: DataFrame) -> DataFrame:
