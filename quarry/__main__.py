@@ -4,7 +4,7 @@
     python -m quarry run JOB --data FOLDER [--out FOLDER] [--param name=value ...] [--show N]
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit`` settings
-apply. Parameters are passed to the job function as keyword arguments (integers and floats
+apply; the web UI is switched off. Parameters are passed to the job function as keyword arguments (integers and floats
 are converted); ``--out`` names the folder for the job's reports and tables.
 """
 
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["out"] = args.out
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"quarry-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     df = fn(spark, args.data, **kwargs)
     if args.show:
         df.show(args.show, truncate=False)

@@ -1,4 +1,7 @@
-"""Operators on small hand-built tables, including odd rows (nulls, repeats, ties)."""
+"""Operators on small hand-built tables, including odd rows (nulls, repeats, ties).
+
+All rows here (names, posts, ratings, readings) are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -19,6 +19,7 @@ def write(folder, name, text, encoding="utf-8"):
 
 
 def test_people_round_trip(spark, scratch):
+    # People, titles and readings in these files are made up for the test.
     path = write(scratch, "people.csv", "0,Ada,19,4\n1,Bo,33,250,extra\n")
     got = [tuple(r) for r in tf.read_people(spark, path).orderBy("person_id").collect()]
     assert got == [(0, "Ada", 19, 4), (1, "Bo", 33, 250)]
