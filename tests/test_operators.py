@@ -339,3 +339,19 @@ def test_pairs_with_explicit_partitioning_are_unchanged(spark):
     plain = rows(similarity.similarity_table(df), "movie_a", "movie_b", "n_pairs")
     parted = rows(similarity.similarity_table(df, num_partitions=5), "movie_a", "movie_b", "n_pairs")
     assert plain == parted
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_components_on_chains_stars_and_islands(spark, seed):
+    rng = random.Random(seed)
+    ids = list(range(1, 200))
+    rng.shuffle(ids)
+    chain = [f"{a} {b}" for a, b in zip(ids[:80], ids[1:81])]
+    star = [f"{ids[100]} " + " ".join(str(x) for x in ids[101:140])]
+    islands = [f"{ids[150 + i]} {ids[150 + i]}" for i in range(5)] + [f"{ids[160]} {ids[161]} {ids[162]}"]
+    text = chain + star + islands
+    rng.shuffle(text)
+    _, comp = brute_components(text)
+    adj = graph.parse_adjacency(lines(spark, text))
+    got = {r.node_id: (r.component_id, r.component_size) for r in graph.connected_components(adj).collect()}
+    assert got == comp
