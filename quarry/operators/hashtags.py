@@ -37,33 +37,34 @@ def second_panes(tags: DataFrame, ts: str = "posted_at") -> DataFrame:
     )
 
 
-def sliding_counts(
-    tags: DataFrame, window_s: int = 300, slide_s: int = 1, ts: str = "posted_at", block_s: int = 3600
+def pane_counts(tags: DataFrame, slide_s: int = 1, ts: str = "posted_at") -> DataFrame:
+    """Tag counts per slide-sized pane: ``tag, p`` (pane index in slides since the epoch), ``n``."""
+    pane = F.floor(F.unix_micros(ts) / F.lit(1_000_000 * slide_s))
+    return tags.groupBy("tag", pane.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def sweep_windows(
+    panes: DataFrame, span: int, block: int = 3600, lo: int | None = None, hi: int | None = None
 ) -> DataFrame:
-    """Tag counts per window ``[end - window_s, end)`` for every end on the slide grid.
+    """Window counts from pane counts: ``e`` (window end in slides), ``tag``, ``n``.
 
-    Tags are first counted per slide-sized pane. A pane with count ``n`` lies in the
-    windows whose end is one to ``window_s / slide_s`` slides after the pane starts, so it
-    adds ``+n`` where that run of windows begins and ``-n`` after it ends. Within each
-    (tag, block of ``block_s`` seconds) a running sum over the sorted change points gives
-    the count on every segment between them, and only segments with a positive count are
-    expanded into one row per window end. The work is proportional to the panes plus the
-    output, not to the panes times the window length, and no group holds more than one
-    block's change points, however hot a tag is.
+    A pane ``p`` with count ``n`` lies in the windows ending at ``p + 1 .. p + span``. It
+    adds ``+n`` where that run begins and ``-n`` after it ends; within each (tag, block of
+    ``block`` slides) a running sum over the sorted change points gives the count on every
+    segment between them, and only segments with a positive count are expanded into one
+    row per window end. ``lo`` and ``hi`` restrict the window ends produced.
     """
-    if window_s % slide_s or block_s % slide_s:
-        raise ValueError("window length and block length must be multiples of the slide")
-    span = window_s // slide_s
-    block = block_s // slide_s
-    pane = F.floor(F.unix_micros(ts) / F.lit(1_000_000 * slide_s))
-    panes = tags.groupBy("tag", pane.alias("p")).agg(F.count(F.lit(1)).alias("n"))
-    # Window ends are counted in slides: pane p is in the windows ending at p+1 .. p+span.
     first, last = F.col("p") + 1, F.col("p") + span
-    blocks = F.sequence(F.floor((first - 1) / block), F.floor((last - 1) / block))
-    clipped = panes.select("tag", "n", "p", F.explode(blocks).alias("k")).select(
+    if lo is not None:
+        first = F.greatest(first, F.lit(lo))
+    if hi is not None:
+        last = F.least(last, F.lit(hi))
+    bounded = panes.select("tag", "n", first.alias("_f"), last.alias("_l")).where(F.col("_f") <= F.col("_l"))
+    blocks = F.sequence(F.floor((F.col("_f") - 1) / block), F.floor((F.col("_l") - 1) / block))
+    clipped = bounded.select("tag", "n", "_f", "_l", F.explode(blocks).alias("k")).select(
         "tag", "k", "n",
-        F.greatest(first, F.col("k") * block + 1).alias("lo"),
-        F.least(last, (F.col("k") + 1) * block).alias("hi"),
+        F.greatest(F.col("_f"), F.col("k") * block + 1).alias("lo"),
+        F.least(F.col("_l"), (F.col("k") + 1) * block).alias("hi"),
     )
     changes = clipped.select(
         "tag", "k",
@@ -78,14 +79,27 @@ def sliding_counts(
         F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
         F.lead("t").over(w).alias("t_next"),
     ).where((F.col("n") > 0) & F.col("t_next").isNotNull())
-    ends = segments.select(
-        "tag", "n", F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("e")
-    )
-    return ends.select(
-        F.timestamp_seconds(F.col("e") * F.lit(slide_s)).alias("window_end"), "tag", F.col("n").cast("bigint").alias("n")
+    return segments.select(
+        F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("e"), "tag", F.col("n").cast("bigint").alias("n")
     )
 
 
+def sliding_counts(
+    tags: DataFrame, window_s: int = 300, slide_s: int = 1, ts: str = "posted_at", block_s: int = 3600
+) -> DataFrame:
+    """Tag counts per window ``[end - window_s, end)`` for every end on the slide grid.
+
+    Tags are counted per slide-sized pane and the panes are swept into windows
+    (:func:`sweep_windows`). The work is proportional to the panes plus the output, not
+    to the panes times the window length, and no group holds more than one block's change
+    points, however hot a tag is.
+    """
+    if window_s % slide_s or block_s % slide_s:
+        raise ValueError("window length and block length must be multiples of the slide")
+    windows = sweep_windows(pane_counts(tags, slide_s, ts), window_s // slide_s, block_s // slide_s)
+    return windows.select(F.timestamp_seconds(F.col("e") * F.lit(slide_s)).alias("window_end"), "tag", "n")
+
+
 def top_per_window(counts: DataFrame, k: int = 10, window_col: str = "window_end") -> DataFrame:
     """Ranks 1..k of tags per window by count descending, ties by tag ascending.
 
