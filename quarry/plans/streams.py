@@ -21,12 +21,14 @@ def _folders(spark, job, out, checkpoint):
 
 def trending_hashtags_stream(
     spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
-    k: int = 10, lateness: str = "30 minutes", max_files_per_trigger: int | None = None,
+    k: int = 10, lateness_s: int = 1800, max_files_per_trigger: int | None = None, method: str = "panes",
 ) -> DataFrame:
     """Top ``k`` tags of each closed sliding window, appended to a table as windows close."""
     folder, ckpt = _folders(spark, "trending_hashtags_stream", out, checkpoint)
     posts = stream_table(spark, root, "posts", max_files_per_trigger)
-    q = trends.start_trending(posts, f"{folder}/windows", ckpt, k=k, lateness=lateness)
+    q = trends.start_trending(
+        posts, f"{folder}/windows", ckpt, k=k, lateness=f"{lateness_s} seconds", lateness_s=lateness_s, method=method
+    )
     q.awaitTermination()
     return trends.read_trending(spark, f"{folder}/windows")
 

@@ -1,22 +1,31 @@
 """Continuous top hashtags per sliding event-time window.
 
-Tags are counted per one-second pane, then panes are summed into 300-second windows that
-slide by one second; both aggregations run in append mode behind a watermark on
-``posted_at``, so every window is emitted once, complete, when the watermark passes its
-end. Counting panes first bounds the window copying by the distinct (second, tag) pairs
-instead of every occurrence. Each micro-batch ranks its closed windows and overwrites the
-output partition named by the batch id, so a batch replayed after a failure replaces its
-own earlier attempt instead of duplicating it.
+Two implementations share one contract: a window is emitted once, complete, when the
+largest posting time seen passes its end by the lateness allowance, and each micro-batch
+overwrites the output partition named by its batch id, so a batch replayed after a
+failure replaces its own earlier attempt instead of duplicating it.
+
+* ``method="panes"`` (default) keeps its own state: per-second pane counts that can still
+  reach an open window, and the progress (largest posting time, last window end emitted),
+  both stored per batch id next to the output. Each micro-batch merges its panes, sweeps
+  the newly closed window ends with the batch change-point algorithm and stores the new
+  state. State holds panes, not windows, so it stays small however long the window.
+* ``method="state_store"`` uses Spark's streaming aggregations: panes per second, then
+  sliding windows over the panes, both in append mode behind a watermark. Its state
+  holds one row per open (window, tag).
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import hashtags
-from quarry.operators.hashtags import top_per_window
+from quarry.operators.hashtags import pane_counts, sweep_windows, top_per_window
+
+PROGRESS = "max_us bigint, emitted bigint"
 
 
 def closed_window_counts(posts: DataFrame, window_s: int = 300, slide_s: int = 1, lateness: str = "30 minutes") -> DataFrame:
@@ -31,6 +40,49 @@ def closed_window_counts(posts: DataFrame, window_s: int = 300, slide_s: int = 1
     return windows.select(F.col("w.end").alias("window_end"), "tag", "n")
 
 
+def _previous_state(spark: SparkSession, state: str, batch_id: int):
+    """Panes and progress stored by the batch before ``batch_id`` (none before the first)."""
+    if batch_id == 0:
+        return None, None, None
+    base = f"{state}/batch_id={batch_id - 1}"
+    try:
+        progress = spark.read.schema(PROGRESS).parquet(f"{base}/progress").first()
+        panes = spark.read.schema("tag string, p bigint, n bigint").parquet(f"{base}/panes")
+    except AnalysisException as err:
+        raise RuntimeError(f"state of batch {batch_id - 1} is missing under {state}") from err
+    return panes, progress["max_us"], progress["emitted"]
+
+
+def _pane_batch(
+    batch: DataFrame, batch_id: int, out: str, state: str, k: int, span: int, slide_s: int, lateness_us: int
+) -> None:
+    """Merge one micro-batch into the pane state and emit the windows it closes."""
+    spark = batch.sparkSession
+    batch = batch.persist()
+    prev_panes, prev_max, emitted = _previous_state(spark, state, batch_id)
+    tags = batch.select("posted_at", F.explode(hashtags("text")).alias("tag"))
+    fresh = pane_counts(tags, slide_s)
+    if emitted is not None:
+        # A pane whose first window is already out arrived behind the allowance: dropped.
+        fresh = fresh.where(F.col("p") + 1 > F.lit(emitted))
+    batch_max = batch.agg(F.max(F.unix_micros("posted_at"))).first()[0]
+    seen = [v for v in (prev_max, batch_max) if v is not None]
+    max_us = max(seen) if seen else None
+    panes = fresh if prev_panes is None else prev_panes.unionByName(fresh).groupBy("tag", "p").agg(F.sum("n").alias("n"))
+    upto = None if max_us is None else (max_us - lateness_us) // (1_000_000 * slide_s)
+    if upto is not None and (emitted is None or upto > emitted):
+        lo = None if emitted is None else emitted + 1
+        windows = sweep_windows(panes, span, lo=lo, hi=upto)
+        closed = windows.select(F.timestamp_seconds(F.col("e") * F.lit(slide_s)).alias("window_end"), "tag", "n")
+        top_per_window(closed, k).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        emitted = upto
+    base = f"{state}/batch_id={batch_id}"
+    alive = panes if emitted is None else panes.where(F.col("p") + span > F.lit(emitted))
+    alive.write.mode("overwrite").parquet(f"{base}/panes")
+    spark.createDataFrame([(max_us, emitted)], PROGRESS).write.mode("overwrite").parquet(f"{base}/progress")
+    batch.unpersist()
+
+
 def start_trending(
     posts: DataFrame,
     out: str,
@@ -40,25 +92,44 @@ def start_trending(
     slide_s: int = 1,
     lateness: str = "30 minutes",
     trigger: dict | None = None,
+    method: str = "panes",
+    lateness_s: int = 1800,
 ) -> StreamingQuery:
     """Start the stream that appends each closed window's top ``k`` tags to ``out``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "1 second"}``); the default processes what is available and stops.
+    ``method`` picks the implementation (see the module notes); ``lateness`` is the
+    watermark delay of the state-store method and ``lateness_s`` the same allowance in
+    seconds for the pane method, whose state lives in ``<checkpoint>/panes``.
     """
-    counts = closed_window_counts(posts, window_s, slide_s, lateness)
+    if window_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    if method == "panes":
+        span, state = window_s // slide_s, f"{checkpoint.rstrip('/')}/panes"
+
+        def write_panes(batch: DataFrame, batch_id: int) -> None:
+            _pane_batch(batch, batch_id, out, state, k, span, slide_s, lateness_s * 1_000_000)
+
+        writer = posts.select("posted_at", "text").writeStream.foreachBatch(write_panes)
+    elif method == "state_store":
+        counts = closed_window_counts(posts, window_s, slide_s, lateness)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_per_window(batch, k)
-        ranked.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            top_per_window(batch, k).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+        writer = counts.writeStream.outputMode("append").foreachBatch(write_batch)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    writer = writer.option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_trending(spark: SparkSession, out: str) -> DataFrame:
-    """All windows emitted so far: ``window_end, rank, tag, n``."""
-    return spark.read.schema(
-        "window_end timestamp, rank int, tag string, n bigint, batch_id bigint"
-    ).parquet(out).select("window_end", "rank", "tag", "n")
+    """All windows emitted so far: ``window_end, rank, tag, n`` (empty before the first)."""
+    schema = "window_end timestamp, rank int, tag string, n bigint, batch_id bigint"
+    try:
+        emitted = spark.read.schema(schema).parquet(out)
+    except AnalysisException:
+        emitted = spark.createDataFrame([], schema)
+    return emitted.select("window_end", "rank", "tag", "n")

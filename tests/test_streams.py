@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -59,14 +60,15 @@ def test_word_counts_resume(spark, sf01, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_trending_windows_emitted_once_across_restart(spark, sf01, scratch):
+@pytest.mark.parametrize("method", ["panes", "state_store"])
+def test_trending_windows_emitted_once_across_restart(spark, sf01, scratch, method):
     root = os.path.join(scratch, "data")
     os.makedirs(root)
     staged = split_table(sf01, root, "posts", 3, "received_at")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (1, 2, 3):
         release(root, "posts", staged, upto)
-        got = streams.trending_hashtags_stream(spark, root, out=out, checkpoint=ckpt)
+        got = streams.trending_hashtags_stream(spark, root, out=out, checkpoint=ckpt, method=method)
     keys = got.groupBy("window_end", "rank").count()
     assert keys.where("count > 1").count() == 0
     table = spark.read.parquet(os.path.join(sf01, "posts.parquet"))
