@@ -73,3 +73,11 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"hero_separation", "similar_movies", "trending_hashtags_stream", "friends_by_age"} <= names
     assert len(names) >= 66
+
+
+def test_command_line_runs_a_job(spark, sf01, scratch):
+    from quarry.__main__ import main
+
+    assert main(["run", "hero_separation", "--data", sf01, "--param", "start=1", "--show", "0"]) == 0
+    assert main(["run", "friends_by_age", "--data", sf01, "--out", scratch, "--show", "0"]) == 0
+    assert lines(os.path.join(scratch, "report"))
