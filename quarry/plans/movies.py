@@ -166,10 +166,19 @@ def movie_similarity_table(spark: SparkSession, root: str, out: str | None = Non
 
 
 def similar_movies(
-    spark: SparkSession, root: str, target: int = 50, min_score: float = 0.97, min_pairs: int = 50, k: int = 10
+    spark: SparkSession, root: str, target: int = 50, min_score: float = 0.97, min_pairs: int = 50, k: int = 10,
+    pairs: str | None = None,
 ) -> DataFrame:
-    """The ``k`` movies most similar to ``target`` above both strict thresholds, with titles."""
-    cand = similarity.passing(similarity.similar_to(rating_log(spark, root), target), min_score, min_pairs)
+    """The ``k`` movies most similar to ``target`` above both strict thresholds, with titles.
+
+    Without ``pairs`` only the target's raters are joined; with ``pairs`` (a table stored by
+    :func:`movie_similarity_table`) the target's rows are looked up in it instead.
+    """
+    found = (
+        similarity.neighbours_of(spark.read.parquet(pairs), target) if pairs
+        else similarity.similar_to(rating_log(spark, root), target)
+    )
+    cand = similarity.passing(found, min_score, min_pairs)
     order = [F.desc("score"), F.desc("n_pairs"), F.asc("movie_id")]
     top = cand.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     titles = title_rows(spark, root)
@@ -198,9 +207,13 @@ def similar_movies_report(spark: SparkSession, root: str, target: int = 50, out:
     return stored.orderBy("line_no")
 
 
-def movie_neighbors_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each movie's ten best passing neighbours, stored as a table."""
-    table = similarity.similarity_table(rating_log(spark, root))
+def movie_neighbors_all(spark: SparkSession, root: str, out: str | None = None, pairs: str | None = None) -> DataFrame:
+    """Each movie's ten best passing neighbours, stored as a table.
+
+    ``pairs`` names a pair table stored by :func:`movie_similarity_table` to reuse instead
+    of recomputing the self-join.
+    """
+    table = spark.read.parquet(pairs) if pairs else similarity.similarity_table(rating_log(spark, root))
     folder = run_folder(spark, "movie_neighbors_all", out)
     return write_table(similarity.neighbours_all(table), f"{folder}/neighbors")
 

@@ -37,3 +37,17 @@ def test_sampled_table_tracks_the_exact_one(spark, sf01):
     joined = exact.join(approx, ["movie_a", "movie_b"]).where(F.col("n") >= 100)
     err = joined.agg(F.avg(F.abs(F.col("score") - F.col("s"))).alias("e")).first()["e"]
     assert joined.count() > 0 and err < 0.05
+
+
+def test_stored_pair_table_serves_later_lookups(spark, sf01, scratch):
+    import os
+
+    movies.movie_similarity_table(spark, sf01, out=scratch)
+    stored = os.path.join(scratch, "pairs")
+    direct = movies.movie_neighbors_all(spark, sf01)
+    reused = movies.movie_neighbors_all(spark, sf01, pairs=stored)
+    assert direct.exceptAll(reused).count() == 0 and reused.exceptAll(direct).count() == 0
+    target = direct.groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id").first()["movie_id"]
+    a = movies.similar_movies(spark, sf01, target=target)
+    b = movies.similar_movies(spark, sf01, target=target, pairs=stored)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
