@@ -355,3 +355,18 @@ def test_components_on_chains_stars_and_islands(spark, seed):
     adj = graph.parse_adjacency(lines(spark, text))
     got = {r.node_id: (r.component_id, r.component_size) for r in graph.connected_components(adj).collect()}
     assert got == comp
+
+
+def test_sliding_counts_with_a_longer_slide_equal_brute_force(spark):
+    rng = random.Random(9)
+    data = [(i, 1, ts(rng.uniform(0, 60)), ts(0), f"#{rng.choice('abc')}", None) for i in range(80)]
+    counts = hashtags.sliding_counts(hashtags.extract_tags(post_rows(spark, data)), window_s=10, slide_s=2, block_s=20)
+    got = {(r.window_end, r.tag): r.n for r in counts.collect()}
+    expected = collections.Counter()
+    for _, _, posted, _, tag, _ in data:
+        start = dt.datetime(2026, 6, 1, 12, 0)
+        for e in range(0, 80, 2):
+            end = start + dt.timedelta(seconds=e)
+            if end - dt.timedelta(seconds=10) <= posted < end:
+                expected[(end, tag)] += 1
+    assert got == dict(expected)
