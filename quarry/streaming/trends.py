@@ -5,9 +5,9 @@ largest posting time seen passes its end by the lateness allowance, and each mic
 overwrites the output partition named by its batch id, so a batch replayed after a
 failure replaces its own earlier attempt instead of duplicating it.
 
-* ``method="panes"`` (default) keeps its own state: per-second pane counts that can still
-  reach an open window, and the progress (largest posting time, last window end emitted),
-  both stored per batch id next to the output. Each micro-batch merges its panes, sweeps
+* ``method="panes"`` (default) keeps its own state: pane counts (one pane per slide) that
+  can still reach an open window, and the progress (largest posting time, last window end
+  emitted), both stored per batch id under ``<checkpoint>/panes``. Each micro-batch merges its panes, sweeps
   the newly closed window ends with the batch change-point algorithm and stores the new
   state. State holds panes, not windows, so it stays small however long the window.
 * ``method="state_store"`` uses Spark's streaming aggregations: panes per second, then
