@@ -149,65 +149,47 @@ def bfs_distances(adjacency: DataFrame, start: int, max_rounds: int | None = Non
     return reduce(DataFrame.unionByName, parts)
 
 
-def connected_components(adjacency: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Component of every node, labelled by its smallest node id, with the component size.
-
-    Alternates the large-star and small-star steps of Kiveris et al. ("Connected
-    Components in MapReduce and Beyond", SoCC 2014): every step is a min-aggregation and a
-    join over the edge list, and the edges contract towards each component's smallest node
-    in a logarithmic number of rounds. When large-star no longer changes the edge set each
-    node points at its component's minimum.
+def components(links: DataFrame) -> DataFrame:
+    """Smallest id connected to each node of an undirected edge list: ``node, component``.
+
+    ``links`` has two id columns; both directions of an edge count. Every node holds a parent,
+    at first its smallest neighbour. A round offers the neighbours' grandparents to the node
+    and to its parent, and each takes the smallest id it has been offered. Trees join and
+    flatten together, so the rounds grow with the logarithm of the longest path. The loop ends
+    when a round lowers no grandparent. Edges, parents and grandparents are checkpointed, so the
+    joins read stored tables and adaptive execution can split a hub that many nodes name.
     """
-    nodes = _cut(all_nodes(adjacency))
-    e = _cut(edges(adjacency).where(F.col("src") != F.col("dst")))
-    for _ in range(max_rounds):
-        large = _cut(_large_star(e))
-        changed = not _same_edges(large, e)
-        e = _cut(_small_star(large))
-        if not changed:
-            break
-    parent = e.groupBy("src").agg(F.min("dst").alias("_p"))
-    labelled = nodes.join(parent, nodes["node_id"] == parent["src"], "left").select(
-        "node_id", F.least(F.coalesce("_p", "node_id"), F.col("node_id")).alias("component_id")
-    )
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component_id").select("node_id", "component_id", "component_size")
-
-
-def _neighbourhood_min(e: DataFrame) -> DataFrame:
-    """Per node, the smallest id among itself and its neighbours: ``src, m``."""
-    return e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every strictly larger neighbour of a node to that node's neighbourhood minimum."""
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    m = _neighbourhood_min(both)
-    return (
-        both.where(F.col("dst") > F.col("src"))
-        .join(m, "src")
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
+    a, b = links.columns
+    both = links.select(F.col(a).alias("u"), F.col(b).alias("v"))
+    e = _cut(both.unionByName(both.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    parent = e.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("parent"))
+    last = None
+    while True:
+        parent = _cut(parent)
+        above = parent.select(F.col("node").alias("_node"), F.col("parent").alias("top"))
+        tree = _cut(parent.join(above, parent["parent"] == above["_node"]).drop("_node"))
+        total = tree.agg(F.sum(F.col("top").cast("decimal(38,0)"))).first()[0]
+        if total == last:
+            return tree.select("node", F.col("top").alias("component"))
+        last = total
+        offer = e.join(tree, e["v"] == tree["node"]).groupBy("u").agg(F.min("top").alias("offer"))
+        offered = tree.join(offer, tree["node"] == offer["u"])
+        parent = (
+            offered.select("node", F.least("top", "offer").alias("parent"))
+            .unionByName(offered.select(F.col("parent").alias("node"), F.col("offer").alias("parent")))
+            .groupBy("node")
+            .agg(F.min("parent").alias("parent"))
+        )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Connect a node and its smaller-or-equal neighbours to the smallest of them."""
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    lower = both.where(F.col("dst") <= F.col("src"))
-    m = lower.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    members = lower.select("src", F.col("dst").alias("v")).unionByName(
-        m.select("src", F.col("src").alias("v"))
-    )
-    return (
-        members.join(m, "src")
-        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
+def connected_components(adjacency: DataFrame) -> DataFrame:
+    """Component of every node, labelled by its smallest node id, with the component size."""
+    nodes = all_nodes(adjacency)
+    found = components(edges(adjacency))
+    labelled = _cut(
+        nodes.join(found, nodes["node_id"] == found["node"], "left").select(
+            "node_id", F.coalesce("component", "node_id").alias("component_id")
+        )
     )
-
-
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when two distinct edge sets are equal: same size and nothing of one missing in the other."""
-    return a.count() == b.count() and a.exceptAll(b).isEmpty()
+    sizes = _cut(labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")))
+    return labelled.join(sizes, "component_id").select("node_id", "component_id", "component_size")
