@@ -174,6 +174,26 @@ def learn_quality(documents: DataFrame, labels: DataFrame, per_class: int = 2000
     return QualityModel(labelled_features(documents, labels, per_class), good / max(1, good + bad))
 
 
+def assess(part: pa.RecordBatch, model: QualityModel, least_good: float) -> dict[str, np.ndarray]:
+    """Statistics and verdict of every text in a batch, by the names in ``RESULT``."""
+    n = part.num_rows
+    data, bounds = text_bytes(part.column("text"))
+    rows, starts, ends = word_spans(data, bounds)
+    words = hashed_words(data, starts, ends)
+    owner = np.repeat(np.arange(n), np.diff(bounds))
+    chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    n_words = per_row(rows, n).astype(np.int64)
+    repeats = repeated_words(words, rows, n)
+    failed = (n_words < 20) | (100 * repeats > 30 * n_words)
+    good = model.probability(*features(data, bounds, words, rows), n)
+    return {
+        "n_words": n_words, "word_chars": per_row(rows, n, chars[ends] - chars[starts]).astype(np.int64),
+        "n_symbols": per_row(owner[np.isin(data, np.frombuffer(SYMBOLS, np.uint8))], n),
+        "n_dup_lines": line_copies(data, bounds, starts), "n_repeat_words": repeats, "base_failed": failed,
+        "kept": ~failed & (good >= least_good), "p_good": good,
+    }
+
+
 def quality_verdicts(documents: DataFrame, model: QualityModel, least_good: float = 0.5) -> DataFrame:
     """Statistics and verdict for every whole text; see ``RESULT`` for the columns.
 
@@ -185,27 +205,25 @@ def quality_verdicts(documents: DataFrame, model: QualityModel, least_good: floa
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch, "text"):
-                n = part.num_rows
-                data, bounds = text_bytes(part.column("text"))
-                rows, starts, ends = word_spans(data, bounds)
-                words = hashed_words(data, starts, ends)
-                owner = np.repeat(np.arange(n), np.diff(bounds))
-                chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-                n_words = per_row(rows, n).astype(np.int64)
-                repeats = repeated_words(words, rows, n)
-                failed = (n_words < 20) | (100 * repeats > 30 * n_words)
-                good = model.probability(*features(data, bounds, words, rows), n)
-                columns = [
-                    part.column("doc_id"), n_words, per_row(rows, n, chars[ends] - chars[starts]).astype(np.int64),
-                    per_row(owner[np.isin(data, np.frombuffer(SYMBOLS, np.uint8))], n), line_copies(data, bounds, starts),
-                    repeats, failed, ~failed & (good >= least_good), good,
-                ]
-                names = [f.split()[0] for f in RESULT.split(", ")]
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+                found = assess(part, model, least_good)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found]
+                )
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(score, RESULT)
 
 
+def keep_good(documents: DataFrame, model: QualityModel, least_good: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` whose text is kept by ``quality_verdicts``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch, "text"):
+                yield part.filter(pa.array(assess(part, model, least_good)["kept"]))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality statistics and verdicts of all documents, learned from the labels table."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
