@@ -21,7 +21,7 @@ from quarry.llm.text_arrays import coded, hashes, lower_ascii, mixed, portions,
 from quarry.sources.sinks import run_folder, write_table
 
 END = np.uint64(0x5DEECE66D1A4B087)
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 CONTEXT_BUCKETS = 40
 STEPS = 4  # parts of an octave in which probabilities are grouped for learning the weights
 SCORES = (
@@ -73,6 +73,12 @@ def coded_blocks(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(code, schema)
 
 
+def single_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch, one in memory at a time."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 class Block:
     """One block's tokens and the keys whose counts it needs, sorted."""
 
@@ -84,8 +90,9 @@ class Block:
         context = np.append(np.uint32(len(self.words) - 1), tokens[:-1])
         self.tokens, self.context = tokens, context
         pairs = mixed(self.words[context] + mixed(self.words[tokens], 1), 2) | np.uint64(1)
-        self.keys, self.place = np.unique(np.append(self.words, pairs), return_inverse=True)
-        self.word_place, self.pair_place = self.place[: len(self.words)], self.place[len(self.words) :]
+        self.keys, place = np.unique(np.append(self.words, pairs), return_inverse=True)
+        place = place.astype(np.int32)
+        self.word_place, self.pair_place = place[: len(self.words)], place[len(self.words) :]
 
     def counts(self, fold: int) -> np.ndarray:
         """Occurrences of every key in the block's documents of one fold."""
@@ -105,7 +112,7 @@ def questions(blocks: DataFrame, parts: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in single_rows(batch):
                 block = Block(row)
                 fit, tune = block.counts(0), block.counts(1)
                 cuts = ranges(block.keys, parts)
@@ -198,7 +205,7 @@ def held_out_levels(joined: DataFrame, fitted: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in single_rows(batch):
                 block, known = Block(row), answered(row, "fit")
                 own = block.folds[block.owner] == 1
                 words = known[block.word_place]
@@ -217,15 +224,17 @@ def block_scores(joined: DataFrame, weights: np.ndarray, tokens: int, distinct:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in single_rows(batch):
                 block = Block(row)
                 known = answered(row, "fit") + answered(row, "tune")
                 words = known[block.word_place]
                 count, context = words[block.tokens], words[block.context]
-                mix = weights[bucket(context)]
-                chance = mix[:, 0] * known[block.pair_place] / np.maximum(context, 1)
-                chance += mix[:, 1] * count / max(tokens, 1) + mix[:, 2] / (distinct + 1)
-                chance[context == 0] /= 1 - mix[context == 0, 0]
+                level = bucket(context)
+                chance = weights[level, 0] * known[block.pair_place] / np.maximum(context, 1)
+                chance += weights[level, 1] * count / max(tokens, 1)
+                chance += weights[level, 2] / (distinct + 1)
+                unseen = context == 0
+                chance[unseen] /= 1 - weights[0, 0]
                 n = len(block.sizes)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -240,7 +249,7 @@ def block_scores(joined: DataFrame, weights: np.ndarray, tokens: int, distinct:
     return joined.mapInArrow(score, SCORES)
 
 
-def score_documents(documents: DataFrame, held_out: Column, tuning: Column, keys_per_part: int = 1 << 21) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, tuning: Column, keys_per_part: int = 1 << 20) -> DataFrame:
     """Log10 probability of every whole text; see ``SCORES`` for the columns.
 
     The model learns from rows where ``held_out`` is false. Those where ``tuning`` is also true

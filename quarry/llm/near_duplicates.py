@@ -3,18 +3,18 @@
 A document is the multiset of its five-word shingles. Each shingle arrives at random registers
 of the signature at the times of a Poisson process whose rate is its weight, and a register
 keeps its first arrival. Two signatures then agree in a register with the documents'
-probability Jaccard similarity. Documents whose signatures agree in a whole band are
-candidates; their shingle sets decide.
+probability Jaccard similarity. Documents whose signatures agree in a whole band and in enough
+other registers are candidates; their shingle sets decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text_arrays import coded, hashes, lower_ascii, mixed, portions, spans_at, text_bytes, windows, word_spans
@@ -22,6 +22,9 @@ from quarry.operators.graph import components
 from quarry.sources.sinks import ensure_checkpoint_dir, run_folder, write_table
 
 WIDTH = 5
+#: Registers of which a sketch keeps one bit each, and how many bits may differ at a similarity
+#: of 0.8: 13 do on average, over 29 in one pair of a million.
+SKETCH_BITS, MOST_DIFFERENT = 128, 29
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -73,14 +76,20 @@ def signatures(values: np.ndarray, rows: np.ndarray, weights: np.ndarray, n: int
 
 
 def banded_texts(documents: DataFrame, bands: int, band_size: int) -> DataFrame:
-    """``doc_id``, the digest of the words and one key for each band of the signature."""
+    """``doc_id``, the digest of the words, a key for each band of the signature, the number of shingles and a sketch.
+
+    A shingle weighs one plus the logarithm of its count.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch, "text", 4 << 20):
                 n = part.num_rows
                 values, rows, counts, digests = shingles(part.column("text"))
-                kept = signatures(values, rows, counts, n, bands * band_size).reshape(n, bands, band_size)
+                kept = signatures(values, rows, 1 + np.log(counts), n, bands * band_size)
+                bits = (mixed(kept[:, :SKETCH_BITS], 9) & np.uint64(1)).astype(np.uint8)
+                sketch = np.packbits(bits, axis=1).view(np.int64)
+                kept = kept.reshape(n, bands, band_size)
                 keys = np.tile(np.arange(bands, dtype=np.uint64), (n, 1))
                 for k in range(band_size):
                     keys = mixed(keys + kept[:, :, k], k)
@@ -88,11 +97,13 @@ def banded_texts(documents: DataFrame, bands: int, band_size: int) -> DataFrame:
                 offsets = np.append(0, np.cumsum(some * bands)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(digests, pa.binary()), lists], ["doc_id", "words_key", "bands"]
+                    [part.column("doc_id"), pa.array(digests, pa.binary()), lists, pa.array(np.bincount(rows, minlength=n)),
+                     pa.array(np.ascontiguousarray(sketch[:, 0])), pa.array(np.ascontiguousarray(sketch[:, 1]))],
+                    ["doc_id", "words_key", "bands", "size", "bits_a", "bits_b"],
                 )
 
     rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return rows.mapInArrow(sign, "doc_id bigint, words_key binary, bands array<bigint>")
+    return rows.mapInArrow(sign, "doc_id bigint, words_key binary, bands array<bigint>, size bigint, bits_a bigint, bits_b bigint")
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -110,6 +121,12 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(collect, "id bigint, shingles array<int>")
 
 
+def alike(a: Column, b: Column, least: float) -> Column:
+    """Whether two texts' sizes and sketches allow a similarity of ``least``, 0.8 or more."""
+    different = sum(F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in ("bits_a", "bits_b"))
+    return (F.least(a["size"], b["size"]) >= least * F.greatest(a["size"], b["size"])) & (different <= MOST_DIFFERENT)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets have a Jaccard similarity of at least ``least``."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a"))
@@ -118,17 +135,23 @@ def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return both.where(F.col("_common") >= least * (F.size("_a") + F.size("_b") - F.col("_common"))).select("a", "b")
 
 
+def shingled(documents: DataFrame, pairs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The stored shingle sets of all documents in ``pairs``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return store(shingle_sets(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")), "shingles")
+
+
 def near_duplicate_groups(
-    documents: DataFrame, least: float = 0.8, bands: int = 24, band_size: int = 6
+    documents: DataFrame, least: float = 0.8, bands: int = 40, band_size: int = 8, first_compared: int = 4
 ) -> DataFrame:
     """One row per document: ``doc_id, group_id``, the smallest id among its near duplicates.
 
     Groups are the connected components of links with a similarity of ``least`` or more.
-    Documents with the same words are one text from the start. In each band's bucket all texts
-    are compared with the bucket's smallest id, which joins most of them; texts of a bucket
-    that are still in different groups are then compared with each other. So every candidate
+    Documents with the same words are one text from the start. Each text is first compared with
+    ``first_compared`` of the smallest ids in its bands' buckets, which joins most groups; texts
+    of a bucket that are still in different groups are then all compared with each other. So every candidate
     pair is either linked through its group or compared. Two documents of similarity 0.8 share
-    a band with a probability of 0.9993. Null texts and texts without words are alone in
+    a band with a probability of 0.9993, while those that share a passage seldom do. Null texts and texts without words are alone in
     their groups. Ids are unique; rows with a null id are left out.
     """
     spark = documents.sparkSession
@@ -137,30 +160,40 @@ def near_duplicate_groups(
     store = lambda df, name: write_table(df, run_folder(spark, name))
     texts = store(banded_texts(documents, bands, band_size), "signatures")
     worded = texts.where(F.size("bands") > 0)
-    distinct = worded.groupBy("words_key").agg(F.min(F.struct("doc_id", "bands")).alias("_first"))
-    distinct = store(distinct.select("words_key", F.col("_first.doc_id").alias("id"), "_first.bands"), "texts")
+    about = F.struct("size", "bits_a", "bits_b").alias("about")
+    distinct = worded.groupBy("words_key").agg(F.min(F.struct("doc_id", "bands", about)).alias("_first"))
+    distinct = store(distinct.select("words_key", F.col("_first.doc_id").alias("id"), "_first.bands", "_first.about"), "texts")
     cells = distinct.select("id", F.explode("bands").alias("band"))
     leaders = cells.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    buckets = store(cells.join(store(leaders.drop("_n"), "leaders"), "band"), "buckets")
-
-    led = store(buckets.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), "led")
-    involved = led.select(F.col("a").alias("doc_id")).unionByName(led.select(F.col("b").alias("doc_id"))).distinct()
-    sets = store(shingle_sets(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")), "shingles")
-    links = store(verified(led, sets, least), "links")
+    buckets = store(cells.join(store(leaders.drop("_n"), "leaders").hint("merge"), "band"), "buckets")
+
+    described = distinct.select(F.col("id").alias("_id"), "about")
+    heads = buckets.where("id != leader").groupBy(F.col("id").alias("a")).agg(F.collect_set("leader").alias("_heads"))
+    led = heads.select("a", F.explode(F.slice(F.array_sort("_heads"), 1, first_compared)).alias("b"))
+    led = led.join(described.select(F.col("_id").alias("a"), F.col("about").alias("_a")), "a")
+    led = led.join(described.select(F.col("_id").alias("b"), F.col("about").alias("_b")), "b")
+    led = store(led.where(alike(F.col("_a"), F.col("_b"), least)).select("a", "b"), "led")
+    links = store(verified(led, shingled(documents, led, store), least), "links")
     group = store(components(links), "groups")
 
     placed = buckets.join(group, buckets["id"] == group["node"], "left").select(
         "band", "id", F.coalesce("component", "id").alias("own")
     )
-    placed = store(placed, "placed")
+    placed = store(placed.join(described, F.col("id") == F.col("_id")).drop("_id"), "placed")
     sizes = placed.groupBy("band", "own").agg(F.count(F.lit(1)).alias("_n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("_n", "own")).alias("_top"), F.count(F.lit(1)).alias("_groups"))
     split = store(main.where("_groups > 1").select("band", F.col("_top.own").alias("main")), "split")
     open_cells = store(placed.join(split, "band"), "open")
-    apart = open_cells.where("own != main").select("band", F.col("id").alias("_id"), F.col("own").alias("_own"))
-    pairs = open_cells.join(apart, "band").where("own != _own and (own = main or id < _id)")
+    apart = open_cells.where("own != main").select(
+        F.col("band").alias("_band"), F.col("id").alias("_id"), F.col("own").alias("_own"), F.col("about").alias("_about")
+    )
+    other = (F.col("own") != F.col("_own")) & ((F.col("own") == F.col("main")) | (F.col("id") < F.col("_id")))
+    pairs = open_cells.join(
+        apart, (F.col("band") == F.col("_band")) & other & alike(F.col("about"), F.col("_about"), least)
+    )
     pairs = pairs.select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b")).distinct()
-    more = store(verified(pairs.join(led, ["a", "b"], "left_anti"), sets, least), "more-links")
+    pairs = store(pairs.join(led, ["a", "b"], "left_anti"), "pairs")
+    more = store(verified(pairs, shingled(documents, pairs, store), least), "more-links")
     if not more.isEmpty():
         group = store(components(links.unionByName(more)), "groups")
 
