@@ -3,8 +3,8 @@
 The jobs reproduce Java's ``String.split`` semantics: empty strings before a leading
 separator and between two separators are kept, while the run of empty strings at the end
 is dropped. An empty input gives one empty token and an input made only of separators
-gives none. Spark's ``split`` keeps trailing empty strings, so each helper strips the
-trailing separator run first and then splits.
+gives none. Spark's ``split`` keeps trailing empty strings, so each helper drops them from
+the array.
 """
 
 from __future__ import annotations
@@ -27,15 +27,16 @@ def _col(c: Column | str) -> Column:
 def java_split(c: Column | str, sep_regex: str) -> Column:
     """Split like Java's ``String.split(regex)`` for a separator that matches one or more chars.
 
-    ``sep_regex`` must match a separator run when repeated with ``+``; the trailing run is
-    removed before splitting so that no trailing empty tokens remain.
+    The value is split once; the empty tokens at its end are then dropped from the array, so
+    a long run of separators takes linear time.
     """
     s = _col(c)
-    stripped = F.regexp_replace(s, f"(?:{sep_regex})+\\z", "")
+    parts = F.split(s, sep_regex, -1)
+    trailing = F.array_position(F.reverse(F.transform(parts, lambda t: t != "")), True) - 1
+    kept = F.when(trailing < 0, F.lit(0)).otherwise(F.size(parts) - trailing).cast("int")
     return (
-        F.when(s.isNull(), F.lit(None))
-        .when((F.length(s) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, sep_regex, -1))
+        F.when((F.length(s) == 0) | (F.element_at(parts, -1) != ""), parts)
+        .when(s.isNotNull(), F.slice(parts, F.lit(1), kept))
     )
 
 

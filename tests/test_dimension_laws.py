@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.charset import encode_cp1250
+from quarry.operators import ratings
 from quarry.plans import movies, posts
 from tests.oracle import duck
 
@@ -48,3 +49,11 @@ def test_dedup_keeps_the_first_arrival(spark, request, scale, scratch):
     first = dict(con.execute("SELECT post_id, MIN(received_at) FROM posts GROUP BY 1").fetchall())
     got = {r.post_id: r.received_at for r in kept.select("post_id", "received_at").collect()}
     assert {k: v.replace(tzinfo=None) for k, v in first.items()} == got
+
+
+def test_repeated_title_ids_fail_the_genre_job_without_genres(spark):
+    """Two made-up title rows share an id and have no genres."""
+    titles = spark.createDataFrame([(1, b"A", None), (1, b"B", None), (2, b"C", "Drama")], "movie_id bigint, title binary, genres string")
+    log = spark.createDataFrame([(1, 1, 4.0), (1, 2, 3.0)], "user_id bigint, movie_id bigint, rating double")
+    with pytest.raises(Exception, match="more than one title row"):
+        ratings.genre_popularity(log, titles).collect()

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.charset import decode_cp1250, encode_cp1250
 from quarry.functions.formatting import fixed2, shortest_double
-from quarry.functions.text import hashtags, java_trim, lines_then, space_tokens, split_lines, word_tokens, whitespace_tokens
+from quarry.functions.text import hashtags, java_split, java_trim, lines_then, space_tokens, split_lines, word_tokens, whitespace_tokens
 
 
 def one(spark, expr, value, schema="v string"):
@@ -91,3 +92,12 @@ def test_shortest_double_matches_python_repr(spark):
 def test_fixed2_rounds_half_up_on_the_printed_value(spark):
     df = spark.createDataFrame([(-148 * 0.1,), (3 * 0.1,), (1.005,), (None,)], "x double")
     assert [r["s"] for r in df.select(fixed2("x").alias("s")).collect()] == ["-14.80", "0.30", "1.01", "null"]
+
+
+def test_long_separator_runs_split_in_linear_time(spark):
+    """A line with 100,000 separators between two words, and an odd run of colons at the end."""
+    lines = spark.createDataFrame([("a" + "-" * 100_000 + "b",), ("2::Tide:::",), ("",), ("::",)], "line string")
+    started = time.monotonic()
+    assert len(lines.limit(1).select(java_split("line", "[^a-z]").alias("t")).first().t) == 100_001
+    assert time.monotonic() - started < 10
+    assert [r.t for r in lines.select(java_split("line", "::").alias("t")).collect()][1:] == [["2", "Tide", ":"], [""], []]
