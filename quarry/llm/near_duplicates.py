@@ -135,10 +135,17 @@ def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return both.where(F.col("_common") >= least * (F.size("_a") + F.size("_b") - F.col("_common"))).select("a", "b")
 
 
-def shingled(documents: DataFrame, pairs: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """The stored shingle sets of all documents in ``pairs``."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return store(shingle_sets(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")), "shingles")
+def shingled(
+    documents: DataFrame, pairs: DataFrame, store: Callable[[DataFrame, str], DataFrame], broadcast_ids: int = 2_000_000
+) -> DataFrame:
+    """The stored shingle sets of all documents in ``pairs``.
+
+    Up to ``broadcast_ids`` ids, some tens of megabytes, are broadcast so that no text is
+    shuffled; beyond that the texts are joined by id.
+    """
+    ids = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    side = F.broadcast(ids) if ids.count() <= broadcast_ids else ids
+    return store(shingle_sets(documents.select("doc_id", "text").join(side, "doc_id", "left_semi")), "shingles")
 
 
 def near_duplicate_groups(
