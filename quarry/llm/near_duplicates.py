@@ -10,6 +10,7 @@ other registers are candidates; their shingle sets decide.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from quarry.operators.graph import components
 from quarry.sources.sinks import ensure_checkpoint_dir, run_folder, write_table
 
 WIDTH = 5
-#: Registers of which a sketch keeps one bit each, and how many bits may differ at a similarity
-#: of 0.8: 13 do on average, over 29 in one pair of a million.
-SKETCH_BITS, MOST_DIFFERENT = 128, 29
+#: A sketch keeps some bits of each of the first registers, 64 registers to an integer. At a
+#: similarity of 0.8, 60 registers differ on average, over 91 in one pair of a hundred thousand.
+SKETCH_REGISTERS, SKETCH_BITS, MOST_DIFFERENT = 320, 4, 91
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -87,8 +88,9 @@ def banded_texts(documents: DataFrame, bands: int, band_size: int) -> DataFrame:
                 n = part.num_rows
                 values, rows, counts, digests = shingles(part.column("text"))
                 kept = signatures(values, rows, 1 + np.log(counts), n, bands * band_size)
-                bits = (mixed(kept[:, :SKETCH_BITS], 9) & np.uint64(1)).astype(np.uint8)
-                sketch = np.packbits(bits, axis=1).view(np.int64)
+                codes = mixed(kept[:, :SKETCH_REGISTERS], 9)
+                planes = [np.packbits((codes >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(SKETCH_BITS)]
+                sketch = np.concatenate(planes, axis=1).view(np.int64)
                 kept = kept.reshape(n, bands, band_size)
                 keys = np.tile(np.arange(bands, dtype=np.uint64), (n, 1))
                 for k in range(band_size):
@@ -98,12 +100,12 @@ def banded_texts(documents: DataFrame, bands: int, band_size: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(digests, pa.binary()), lists, pa.array(np.bincount(rows, minlength=n)),
-                     pa.array(np.ascontiguousarray(sketch[:, 0])), pa.array(np.ascontiguousarray(sketch[:, 1]))],
-                    ["doc_id", "words_key", "bands", "size", "bits_a", "bits_b"],
+                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * sketch.shape[1]), pa.array(sketch.ravel()))],
+                    ["doc_id", "words_key", "bands", "size", "sketch"],
                 )
 
     rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return rows.mapInArrow(sign, "doc_id bigint, words_key binary, bands array<bigint>, size bigint, bits_a bigint, bits_b bigint")
+    return rows.mapInArrow(sign, "doc_id bigint, words_key binary, bands array<bigint>, size bigint, sketch array<bigint>")
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -123,7 +125,11 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
 def alike(a: Column, b: Column, least: float) -> Column:
     """Whether two texts' sizes and sketches allow a similarity of ``least``, 0.8 or more."""
-    different = sum(F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in ("bits_a", "bits_b"))
+    words = SKETCH_REGISTERS // 64
+    different = F.lit(0)
+    for word in range(words):
+        planes = [a["sketch"][i].bitwiseXOR(b["sketch"][i]) for i in range(word, words * SKETCH_BITS, words)]
+        different += F.bit_count(reduce(Column.bitwiseOR, planes))
     return (F.least(a["size"], b["size"]) >= least * F.greatest(a["size"], b["size"])) & (different <= MOST_DIFFERENT)
 
 
@@ -158,8 +164,9 @@ def near_duplicate_groups(
     ``first_compared`` of the smallest ids in its bands' buckets, which joins most groups; texts
     of a bucket that are still in different groups are then all compared with each other. So every candidate
     pair is either linked through its group or compared. Two documents of similarity 0.8 share
-    a band with a probability of 0.9993, while those that share a passage seldom do. Null texts and texts without words are alone in
-    their groups. Ids are unique; rows with a null id are left out.
+    a band with a probability of 0.9993, while those that share a passage seldom do. Null texts
+    and texts without words are alone in their groups. Ids are unique; rows with a null id are
+    left out. ``bands * band_size`` is at least ``SKETCH_REGISTERS``.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -167,7 +174,7 @@ def near_duplicate_groups(
     store = lambda df, name: write_table(df, run_folder(spark, name))
     texts = store(banded_texts(documents, bands, band_size), "signatures")
     worded = texts.where(F.size("bands") > 0)
-    about = F.struct("size", "bits_a", "bits_b").alias("about")
+    about = F.struct("size", "sketch").alias("about")
     distinct = worded.groupBy("words_key").agg(F.min(F.struct("doc_id", "bands", about)).alias("_first"))
     distinct = store(distinct.select("words_key", F.col("_first.doc_id").alias("id"), "_first.bands", "_first.about"), "texts")
     cells = distinct.select("id", F.explode("bands").alias("band"))
@@ -186,11 +193,11 @@ def near_duplicate_groups(
     placed = buckets.join(group, buckets["id"] == group["node"], "left").select(
         "band", "id", F.coalesce("component", "id").alias("own")
     )
-    placed = store(placed.join(described, F.col("id") == F.col("_id")).drop("_id"), "placed")
+    placed = store(placed, "placed")
     sizes = placed.groupBy("band", "own").agg(F.count(F.lit(1)).alias("_n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("_n", "own")).alias("_top"), F.count(F.lit(1)).alias("_groups"))
     split = store(main.where("_groups > 1").select("band", F.col("_top.own").alias("main")), "split")
-    open_cells = store(placed.join(split, "band"), "open")
+    open_cells = store(placed.join(split, "band").join(described, F.col("id") == F.col("_id")).drop("_id"), "open")
     apart = open_cells.where("own != main").select(
         F.col("band").alias("_band"), F.col("id").alias("_id"), F.col("own").alias("_own"), F.col("about").alias("_about")
     )
