@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,33 +30,23 @@ def quantiles(df: DataFrame, key: str, value: str, probs: list[float], names: li
     return agg.select(key, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def heavy_hitters(words: DataFrame, k: int = 20, capacity: int = 10000) -> DataFrame:
+def heavy_hitters(words: DataFrame, k: int = 20, cells: int = 1 << 16) -> DataFrame:
     """The ``k`` most frequent values of ``words.word`` with counts: ``word, n_estimate``.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters (Agarwal et al.,
-    "Mergeable Summaries", PODS 2012); the summaries are merged with one aggregation and
-    cut back to ``capacity`` candidates. Every word occurring more than N / (capacity + 1)
-    times survives as a candidate. A second pass counts the candidates exactly against a
-    broadcast of that bounded candidate set, so the returned counts are exact whenever the
-    k-th count clears the summary's error bound.
+    The summary counts occurrences per hash cell, so its size is fixed. The ``k`` fullest cells
+    hold at least ``k`` words, and the k-th count among those is one that every word of the
+    result reaches, and so does its cell. Only words of such cells are counted one by one,
+    which makes the counts exact without a counter for every word of a large vocabulary.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Defined inside the operator so the worker receives it by value.
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str), "n": summary.values.astype("int64")})
-
-    part = words.select("word").mapInPandas(summarize, "word string, n long")
-    merged = part.groupBy("word").agg(F.sum("n").alias("n"))
-    candidates = merged.orderBy(F.desc("n"), F.asc("word")).limit(capacity).select("word")
-    exact = words.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        exact.orderBy(F.desc("n"), F.asc("word"))
-        .limit(k)
-        .select("word", F.col("n").cast("double").alias("n_estimate"))
-    )
+    placed = words.select("word", F.pmod(F.xxhash64("word"), F.lit(cells)).alias("cell"))
+    sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
+
+    def most_frequent(chosen: DataFrame) -> DataFrame:
+        found = placed.join(F.broadcast(chosen.select("cell")), "cell", "left_semi")
+        counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        return counts.orderBy(F.desc("n"), F.asc("word")).limit(k)
+
+    fullest = most_frequent(sizes.orderBy(F.desc("_n"), "cell").limit(k))
+    words_found, reached = fullest.agg(F.count(F.lit(1)), F.min("n")).first()
+    least = reached if words_found == k else 0
+    return most_frequent(sizes.where(F.col("_n") >= least)).select("word", F.col("n").cast("double").alias("n_estimate"))
