@@ -254,7 +254,7 @@ def rating_factorization(spark: SparkSession, root: str, out: str | None = None)
 
 
 def user_recommendations(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
-    """Ten movies per user that the user never rated, ranked by learned factors, with titles.
+    """Ten movies per user that the user never rated, ranked by predicted rating, with titles.
 
     Every (user, movie) pair in the log counts as seen, including rows without a rating.
     """
@@ -264,7 +264,7 @@ def user_recommendations(spark: SparkSession, root: str, k: int = 10, out: str |
     current = write_table(current, f"{folder}/current")
     model = factorization.fit(current)
     seen = rating_log(spark, root).select("user_id", "movie_id").distinct()
-    recs = factorization.recommend_unseen(model.als, seen, k)
+    recs = factorization.recommend_unseen(model, seen, k)
     named = ratings.with_titles(recs, title_rows(spark, root))
     result = named.select(
         F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"), "title", F.col("score").cast("double")

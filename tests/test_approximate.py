@@ -6,8 +6,11 @@ import json
 import math
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from quarry.operators import factorization, sketches
 from quarry.plans import corpus, movies, posts, weather
 from tests.oracle import duck
 
@@ -44,12 +47,15 @@ def test_vocabulary_estimate(spark, sf01):
 def test_top_words_summary(spark, sf01):
     sql = corpus.NORMALIZED_WORDS_SQL + "\nSELECT word, COUNT(*) AS n FROM words WHERE word <> '' GROUP BY word ORDER BY n DESC, word"
     exact = duck(sf01).execute(sql).fetchall()
-    counts = dict(exact)
-    got = {r.word: r.n_estimate for r in corpus.approx_top_words(spark, sf01).collect()}
-    assert len(got) == 20
-    assert all(abs(est - counts[w]) <= 0.01 * counts[w] for w, est in got.items())
-    twentieth = exact[19][1]
-    assert {w for w, n in exact if n >= 1.05 * twentieth} <= got.keys()
+    assert [(r.word, r.n_estimate) for r in corpus.approx_top_words(spark, sf01).collect()] == exact[:20]
+
+
+@pytest.mark.parametrize("cells", [1, 3, 1 << 16])
+def test_frequent_words_with_few_cells(spark, cells):
+    words = spark.createDataFrame([(w,) for w in "a b a c d a b e d d d".split()], "word string")
+    assert [tuple(r) for r in sketches.heavy_hitters(words, 3, cells).collect()] == [("d", 4.0), ("a", 3.0), ("b", 2.0)]
+    assert sketches.heavy_hitters(words, 9, cells).count() == 5
+    assert sketches.heavy_hitters(words.limit(0), 3, cells).count() == 0
 
 
 def rank_ok(values: list[float], got: float, q: float) -> bool:
@@ -76,7 +82,9 @@ def test_rating_quantiles(spark, sf01):
 def test_station_median(spark, sf01):
     rows = duck(sf01).execute("SELECT station_id, list(value) FROM weather_obs WHERE element = 'TMAX' AND value IS NOT NULL GROUP BY 1").fetchall()
     values = dict(rows)
-    for r in weather.approx_station_temperature_quantiles(spark, sf01).collect():
+    got = weather.approx_station_temperature_quantiles(spark, sf01).collect()
+    assert {r.station_id for r in got} == values.keys()
+    for r in got:
         v = values[r.station_id]
         assert r.n == len(v) and rank_ok([x * 0.1 for x in v], r.median_c, 0.5)
 
@@ -91,9 +99,35 @@ def test_factorization_beats_movie_means(spark, sf01, scratch):
     assert os.path.isdir(os.path.join(out, "model", "als"))
 
 
-def test_recommendations_are_unseen(spark, sf01, scratch):
+def test_every_user_gets_ten_unseen_movies(spark, sf01, scratch):
     recs = movies.user_recommendations(spark, sf01, out=os.path.join(scratch, "recs"))
     seen = movies.rating_log(spark, sf01).select("user_id", "movie_id")
     assert recs.join(seen, ["user_id", "movie_id"]).count() == 0
-    assert recs.groupBy("user_id").count().where("count > 10").count() == 0
-    assert recs.count() > 0
+    assert recs.groupBy("user_id").count().where("count = 10").count() == seen.select("user_id").distinct().count()
+
+
+def test_recommendations_follow_taste(spark, scratch):
+    # Made-up ratings: users and movies of the same parity agree, others do not.
+    log = [(u, m, 5.0 if (u + m) % 2 == 0 else 1.0) for u in range(60) for m in range(40) if (u * 7 + m * 3) % 5]
+    table = spark.createDataFrame(log, "user_id bigint, movie_id bigint, rating double")
+    factorization.fit(table).save(os.path.join(scratch, "taste"))
+    model = factorization.BiasedFactors.load(spark, os.path.join(scratch, "taste"))
+    newcomer = spark.createDataFrame([(99, 0)], "user_id bigint, movie_id bigint")
+    seen = table.select("user_id", "movie_id").unionByName(newcomer)
+    got = factorization.recommend_unseen(model, seen, k=3).collect()
+    assert len(got) == 61 * 3
+    assert all((r.user_id + r.movie_id) % 2 == 0 for r in got if r.user_id != 99)
+    parts = factorization.recommend_unseen(model, seen, k=3, movies_at_once=15).collect()
+    assert {(r.user_id, r.rank, r.movie_id) for r in parts} == {(r.user_id, r.rank, r.movie_id) for r in got}
+
+
+def test_best_unseen_equals_scoring_every_movie():
+    draw = np.random.default_rng(5)
+    table = pd.DataFrame({"movie_id": np.arange(3000), "b_movie": draw.normal(size=3000), "features": list(draw.normal(0, 0.2, (3000, 4)))})
+    users = pd.DataFrame({"user_id": range(20), "base": 3.0, "features": list(draw.normal(0, 0.2, (20, 4)))})
+    users["seen"] = [draw.choice(3000, 5 + 100 * i, replace=False) for i in range(20)]
+    got = factorization.best_unseen(users, table, 10)
+    for user in users.itertuples():
+        scores = table["b_movie"] + np.stack(table["features"]) @ user.features
+        best = scores.drop(user.seen).nlargest(10)
+        assert got.loc[got["user_id"] == user.user_id, "movie_id"].tolist() == best.index.tolist()
