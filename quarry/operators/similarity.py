@@ -72,7 +72,11 @@ def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitio
     """
     if num_partitions:
         ratings = ratings.repartition(num_partitions, "user_id")
-    cells = rating_cells(ratings)
+    return pair_scores(rating_cells(ratings), rows_per_task)
+
+
+def rated_pairs(cells: DataFrame, rows_per_task: int = 2000) -> DataFrame:
+    """Both cells of every movie pair of every user; users with many movies are salted."""
     per_user = Window.partitionBy("user_id")
     cells = cells.withColumn("_d", F.count(F.lit(1)).over(per_user)).withColumn(
         "_k", F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(rows_per_task))).cast("int")
@@ -90,10 +94,14 @@ def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitio
         (ha["user_id"] == hb["user_id"]) & (ha["_salt"] == hb["_salt"]) & (ha["movie_a"] < hb["movie_b"]),
     )
     cols = ["movie_a", "movie_b", "c_a", "s_a", "q_a", "c_b", "s_b", "q_b"]
-    joined = light_pairs.select(*[la[c] if c.endswith("_a") else lb[c] for c in cols]).unionByName(
+    return light_pairs.select(*[la[c] if c.endswith("_a") else lb[c] for c in cols]).unionByName(
         heavy_pairs.select(*[ha[c] if c.endswith("_a") else hb[c] for c in cols])
     )
-    sums = _pair_sums(joined)
+
+
+def pair_scores(cells: DataFrame, rows_per_task: int = 2000) -> DataFrame:
+    """Cosine and number of joined rows of every movie pair with common raters."""
+    sums = _pair_sums(rated_pairs(cells, rows_per_task))
     return sums.select(
         "movie_a", "movie_b", _score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "n_pairs"
     )
@@ -159,30 +167,36 @@ def neighbours_of(table: DataFrame, target: int) -> DataFrame:
     )
 
 
-def sampled_similarity_table(ratings: DataFrame, max_movies_per_user: int = 200, seed: int = 17) -> DataFrame:
-    """Approximate all-pairs cosine table that bounds the pairs any one user contributes.
+def sampled_similarity_table(ratings: DataFrame, precision: float = 2000.0, seed: int = 17) -> DataFrame:
+    """Approximate all-pairs cosine table whose cost does not grow with the number of raters.
 
-    A user with ``d`` rated movies keeps each movie with probability
-    ``p = min(1, max_movies_per_user / d)``, chosen by a hash of (seed, user, movie), and
-    contributes the pairs among the kept movies with weight ``1 / p^2``. Users at or under
-    the bound are exact. Every weighted sum is an unbiased estimate of the exact one, and
-    the work per user is at most ``max_movies_per_user^2 / 2`` pairs in expectation.
+    Ratings are sampled by how much their movie is rated (Zadeh and Goel, "Dimension Independent
+    Similarity Computation", JMLR 2013): a cell stays with probability
+    ``p = min(1, sqrt(precision) / norm)``, where ``norm`` is the length of its movie's rating
+    vector, and then counts ``1 / p`` times. Every user takes part in the same way, however many
+    movies they rated. Each weighted sum is an unbiased estimate of the exact one, and pairs of
+    movies with a norm up to ``sqrt(precision)`` are exact.
     Returns ``movie_a, movie_b, score, n_pairs`` where ``n_pairs`` is the weighted estimate.
     """
-    cells = rating_cells(ratings).withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
-    p = F.least(F.lit(1.0), F.lit(float(max_movies_per_user)) / F.col("_d"))
+    cells = rating_cells(ratings)
+    norms = cells.groupBy("movie_id").agg(F.sqrt(F.sum("q")).alias("_norm"))
+    p = F.when(F.col("_norm") > precision**0.5, F.lit(precision**0.5) / F.col("_norm")).otherwise(F.lit(1.0))
     u = F.xxhash64(F.lit(seed), "user_id", "movie_id").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    kept = cells.withColumn("_p", p).where(u < F.col("_p"))
-    a = kept.select("user_id", F.col("movie_id").alias("movie_a"), F.col("c").alias("c_a"),
-                    F.col("s").alias("s_a"), F.col("q").alias("q_a"), "_p")
-    b = kept.select("user_id", F.col("movie_id").alias("movie_b"), F.col("c").alias("c_b"),
-                    F.col("s").alias("s_b"), F.col("q").alias("q_b"))
-    j = a.join(b, "user_id").where(F.col("movie_a") < F.col("movie_b"))
-    w = F.lit(1.0) / (F.col("_p") * F.col("_p"))
-    sums = j.groupBy("movie_a", "movie_b").agg(
-        F.sum(w * F.col("s_a") * F.col("s_b")).alias("sxy"),
-        F.sum(w * F.col("q_a") * F.col("c_b")).alias("sxx"),
-        F.sum(w * F.col("c_a") * F.col("q_b")).alias("syy"),
-        F.sum(w * F.col("c_a") * F.col("c_b")).alias("n_pairs"),
-    )
-    return sums.select("movie_a", "movie_b", _score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "n_pairs")
+    kept = cells.join(norms, "movie_id").withColumn("_p", p).where(u < F.col("_p"))
+    return pair_scores(kept.select("user_id", "movie_id", *[(F.col(x) / F.col("_p")).alias(x) for x in ("c", "s", "q")]))
+
+
+def cooccurrence_lift(ratings: DataFrame) -> DataFrame:
+    """Movie pairs with more common raters than independent ratings would give.
+
+    ``lift`` is the number of common raters over the expected one, ``n_a * n_b / users``. Only
+    who rated what counts, so no rating values travel. Returns ``movie_a, movie_b, n_users, lift``.
+    """
+    cells = rating_cells(ratings)
+    users = cells.select("user_id").distinct().count()
+    raters = cells.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    both = rated_pairs(cells).groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_users"))
+    for side in ("a", "b"):
+        both = both.join(raters.select(F.col("movie_id").alias(f"movie_{side}"), F.col("_n").alias(f"n_{side}")), f"movie_{side}")
+    found, expected = F.col("n_users") * F.lit(users), F.col("n_a") * F.col("n_b")
+    return both.where(found > expected).select("movie_a", "movie_b", "n_users", (found / expected).alias("lift"))

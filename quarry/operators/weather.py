@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 TENTH = 0.1
 
@@ -82,3 +83,22 @@ def median_temperature(obs: DataFrame, code: str = "TMAX", accuracy: int = 10000
         F.count(F.lit(1)).alias("n"),
         (F.percentile_approx("value", 0.5, accuracy) * F.lit(TENTH)).alias("median_c"),
     )
+
+
+def coverage_gaps(obs: DataFrame) -> DataFrame:
+    """Runs of days without a reading between two covered days of a station's element.
+
+    Returns ``station_id, element, gap_start, gap_end, n_days``; element codes are kept as they
+    are stored. Repeated days are combined before the window, so a series is at most as long
+    as its calendar. A reading on a date that does not exist fails the job.
+    """
+    written = F.when(F.col("obs_date").rlike("^[0-9]{8}$"), F.col("obs_date"))
+    day = F.try_to_timestamp(written, F.lit("yyyyMMdd")).cast("date")
+    wrong = F.raise_error(F.concat(F.lit("no such day: "), F.col("obs_date"))).cast("date")
+    covered = obs.where(F.col("value").isNotNull()).select("station_id", "element", F.coalesce(day, wrong).alias("_day"))
+    later = F.lead("_day").over(Window.partitionBy("station_id", "element").orderBy("_day"))
+    gaps = covered.distinct().withColumn("_later", later).withColumn("n_days", F.date_diff("_later", "_day") - 1)
+    return gaps.where("n_days > 0").select(
+        "station_id", "element", F.date_format(F.date_add("_day", 1), "yyyyMMdd").alias("gap_start"),
+        F.date_format(F.date_sub("_later", 1), "yyyyMMdd").alias("gap_end"), "n_days",
+    )

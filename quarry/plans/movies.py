@@ -61,6 +61,20 @@ SELECT movie_id, neighbor_id,
 FROM both_ways WHERE score > 0.97 AND n_pairs > 50 QUALIFY rank <= 10
 """
 
+COOCCURRENCE_LIFT_SQL = """
+WITH cells AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings WHERE rating IS NOT NULL),
+raters AS (SELECT movie_id, COUNT(*) AS n FROM cells GROUP BY movie_id),
+pairs AS (
+    SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, COUNT(*) AS n_users
+    FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY 1, 2
+),
+sized AS (
+    SELECT movie_a, movie_b, n_users, n_users * (SELECT COUNT(DISTINCT user_id) FROM cells) AS found, a.n * b.n AS expected
+    FROM pairs JOIN raters a ON a.movie_id = movie_a JOIN raters b ON b.movie_id = movie_b
+)
+SELECT movie_a, movie_b, n_users, found::DOUBLE / expected::DOUBLE AS lift FROM sized WHERE found > expected
+"""
+
 
 def rating_log(spark: SparkSession, root: str) -> DataFrame:
     """The rating log with its declared schema."""
@@ -218,9 +232,14 @@ def movie_neighbors_all(spark: SparkSession, root: str, out: str | None = None,
     return write_table(similarity.neighbours_all(table), f"{folder}/neighbors")
 
 
-def approx_similar_pairs(spark: SparkSession, root: str, max_movies_per_user: int = 200) -> DataFrame:
-    """Approximate pair table bounding each user's pair count by sampling heavy raters."""
-    return similarity.sampled_similarity_table(rating_log(spark, root), max_movies_per_user)
+def approx_similar_pairs(spark: SparkSession, root: str, precision: float = 2000.0) -> DataFrame:
+    """Approximate pair table from ratings sampled by their movie's popularity."""
+    return similarity.sampled_similarity_table(rating_log(spark, root), precision)
+
+
+def movie_cooccurrence_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Movie pairs rated by the same users more often than chance."""
+    return similarity.cooccurrence_lift(rating_log(spark, root))
 
 
 def approx_distinct_raters(spark: SparkSession, root: str) -> DataFrame:

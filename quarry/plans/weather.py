@@ -42,6 +42,16 @@ FROM weather_obs WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL
 GROUP BY station_id, substr(obs_date, 1, 6)
 """
 
+COVERAGE_GAPS_SQL = """
+WITH days AS (
+    SELECT DISTINCT station_id, element, strptime(obs_date, '%Y%m%d')::DATE AS day FROM weather_obs WHERE value IS NOT NULL
+),
+steps AS (SELECT *, lead(day) OVER (PARTITION BY station_id, element ORDER BY day) AS later FROM days)
+SELECT station_id, element, strftime(day + 1, '%Y%m%d') AS gap_start, strftime(later - 1, '%Y%m%d') AS gap_end,
+       (later - day - 1)::INT AS n_days
+FROM steps WHERE later - day > 1
+"""
+
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
     """The observation table with its declared schema."""
@@ -94,3 +104,8 @@ def station_monthly_extremes(spark: SparkSession, root: str) -> DataFrame:
 def approx_station_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median TMAX per station in °C with the exact reading count."""
     return weather.median_temperature(observations(spark, root))
+
+
+def station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing days per station and element, to qualify the extremes."""
+    return weather.coverage_gaps(observations(spark, root))

@@ -197,10 +197,10 @@ def test_targeted_pairs_equal_table_lookup(spark):
     assert lookup == direct
 
 
-def test_sampled_pairs_are_exact_under_the_bound(spark):
+def test_sampled_pairs_are_exact_for_little_rated_movies(spark):
     df = rating_rows(spark, random_ratings(seed=4))
     exact = rows(similarity.similarity_table(df), "movie_a", "movie_b", "n_pairs")
-    approx = rows(similarity.sampled_similarity_table(df, max_movies_per_user=100), "movie_a", "movie_b", "n_pairs")
+    approx = rows(similarity.sampled_similarity_table(df, precision=1e6), "movie_a", "movie_b", "n_pairs")
     assert [(a, b, float(n)) for a, b, n in exact] == approx
 
 
@@ -370,3 +370,11 @@ def test_sliding_counts_with_a_longer_slide_equal_brute_force(spark):
             if end - dt.timedelta(seconds=10) <= posted < end:
                 expected[(end, tag)] += 1
     assert got == dict(expected)
+
+
+def test_reading_on_an_impossible_day_fails(spark):
+    obs = lambda day, value: spark.createDataFrame([("S", "TMIN", day, value)], "station_id string, element string, obs_date string, value double")
+    assert weather.coverage_gaps(obs("20230229", None)).count() == 0
+    for day in ("20230229", "2023011", "230101", "2023-01-01"):
+        with pytest.raises(PySparkException):
+            weather.coverage_gaps(obs(day, 1.0)).collect()

@@ -40,6 +40,7 @@ CASES = [
     (movies.genre_popularity, movies.GENRE_POPULARITY_SQL),
     (movies.movie_similarity_table, movies.MOVIE_SIMILARITY_SQL),
     (movies.movie_neighbors_all, movies.MOVIE_NEIGHBORS_ALL_SQL),
+    (movies.movie_cooccurrence_lift, movies.COOCCURRENCE_LIFT_SQL),
     (corpus.word_count_raw, corpus.WORD_COUNT_RAW_SQL),
     (corpus.word_count_normalized, corpus.WORD_COUNT_NORMALIZED_SQL),
     (corpus.word_count_sorted, corpus.WORD_COUNT_NORMALIZED_SQL),
@@ -51,6 +52,7 @@ CASES = [
     (weather.station_temperature_range, weather.TEMPERATURE_RANGE_SQL),
     (weather.station_element_counts, weather.ELEMENT_COUNTS_SQL),
     (weather.station_monthly_extremes, weather.MONTHLY_EXTREMES_SQL),
+    (weather.station_coverage_gaps, weather.COVERAGE_GAPS_SQL),
 ]
 
 STREAM_CASES = [

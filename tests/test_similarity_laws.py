@@ -33,7 +33,7 @@ def test_table_ignores_row_order_and_partitioning(spark, sf01):
 def test_sampled_table_tracks_the_exact_one(spark, sf01):
     ratings = movies.rating_log(spark, sf01)
     exact = similarity.similarity_table(ratings).select("movie_a", "movie_b", F.col("score").alias("s"), F.col("n_pairs").alias("n"))
-    approx = similarity.sampled_similarity_table(ratings, max_movies_per_user=20)
+    approx = similarity.sampled_similarity_table(ratings, precision=1000)
     joined = exact.join(approx, ["movie_a", "movie_b"]).where(F.col("n") >= 100)
     err = joined.agg(F.avg(F.abs(F.col("score") - F.col("s"))).alias("e")).first()["e"]
     assert joined.count() > 0 and err < 0.05
