@@ -108,7 +108,7 @@ def ranges(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 def questions(blocks: DataFrame, parts: int) -> DataFrame:
-    """Each block's keys and its own counts of them, one row for each part of the key range."""
+    """Each block's keys and its own counts of them, one row for each part of the key range that it has keys in."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,10 +116,11 @@ def questions(blocks: DataFrame, parts: int) -> DataFrame:
                 block = Block(row)
                 fit, tune = block.counts(0), block.counts(1)
                 cuts = ranges(block.keys, parts)
-                spans = list(zip(cuts, cuts[1:]))
+                asked = np.flatnonzero(np.diff(cuts))
+                spans = list(zip(cuts[asked], cuts[asked + 1]))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.arange(parts, dtype=np.int32)), pa.array([row["block"]] * parts, pa.int64()),
+                        pa.array(asked.astype(np.int32)), pa.array([row["block"]] * len(asked), pa.int64()),
                         pa.array([block.keys[a:b].tobytes() for a, b in spans]),
                         pa.array([packed(fit[a:b], "<u4") for a, b in spans]),
                         pa.array([packed(tune[a:b], "<u4") for a, b in spans]),
