@@ -156,28 +156,23 @@ def author_activity(posts: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(posts: DataFrame, slack_s: float = 5.0, buckets: int | None = None) -> DataFrame:
+def late_arrivals(posts: DataFrame, slack_s: float = 5.0, slice_s: int = 60) -> DataFrame:
     """Rows that arrived behind the stream's event-time progress by more than ``slack_s``.
 
     For each row, M is the largest ``posted_at`` among rows received strictly earlier; the
     row is late when ``posted_at < M - slack_s``. Output: ``post_id, posted_at,
-    received_at, behind_s``.
+    received_at, behind_s``. Rows without a ``received_at`` are left out.
 
     The running maximum over arrival order is computed without a global sort in one task:
     arrivals are first reduced to one row per distinct ``received_at`` (so a burst sharing
-    one instant collapses), the distinct instants are cut into ``buckets`` ranges of equal
-    size at approximate quantiles, each range computes its own running maximum, and the
-    maxima of earlier ranges (one row per range) are carried in with a small window.
+    one instant collapses), each slice of ``slice_s`` seconds computes its own running
+    maximum, and the maxima of earlier slices (one row per slice) are carried in with a
+    small window.
     """
-    spark = posts.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    instants = posts.groupBy("received_at").agg(F.max("posted_at").alias("_mp")).withColumn(
-        "_r", F.unix_micros("received_at")
-    )
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = instants.approxQuantile("_r", probs, 1.0 / (10 * n_buckets)) if probs else []
-    bound_arr = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<bigint>")
-    bucketed = instants.withColumn("_b", F.size(F.filter(bound_arr, lambda x: x <= F.col("_r"))))
+    received = posts.where(F.col("received_at").isNotNull())
+    instants = received.groupBy("received_at").agg(F.max("posted_at").alias("_mp"))
+    instants = instants.withColumn("_r", F.unix_micros("received_at"))
+    bucketed = instants.withColumn("_b", F.floor(F.col("_r") / F.lit(slice_s * 1_000_000)))
     within = Window.partitionBy("_b").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_m_in", F.max("_mp").over(within))
     per_bucket = bucketed.groupBy("_b").agg(F.max("_mp").alias("_bm"))

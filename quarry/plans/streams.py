@@ -2,7 +2,8 @@
 
 Each job reads its table as a file stream, keeps its progress in a checkpoint folder and
 writes an output table. Run again with the same ``out`` and ``checkpoint`` after new
-files arrive (or after a stop), a job continues where it stopped.
+files arrive (or after a stop), a job continues where it stopped. With ``every_s`` a job
+looks for new files every so many seconds and runs until its query is stopped.
 """
 
 from __future__ import annotations
@@ -19,15 +20,21 @@ def _folders(spark, job, out, checkpoint):
     return folder, checkpoint or f"{folder}/_checkpoint"
 
 
+def _trigger(every_s):
+    return {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
+
+
 def trending_hashtags_stream(
     spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
     k: int = 10, lateness_s: int = 1800, max_files_per_trigger: int | None = None, method: str = "panes",
+    every_s: float | None = None,
 ) -> DataFrame:
     """Top ``k`` tags of each closed sliding window, appended to a table as windows close."""
     folder, ckpt = _folders(spark, "trending_hashtags_stream", out, checkpoint)
     posts = stream_table(spark, root, "posts", max_files_per_trigger)
     q = trends.start_trending(
-        posts, f"{folder}/windows", ckpt, k=k, lateness=f"{lateness_s} seconds", lateness_s=lateness_s, method=method
+        posts, f"{folder}/windows", ckpt, k=k, lateness=f"{lateness_s} seconds", lateness_s=lateness_s, method=method,
+        trigger=_trigger(every_s),
     )
     q.awaitTermination()
     return trends.read_trending(spark, f"{folder}/windows")
@@ -35,23 +42,23 @@ def trending_hashtags_stream(
 
 def rating_counts_stream(
     spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, every_s: float | None = None,
 ) -> DataFrame:
     """Running rating counts per movie upserted into a table while ratings stream in."""
     folder, ckpt = _folders(spark, "rating_counts_stream", out, checkpoint)
     ratings = stream_table(spark, root, "movie_ratings", max_files_per_trigger).select("movie_id")
-    q = running_counts.start_counts(ratings, "movie_id", f"{folder}/totals", ckpt)
+    q = running_counts.start_counts(ratings, "movie_id", f"{folder}/totals", ckpt, _trigger(every_s))
     q.awaitTermination()
     return running_counts.current_totals(spark, f"{folder}/totals", "movie_id", "bigint")
 
 
 def word_count_stream(
     spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, every_s: float | None = None,
 ) -> DataFrame:
     """Running normalized word counts upserted into a table while corpus rows stream in."""
     folder, ckpt = _folders(spark, "word_count_stream", out, checkpoint)
     corpus = stream_table(spark, root, "corpus_lines", max_files_per_trigger)
-    q = running_counts.start_counts(running_counts.stream_words(corpus), "word", f"{folder}/totals", ckpt)
+    q = running_counts.start_counts(running_counts.stream_words(corpus), "word", f"{folder}/totals", ckpt, _trigger(every_s))
     q.awaitTermination()
     return running_counts.current_totals(spark, f"{folder}/totals", "word", "string")

@@ -8,8 +8,6 @@ feeding the jobs a silently different type, and only the columns a job selects a
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -79,13 +77,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` from ``root`` as a stream of files with its declared schema.
 
-    A table stored as one file is matched by a glob on its own name, because the file
-    stream source lists folders; a table stored as a folder streams its files in order.
+    The table is named by a glob that only it matches: the file stream source takes a plain
+    path for a folder, while a glob also finds a table stored as one file, in any file system.
     """
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.charset import latin1_to_cp1250
 from quarry.functions.text import java_split
+from quarry.sources.sinks import write_table
+from quarry.sources.tables import table_path
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,26 +74,39 @@ def read_ratings(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     )
 
 
-def read_titles(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Title lines in windows-1250 ``id<sep>title<sep>...`` → ``movie_id, title``.
+def _title_fields(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Fields ``f`` of title lines, one character per byte; lines with fewer than two fields are skipped.
 
     The text reader would decode UTF-8, so lines are read through the CSV reader as
-    ISO-8859-1 (one byte per character) with quoting and field splitting disabled, and the
-    upper half is then mapped to windows-1250. Lines with fewer than two fields are skipped.
+    ISO-8859-1 with quoting and field splitting disabled.
     """
     lines = (
         spark.read.option("encoding", "ISO-8859-1").option("sep", "\u0000").option("quote", "")
         .option("escape", "").option("header", "false").schema("value STRING").csv(path)
     )
     sep_regex = "::" if sep == "::" else ("\\" + sep if sep in "|.^$*+?()[]{}\\" else sep)
+    return lines.select(java_split("value", sep_regex).alias("f")).where(F.size("f") > 1)
+
+
+def read_titles(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Title lines in windows-1250 ``id<sep>title<sep>...`` → ``movie_id, title``."""
     f = F.col("f")
-    return (
-        lines.select(java_split(latin1_to_cp1250(F.col("value")), sep_regex).alias("f"))
-        .where(F.size(f) > 1)
-        .select(
-            strict_cast(_field(f, 0), "bigint", "item id").alias("movie_id"),
-            _field(f, 1).alias("title"),
-        )
+    return _title_fields(spark, path, sep).select(
+        strict_cast(_field(f, 0), "bigint", "item id").alias("movie_id"),
+        latin1_to_cp1250(_field(f, 1)).alias("title"),
+    )
+
+
+def read_raw_titles(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Title lines as ``movie_id, title, genres`` with the title's own bytes.
+
+    Only lines split on ``::`` hold genres, in their third field.
+    """
+    f = F.col("f")
+    return _title_fields(spark, path, sep).select(
+        strict_cast(_field(f, 0), "bigint", "item id").alias("movie_id"),
+        F.encode(_field(f, 1), "ISO-8859-1").alias("title"),
+        (_field(f, 2) if sep == "::" else F.lit(None).cast("string")).alias("genres"),
     )
 
 
@@ -139,3 +154,26 @@ def read_appearance_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_name_lines(spark: SparkSession, path: str) -> DataFrame:
     """Name lines as ``line_no, line``, ready for the name parser."""
     return read_appearance_lines(spark, path)
+
+
+TEXT_READERS = {
+    "people": read_people,
+    "movie_ratings": read_ratings,
+    "movie_titles": read_raw_titles,
+    "weather_obs": read_weather,
+    "purchases": read_purchases,
+    "corpus_lines": read_corpus,
+    "appearance_lines": read_appearance_lines,
+    "hero_name_lines": read_name_lines,
+}
+
+
+def import_text(spark: SparkSession, files: dict[str, str], root: str, sep: str | None = None) -> None:
+    """Store text files as tables in the data folder ``root``, from which every job can read them.
+
+    ``files`` maps a table's name to its text file or folder. ``sep`` replaces the usual
+    separator of ratings (tab) and titles (``|``). A table that is there already is an error.
+    """
+    for table, path in files.items():
+        given = {"sep": sep} if sep and table in ("movie_ratings", "movie_titles") else {}
+        write_table(TEXT_READERS[table](spark, path, **given), table_path(root, table), mode="error")

@@ -321,7 +321,7 @@ def test_first_arrivals_and_late_rows_against_brute_force(spark):
         earlier = [d[2] for d in data if d[3] < received]
         if earlier and posted < max(earlier) - dt.timedelta(seconds=5):
             expected.append((pid, received, (max(earlier) - posted).total_seconds()))
-    got = [(r.post_id, r.received_at, r.behind_s) for r in hashtags.late_arrivals(p, 5.0, buckets=4).collect()]
+    got = [(r.post_id, r.received_at, r.behind_s) for r in hashtags.late_arrivals(p, 5.0, slice_s=2).collect()]
     assert sorted(got) == sorted(expected) and expected
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.compute as pc
 import pytest
@@ -88,3 +90,29 @@ def test_change_log_keeps_the_latest_total_per_key(spark, scratch):
     assert sorted(map(tuple, current_totals(spark, log, "word", "string").collect())) == [("a", 5), ("b", 2)]
     compacted = compact_totals(spark, log, "word", "string", os.path.join(scratch, "compact"))
     assert sorted(map(tuple, compacted.collect())) == [("a", 5), ("b", 2)]
+
+
+def test_a_continuous_job_picks_up_new_files_until_stopped(spark, sf001, scratch):
+    root, out = os.path.join(scratch, "data"), os.path.join(scratch, "out")
+    os.makedirs(root)
+    staged = split_table(sf001, root, "movie_ratings", 2, "rated_at")
+    release(root, "movie_ratings", staged, 1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.rating_counts_stream, spark, f"file://{root}", out=out, every_s=1)
+        try:
+            for batch in (0, 1):
+                release(root, "movie_ratings", staged, batch + 1)
+                until = time.monotonic() + 60
+                while not os.path.exists(f"{out}/totals/batch_id={batch}/_SUCCESS"):
+                    assert time.monotonic() < until and not job.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        got = job.result(60)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, movies.movie_popularity(spark, sf001).collect()))
+
+
+def test_a_single_file_streams_from_a_uri(spark, sf001, scratch):
+    got = streams.rating_counts_stream(spark, f"file://{sf001}", out=scratch)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, movies.movie_popularity(spark, sf001).collect()))

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
+from quarry.__main__ import main
 from quarry.operators import graph
 from quarry.sources import text_formats as tf
 
@@ -76,3 +77,18 @@ def test_short_people_line_fails(spark, scratch):
     path = write(scratch, "short.csv", "1,Ada\n")
     with pytest.raises(PySparkException):
         tf.read_people(spark, path).collect()
+
+
+def test_command_line_runs_jobs_on_text_files(spark, scratch, capsys):
+    # People, ratings and titles are made up for the test.
+    people = write(scratch, "people.csv", "0,Ada,19,4\n1,Bo,19,7\n")
+    assert main(["run", "friends_by_age", "--text", f"people={people}"]) == 0
+    assert "|19 |5" in capsys.readouterr().out
+    ratings = write(scratch, "ratings.dat", "".join(f"{u}::{m}::{u % 3 + 2}::900000000\n" for u in range(9) for m in (1, 2)))
+    titles = write(scratch, "movies.dat", "1::Łódź::Drama\n2::Tide: Part II::Comedy\n", encoding="cp1250")
+    data = os.path.join(scratch, "tables")
+    texts = ["--text", f"movie_ratings={ratings}", "--text", f"movie_titles={titles}", "--sep", "::", "--data", data]
+    assert main(["run", "similar_movies", *texts, "--param", "target=2", "--param", "min_pairs=5"]) == 0
+    assert "Łódź" in capsys.readouterr().out
+    assert main(["run", "genre_popularity", "--data", data]) == 0
+    assert "Comedy" in capsys.readouterr().out
