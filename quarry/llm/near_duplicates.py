@@ -197,15 +197,19 @@ def near_duplicate_groups(
     sizes = placed.groupBy("band", "own").agg(F.count(F.lit(1)).alias("_n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("_n", "own")).alias("_top"), F.count(F.lit(1)).alias("_groups"))
     split = store(main.where("_groups > 1").select("band", F.col("_top.own").alias("main")), "split")
-    open_cells = store(placed.join(split, "band").join(described, F.col("id") == F.col("_id")).drop("_id"), "open")
+    known = distinct.select(F.col("id").alias("_id"), "about", "bands")
+    open_cells = store(placed.join(split, "band").join(known, F.col("id") == F.col("_id")).drop("_id"), "open")
     apart = open_cells.where("own != main").select(
-        F.col("band").alias("_band"), F.col("id").alias("_id"), F.col("own").alias("_own"), F.col("about").alias("_about")
+        F.col("band").alias("_band"), F.col("id").alias("_id"), F.col("own").alias("_own"), F.col("about").alias("_about"),
+        F.col("bands").alias("_bands"),
     )
     other = (F.col("own") != F.col("_own")) & ((F.col("own") == F.col("main")) | (F.col("id") < F.col("_id")))
+    # Texts that share several bands are paired in one of them only.
+    once = F.col("band") == F.array_min(F.array_intersect("bands", "_bands"))
     pairs = open_cells.join(
-        apart, (F.col("band") == F.col("_band")) & other & alike(F.col("about"), F.col("_about"), least)
+        apart, (F.col("band") == F.col("_band")) & other & alike(F.col("about"), F.col("_about"), least) & once
     )
-    pairs = pairs.select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b")).distinct()
+    pairs = pairs.select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b"))
     pairs = store(pairs.join(led, ["a", "b"], "left_anti"), "pairs")
     more = store(verified(pairs, shingled(documents, pairs, store), least), "more-links")
     if not more.isEmpty():
