@@ -24,21 +24,27 @@ BLOCKS = frozenset(
     "figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup "
     "option p pre search section select summary table tbody td template tfoot th thead tr ul".split()
 )
-#: Elements whose content is no article text.
-FURNITURE = frozenset(
-    "aside button datalist dialog fieldset footer form head header menu nav optgroup option search select template".split()
-)
+#: Elements whose content is no article text. A form or fieldset may also be wrapped around a whole page.
+FURNITURE = frozenset("aside button datalist dialog footer head header menu nav optgroup option search select template".split())
+FORMS = frozenset(("form", "fieldset"))
 #: Elements whose content is not markup and no article text.
 RAW = frozenset("audio canvas embed iframe math noembed noframes noscript object script style svg textarea title video xmp".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark page furniture.
+#: Names in a class, id or role that mark page furniture.
 MARKS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar "
     "navigation newsletter notice notices pager pagination popup promo promoted promotion related respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Words that may stand beside a mark in a longer name, as in "site-header" or "comments-area".
+PLACES = frozenset(
+    "area bar block bottom box container global inner left links list main outer page primary right secondary section "
+    "site sticky top wrap wrapper".split()
+)
+#: A block of at least so many characters is running text, also outside a paragraph element.
+RUNNING = 200
 #: Elements that a new element of the key's kind ends.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -47,35 +53,75 @@ ENDS = {
 NAME = re.compile(r"/?[a-zA-Z][^\s/>]*")
 REST = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-WORDS = re.compile(r"[a-z]+")
+WORDS = re.compile(r"[a-z0-9]+")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "furniture", "main", "digest", "parts", "mark", "children")
+    __slots__ = ("tag", "parent", "furniture", "marked", "main", "digest", "parts", "mark", "weight")
 
-    def __init__(self, tag: str, parent: "Node | None", furniture: bool, main: bool):
-        self.tag, self.parent, self.furniture, self.main = tag, parent, furniture, main
-        self.digest, self.parts, self.mark, self.children = xxhash.xxh3_64(tag), 0, 0, 0
+    def __init__(self, tag: str, parent: "Node | None", furniture: bool, marked: bool, main: bool):
+        self.tag, self.parent, self.furniture, self.marked, self.main = tag, parent, furniture, marked, main
+        self.digest, self.parts, self.mark, self.weight = xxhash.xxh3_64(tag), 0, 0, 0
 
 
 def is_furniture(tag: str, attributes: str) -> bool:
-    """Whether an element's kind, class, id or role marks it as no part of an article."""
-    if tag in FURNITURE:
+    """Whether an element is no part of an article because of its kind or because it is hidden."""
+    return tag in FURNITURE or bool(attributes and tag not in ("html", "body", "main") and HIDDEN.search(attributes))
+
+
+def is_marked(tag: str, attributes: str) -> bool:
+    """Whether an element is a form or has a class, id or role that is a name for page furniture.
+
+    A name counts as a whole: "sidebar" and "site-header" do, "has-sidebar" does not.
+    """
+    if tag in FORMS:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    names = " ".join(a or b or c for a, b, c in LABELS.findall(attributes)).lower()
-    return bool(names and not MARKS.isdisjoint(WORDS.findall(names))) or bool(HIDDEN.search(attributes))
+    for name in " ".join(a or b or c for a, b, c in LABELS.findall(attributes)).lower().split():
+        words = WORDS.findall(name)
+        if not MARKS.isdisjoint(words) and all(w in MARKS or w in PLACES or w.isdigit() for w in words):
+            return True
+    return False
 
 
-def parse(html: str) -> tuple[list[tuple[str, Node]], list[Node]]:
-    """Blocks of text with the element that holds each, and all elements with text, in page order."""
-    root = Node("", None, False, False)
+def weigh(blocks: list[tuple[str, Node]], nodes: list[Node]) -> None:
+    """Give each element the length of its running text, and decide which marked ones are furniture.
+
+    A marked element with more than half of the page's running text holds the article. ``nodes``
+    has every element after those inside it.
+    """
+    running = [(t, n) for t, n in blocks if n.tag == "p" or len(t) >= RUNNING] or blocks
+    for words, node in running:
+        node.weight += len(words)
+    total = sum(len(words) for words, _ in running)
+    for node in nodes:
+        node.parent.weight += node.weight
+    for node in reversed(nodes):
+        node.furniture = node.parent.furniture or (node.marked and 2 * node.weight <= total)
+
+
+def article_blocks(blocks: list[tuple[str, Node]]) -> list[tuple[str, Node]]:
+    """The blocks that are no furniture, of article and main elements only if these hold most of the running text."""
+    blocks = [(t, n) for t, n in blocks if not n.furniture]
+    running = [(t, n) for t, n in blocks if n.tag == "p" or len(t) >= RUNNING] or blocks
+    inside = sum(len(t) for t, n in running if n.main)
+    return [(t, n) for t, n in blocks if n.main] if 2 * inside > sum(len(t) for t, _ in running) else blocks
+
+
+def parse(html: str) -> list[tuple[str, Node]]:
+    """Blocks of text in page order, with the element that holds each.
+
+    Text in elements that are furniture by their kind is left out.
+    """
+    root = Node("", None, False, False, False)
     top, blocks, nodes, text = root, [], [], []
 
     def flush() -> None:
-        if text:
+        if text and top.furniture:
+            text.clear()
+        elif text:
             words = " ".join(unescape("".join(text)).split())
             text.clear()
             if words:
@@ -138,20 +184,23 @@ def parse(html: str) -> tuple[list[tuple[str, Node]], list[Node]]:
                 while top.tag in ends:
                     close()
             if tag not in VOID:
-                top = Node(tag, top, top.furniture or is_furniture(tag, attributes), top.main or tag in ("article", "main"))
+                furniture = top.furniture or is_furniture(tag, attributes)
+                main = top.main or tag in ("article", "main")
+                top = Node(tag, top, furniture, not furniture and is_marked(tag, attributes), main)
         elif tag == "br":
             text.append(" ")
     flush()
     while top.parent:
         close()
     root.mark = root.digest.intdigest() - 2**63
-    return blocks, nodes
+    weigh(blocks, nodes)
+    return blocks
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, host``, candidate blocks with their subtree marks, and candidate subtrees.
 
-    Furniture is gone. A page with text in an article or main element has only that text. The
+    Furniture is gone. A page with most of its text in article or main elements has only that text. The
     marks of a block are the hashes of the subtrees around it, but for those holding a whole
     article, which are never deleted.
     """
@@ -164,10 +213,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
                 part = batch.slice(first, 500)
                 texts, trees = [], []
                 for html in part.column("html"):
-                    blocks, nodes = parse(html.as_py() or "")
-                    blocks = [(t, n) for t, n in blocks if not n.furniture]
-                    if any(n.main for _, n in blocks):
-                        blocks = [(t, n) for t, n in blocks if n.main]
+                    blocks = article_blocks(parse(html.as_py() or ""))
                     found, seen = [], {}
                     for words, node in blocks:
                         marks, main = [], node.main

@@ -210,3 +210,20 @@ def test_main_text(spark):
     found = rows(main_text.main_text(spark.createDataFrame(data, "page_id bigint, url string, html string")).select("page_id", "text", "n_chars"))
     assert all(found[i].text == f"Story {i} & more text\nPart two {prose(i, 9)} end" for i in range(12))
     assert (found[50].text, found[51].text, found[52].text) == ("", "a < b", "T\nyes")
+
+
+def test_main_text_in_marked_wrappers(spark):
+    story = f"<p>{prose(700, 60)}</p><p>{prose(701, 60)}</p>"
+    text = f"{prose(700, 60)}\n{prose(701, 60)}"
+    pages = [
+        f'<div class="elementor-widget-wrap">{story}</div><div class="widget">links</div>',
+        f'<div class="content has-sidebar">{story}</div><div class="sidebar-right"><p>links</p></div>',
+        f'<article class="post no-sidebar">{story}</article>',
+        f'<form id="page"><div class="site-header">name</div>{story}<form><p>search</p></form></form>',
+        f'<div class="widget">{story}</div><div role="banner"><p>name</p></div>',
+    ]
+    teaser = f"<div>{story}</div><article><p>Another story</p></article>"
+    data = [(i, f"https://s{i}.example.com/", f"<body>{p}</body>") for i, p in enumerate([*pages, teaser])]
+    found = rows(main_text.main_text(spark.createDataFrame(data, "page_id bigint, url string, html string")).select("page_id", "text"))
+    assert [found[i].text for i in range(len(pages))] == [text] * len(pages)
+    assert found[len(pages)].text == f"{text}\nAnother story"
