@@ -45,6 +45,8 @@ PLACES = frozenset(
 )
 #: A block of at least so many characters is running text, also outside a paragraph element.
 RUNNING = 200
+#: Shorter subtrees, such as common headings, may recur on many pages without being a template.
+PHRASE = 60
 #: Elements that a new element of the key's kind ends.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -58,11 +60,11 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|dis
 
 
 class Node:
-    __slots__ = ("tag", "parent", "furniture", "marked", "main", "digest", "parts", "mark", "weight")
+    __slots__ = ("tag", "parent", "furniture", "marked", "main", "digest", "parts", "mark", "size", "weight")
 
     def __init__(self, tag: str, parent: "Node | None", furniture: bool, marked: bool, main: bool):
         self.tag, self.parent, self.furniture, self.marked, self.main = tag, parent, furniture, marked, main
-        self.digest, self.parts, self.mark, self.weight = xxhash.xxh3_64(tag), 0, 0, 0
+        self.digest, self.parts, self.mark, self.size, self.weight = xxhash.xxh3_64(tag), 0, 0, 0, 0
 
 
 def is_furniture(tag: str, attributes: str) -> bool:
@@ -110,8 +112,8 @@ def article_blocks(blocks: list[tuple[str, Node]]) -> list[tuple[str, Node]]:
     return [(t, n) for t, n in blocks if n.main] if 2 * inside > sum(len(t) for t, _ in running) else blocks
 
 
-def parse(html: str) -> list[tuple[str, Node]]:
-    """Blocks of text in page order, with the element that holds each.
+def parse(html: str) -> tuple[list[tuple[str, Node]], int]:
+    """Blocks of text in page order, with the element that holds each, and a hash of the whole page's text.
 
     Text in elements that are furniture by their kind is left out.
     """
@@ -128,6 +130,7 @@ def parse(html: str) -> list[tuple[str, Node]]:
                 blocks.append((words, top))
                 top.digest.update(words.encode("utf-8", "replace") + b"\0")
                 top.parts += 1
+                top.size += len(words)
 
     def close() -> None:
         nonlocal top
@@ -136,6 +139,7 @@ def parse(html: str) -> list[tuple[str, Node]]:
             node.mark = node.digest.intdigest() - 2**63
             top.digest.update(node.digest.digest())
             top.parts += 1
+            top.size += node.size
             nodes.append(node)
 
     at, size = 0, len(html)
@@ -194,82 +198,90 @@ def parse(html: str) -> list[tuple[str, Node]]:
         close()
     root.mark = root.digest.intdigest() - 2**63
     weigh(blocks, nodes)
-    return blocks
+    return blocks, root.mark
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host``, candidate blocks with their subtree marks, and candidate subtrees.
+    """``page_id, url, host, body``, candidate blocks with their subtree marks, and candidate subtrees.
 
     Furniture is gone. A page with most of its text in article or main elements has only that text. The
     marks of a block are the hashes of the subtrees around it, but for those holding a whole
-    article, which are never deleted.
+    article, which are never deleted. ``body`` is equal for copies of a page.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = pa.list_(pa.struct([("text", pa.string()), ("marks", pa.list_(pa.int64()))]))
-        subtree = pa.list_(pa.struct([("mark", pa.int64()), ("around", pa.int64()), ("main", pa.bool_())]))
+        subtree = pa.list_(pa.struct([("mark", pa.int64()), ("around", pa.int64()), ("main", pa.bool_()), ("phrase", pa.bool_())]))
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts, trees = [], []
+                bodies, texts, trees = [], [], []
                 for html in part.column("html"):
-                    blocks = article_blocks(parse(html.as_py() or ""))
+                    blocks, body = parse(html.as_py() or "")
+                    blocks = article_blocks(blocks)
                     found, seen = [], {}
                     for words, node in blocks:
                         marks, main = [], node.main
                         while node.parent and node.tag not in ("article", "main", "body", "html"):
                             if node.mark not in marks:
                                 marks.append(node.mark)
-                            seen[node.mark] = {"mark": node.mark, "around": node.parent.mark, "main": main}
+                            seen[node.mark] = {"mark": node.mark, "around": node.parent.mark, "main": main, "phrase": node.size < PHRASE}
                             node = node.parent
                         found.append({"text": words, "marks": marks})
+                    bodies.append(body)
                     texts.append(found)
                     trees.append(list(seen.values()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("page_id"), part.column("url"), part.column("host"), pa.array(texts, block), pa.array(trees, subtree)],
-                    ["page_id", "url", "host", "blocks", "subtrees"],
+                    [
+                        part.column("page_id"), part.column("url"), part.column("host"), pa.array(bodies, pa.int64()),
+                        pa.array(texts, block), pa.array(trees, subtree),
+                    ],
+                    ["page_id", "url", "host", "body", "blocks", "subtrees"],
                 )
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//([^/?#]*)", 1)), F.lit("")).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), host, F.col("html").cast("string"))
     return rows.mapInArrow(
         read,
-        "page_id bigint, url string, host string, blocks array<struct<text:string,marks:array<bigint>>>, "
-        "subtrees array<struct<mark:bigint,around:bigint,main:boolean>>",
+        "page_id bigint, url string, host string, body bigint, blocks array<struct<text:string,marks:array<bigint>>>, "
+        "subtrees array<struct<mark:bigint,around:bigint,main:boolean,phrase:boolean>>",
     )
 
 
-def site_templates(parsed: DataFrame, share: float, least: int, main_share: float, main_least: int) -> DataFrame:
+def site_templates(parsed: DataFrame, share: float, least: int, main_share: float, main_least: int, many: int) -> DataFrame:
     """``host`` and the marks of its recurring subtrees.
 
     A subtree counts once for each different subtree around it, so copies of an article do not
-    make its paragraphs a template. Inside an article a subtree must recur more widely.
+    make its paragraphs a template. The count is compared with the host's number of different
+    pages, as copies add to neither. Outside articles ``many`` surroundings are enough on a host
+    of any size, but for phrases. Inside an article a subtree must recur more widely.
     """
-    sizes = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    sizes = parsed.select("host", "body").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     seen = parsed.select("host", F.explode("subtrees").alias("s")).select("host", "s.*")
-    seen = seen.groupBy("host", "mark", "around").agg(F.max("main").alias("main"))
-    counts = seen.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n"), F.max("main").alias("main")).where(F.col("n") >= least)
+    flags = F.max("main").alias("main"), F.max("phrase").alias("phrase")
+    seen = seen.groupBy("host", "mark", "around").agg(*flags)
+    counts = seen.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n"), *flags).where(F.col("n") >= least)
     wide = F.when(F.col("main"), (F.col("n") >= main_least) & (F.col("n") > main_share * F.col("pages"))).otherwise(
-        F.col("n") > share * F.col("pages")
+        (F.col("n") > share * F.col("pages")) | ((F.col("n") >= many) & ~F.col("phrase"))
     )
     return counts.join(sizes, "host").where(wide).groupBy("host").agg(F.collect_list("mark").alias("template"))
 
 
 def main_text(
     pages: DataFrame, share: float = 0.3, least: int = 3, main_share: float = 0.5, main_least: int = 10,
-    broadcast_marks: int = 1_000_000,
+    many: int = 200, broadcast_marks: int = 1_000_000,
 ) -> DataFrame:
     """Main text of every page: ``page_id, url, text, n_chars``.
 
     Blocks stand in page order, one to a line, with character references decoded and single
     spaces. A null or empty page, or one without article text, has an empty text; pages without
-    a host share one. A template's marks are at most its pages' mean number of subtrees divided
-    by ``share``. Templates are broadcast when all hosts have at most ``broadcast_marks`` marks;
+    a host share one. Each mark of a template takes ``many`` subtrees of its pages, or a ``share``
+    of the number of pages if that is less. Templates are broadcast when all hosts have at most ``broadcast_marks`` marks;
     beyond that the pages are joined by host.
     """
     parsed = parsed_pages(pages)
     templates = write_table(
-        site_templates(parsed, share, least, main_share, main_least), run_folder(pages.sparkSession, "site-templates")
+        site_templates(parsed, share, least, main_share, main_least, many), run_folder(pages.sparkSession, "site-templates")
     )
     marks = templates.agg(F.sum(F.size("template"))).first()[0] or 0
     templates = templates.withColumnRenamed("host", "_host")

@@ -227,3 +227,17 @@ def test_main_text_in_marked_wrappers(spark):
     found = rows(main_text.main_text(spark.createDataFrame(data, "page_id bigint, url string, html string")).select("page_id", "text"))
     assert [found[i].text for i in range(len(pages))] == [text] * len(pages)
     assert found[len(pages)].text == f"{text}\nAnother story"
+
+
+def test_site_templates_with_copies_and_sections(spark):
+    banner, side = "<div><p>Read our offers every day</p></div>", f"<div><p>{prose(800, 20)}</p></div>"
+    copies = [(i, f"https://copies.example.com/{i}", f"<body>{banner}<p>{prose(i // 5, 30)}</p></body>") for i in range(50)]
+    heading = "<div><h2>Summary</h2></div>"
+    sections = [
+        (100 + i, f"https://large.example.com/{i}", f"<body>{side + heading if i % 5 == 0 else ''}<p>{prose(1000 + i, 30)}</p></body>")
+        for i in range(100)
+    ]
+    frame = spark.createDataFrame(copies + sections, "page_id bigint, url string, html string")
+    found = rows(main_text.main_text(frame, many=20).select("page_id", "text"))
+    assert all(found[i].text == prose(i // 5, 30) for i in range(50))
+    assert all(found[100 + i].text == ("" if i % 5 else "Summary\n") + prose(1000 + i, 30) for i in range(100))
