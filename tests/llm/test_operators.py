@@ -241,3 +241,16 @@ def test_site_templates_with_copies_and_sections(spark):
     found = rows(main_text.main_text(frame, many=20).select("page_id", "text"))
     assert all(found[i].text == prose(i // 5, 30) for i in range(50))
     assert all(found[100 + i].text == ("" if i % 5 else "Summary\n") + prose(1000 + i, 30) for i in range(100))
+
+
+def test_benchmark_passages_with_spaces_and_short_items(spark):
+    long, short = prose(900, 40).split(), [f"word{i}" for i in range(10)]
+    spaced = "  ".join(" ".join(long[i : i + 10]) for i in range(0, 40, 10)) + "\n\n"
+    data = [(0, spaced), (1, "before the\u00a0small  item after"), (2, "the item small")]
+    for i in range(10):
+        for j in range(i):
+            data.append((10 * i + j + 100, " ".join(["x", *("other" if k in (i, j) else w for k, w in enumerate(short)), "y"])))
+    documents = spark.createDataFrame(data, "doc_id int, text string")
+    items = [(1, " ".join(long)), (2, " ".join(short)), (3, "The small item"), (4, " ")]
+    found = decontamination.leaked_passages(documents, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_words) for r in found} == {(0, 1, 20), (1, 3, 3), *((k, 2, 8) for k, _ in data[3:])}
