@@ -3,8 +3,10 @@
 A document is the multiset of its five-word shingles. Each shingle arrives at random registers
 of the signature at the times of a Poisson process whose rate is its weight, and a register
 keeps its first arrival. Two signatures then agree in a register with the documents'
-probability Jaccard similarity. Documents whose signatures agree in a whole band and in enough
-other registers are candidates; their shingle sets decide.
+probability Jaccard similarity. A document that repeats shingles has a second signature in which
+all weigh the same, so that it also agrees with documents that have the same shingles in other
+numbers. Documents whose signatures agree in a whole band, and in enough registers with equal
+weights, are candidates; their shingle sets decide.
 """
 
 from __future__ import annotations
@@ -76,10 +78,20 @@ def signatures(values: np.ndarray, rows: np.ndarray, weights: np.ndarray, n: int
     return kept.reshape(n, size)
 
 
+def band_keys(kept: np.ndarray, bands: int) -> np.ndarray:
+    """A key for each band of each signature."""
+    parts = kept.reshape(len(kept), bands, kept.shape[1] // bands)
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(kept), 1))
+    for k in range(parts.shape[2]):
+        keys = mixed(keys + parts[:, :, k], k)
+    return keys
+
+
 def banded_texts(documents: DataFrame, bands: int, band_size: int) -> DataFrame:
     """``doc_id``, the digest of the words, a key for each band of the signature, the number of shingles and a sketch.
 
-    A shingle weighs one plus the logarithm of its count.
+    A shingle weighs one plus the logarithm of its count. The sketch, and a second key for each
+    band where it differs, come from the signature with equal weights.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,17 +99,22 @@ def banded_texts(documents: DataFrame, bands: int, band_size: int) -> DataFrame:
             for part in portions(batch, "text", 4 << 20):
                 n = part.num_rows
                 values, rows, counts, digests = shingles(part.column("text"))
-                kept = signatures(values, rows, 1 + np.log(counts), n, bands * band_size)
+                kept = signatures(values, rows, np.ones(len(values)), n, bands * band_size)
                 codes = mixed(kept[:, :SKETCH_REGISTERS], 9)
                 planes = [np.packbits((codes >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(SKETCH_BITS)]
                 sketch = np.concatenate(planes, axis=1).view(np.int64)
-                kept = kept.reshape(n, bands, band_size)
-                keys = np.tile(np.arange(bands, dtype=np.uint64), (n, 1))
-                for k in range(band_size):
-                    keys = mixed(keys + kept[:, :, k], k)
                 some = np.array([len(d) > 0 for d in digests])
-                offsets = np.append(0, np.cumsum(some * bands)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel().view(np.int64)))
+                repeats = np.unique(rows[counts > 1])
+                own = np.isin(rows, repeats)
+                weighted = signatures(
+                    values[own], np.searchsorted(repeats, rows[own]), 1 + np.log(counts[own]), len(repeats), bands * band_size
+                )
+                keys, again = band_keys(kept, bands), band_keys(weighted, bands)
+                new = again != keys[repeats]
+                owner = np.concatenate([np.repeat(np.flatnonzero(some), bands), np.repeat(repeats, bands)[new.ravel()]])
+                every = np.concatenate([keys[some].ravel(), again[new]])[np.argsort(owner, kind="stable")]
+                offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(every.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(digests, pa.binary()), lists, pa.array(np.bincount(rows, minlength=n)),
                      pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * sketch.shape[1]), pa.array(sketch.ravel()))],

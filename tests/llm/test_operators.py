@@ -254,3 +254,12 @@ def test_benchmark_passages_with_spaces_and_short_items(spark):
     items = [(1, " ".join(long)), (2, " ".join(short)), (3, "The small item"), (4, " ")]
     found = decontamination.leaked_passages(documents, spark.createDataFrame(items, "item_id int, text string")).collect()
     assert {(r.doc_id, r.item_id, r.n_words) for r in found} == {(0, 1, 20), (1, 3, 3), *((k, 2, 8) for k, _ in data[3:])}
+
+
+def test_near_duplicates_with_repeated_passages(spark):
+    texts = []
+    for seed in range(1100, 1106):
+        words = [f"{w}{i}" for i, w in enumerate(prose(seed, 200).split())]
+        texts += [" ".join(words + words[:40]), " ".join(words + words[:40] * 50)]
+    groups = rows(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert {k: r.group_id for k, r in groups.items()} == {k: k - k % 2 for k in range(len(texts))}
