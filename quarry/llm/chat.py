@@ -18,6 +18,10 @@ END = "<|end|>"
 #: What may follow the first character of a control string: the template's own marks and those
 #: of other common chat templates.
 CONTROL = r"(\|[^|<>]{0,40}\|>|/?s>|</?SYS>>|/?INST\])"
+#: Records of more bytes may be refused by the variant parser, for a string over 20,000,000
+#: characters or for their whole size. They are read as maps, and fail if that isn't possible.
+LARGE = 20_000_000
+READ_LARGE = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -49,12 +53,22 @@ class Layout:
             value = lambda path: F.try_variant_get(record, f"$.{path}", "string")
             return F.array(*(F.struct(F.lit(r).alias("role"), value(p).alias("text")) for r, p in self.parts)).cast(TURN)
         kind = f"array<struct<`{self.role}`:string,`{self.text}`:string>>"
+        return self.named_turns(F.try_variant_get(record, f"$.{self.turns}", kind))
+
+    def named_turns(self, items: Column) -> Column:
         known = F.create_map(*(F.lit(x) for pair in self.roles.items() for x in pair)) if self.roles else None
         named = lambda role: F.coalesce(F.try_element_at(known, F.coalesce(role, F.lit(""))), role) if self.roles else role
-        return F.transform(
-            F.try_variant_get(record, f"$.{self.turns}", kind),
-            lambda t: F.struct(named(t[self.role]).alias("role"), t[self.text].alias("text")),
-        )
+        return F.transform(items, lambda t: F.struct(named(t[self.role]).alias("role"), t[self.text].alias("text")))
+
+    def read_fields(self, fields: Column) -> Column:
+        """The turns of a record given as a map of its fields, or null if it has another layout."""
+        names = lambda *known: F.array(*(F.lit(x) for x in sorted(known)))
+        if not self.turns:
+            turns = F.array(*(F.struct(F.lit(r).alias("role"), fields[p].alias("text")) for r, p in self.parts)).cast(TURN)
+            return F.when(F.array_sort(F.map_keys(fields)) == names(*(p for _, p in self.parts)), turns)
+        items = F.from_json(fields[self.turns], "array<map<string,string>>", READ_LARGE)
+        inner = F.array_sort(F.array_distinct(F.flatten(F.transform(items, lambda t: F.map_keys(t)))))
+        return F.when((F.map_keys(fields) == names(self.turns)) & (inner == names(self.role, self.text)), self.named_turns(items))
 
 
 LAYOUTS = (
@@ -82,10 +96,14 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     frame = records.withColumn("_record", F.try_parse_json("record"))
     frame = frame.withColumn("_paths", F.xxhash64(field_paths(F.col("_record"))))
     chosen = [(F.col("_paths") == F.xxhash64(F.lit(x.paths())), x) for x in layouts]
-    pick = lambda value: F.coalesce(*(F.when(hit, value(x)) for hit, x in chosen))
-    return frame.withColumns(
-        {"layout": pick(lambda x: F.lit(x.name)), "turns": F.coalesce(pick(lambda x: x.read(F.col("_record"))), F.array().cast(TURN))}
-    ).drop("record", "_record", "_paths")
+    large = (F.octet_length("record") > LARGE) & F.col("_record").isNull()
+    fields = F.from_json("record", "map<string,string>", READ_LARGE)
+    pick = lambda value, other: F.when(large, F.coalesce(*(other(x) for x in layouts))).otherwise(
+        F.coalesce(*(F.when(hit, value(x)) for hit, x in chosen))
+    )
+    name = pick(lambda x: F.lit(x.name), lambda x: F.when(x.read_fields(fields).isNotNull(), F.lit(x.name)))
+    turns = pick(lambda x: x.read(F.col("_record")), lambda x: x.read_fields(fields))
+    return frame.withColumns({"layout": name, "turns": F.coalesce(turns, F.array().cast(TURN))}).drop("record", "_record", "_paths")
 
 
 def escaped(text: Column) -> Column:

@@ -263,3 +263,17 @@ def test_near_duplicates_with_repeated_passages(spark):
         texts += [" ".join(words + words[:40]), " ".join(words + words[:40] * 50)]
     groups = rows(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
     assert {k: r.group_id for k, r in groups.items()} == {k: k - k % 2 for k in range(len(texts))}
+
+
+def test_chats_with_very_long_texts(spark):
+    long = F.repeat(F.lit("a"), 20_000_001)
+    said = lambda start, end: F.concat(F.lit(start), long, F.lit(end))
+    records = spark.range(2).select(
+        F.col("id").alias("conv_id"),
+        F.when(F.col("id") == 0, said('{"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "', '"}]}'))
+        .otherwise(said('{"prompt": "hi", "response": "', '"}')).alias("record"),
+    )
+    sizes = F.transform("turns", lambda t: F.concat_ws(":", t["role"], F.length(t["text"])))
+    found = rows(chat.canonical_turns(records).select("conv_id", "layout", sizes.alias("turns")))
+    assert [found[i].layout for i in range(2)] == ["conversations", "prompt"]
+    assert all(found[i].turns == ["user:2", "assistant:20000001"] for i in range(2))
