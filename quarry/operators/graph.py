@@ -30,7 +30,8 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
         .select("line_no", tok.alias("_t"))
         .select(
             "line_no",
-            strict_cast(F.element_at("_t", 1), "bigint", "node id").alias("node_id"),
+            # A filter on the id may be evaluated on skipped lines too, which have no token.
+            strict_cast(F.get("_t", F.lit(0)), "bigint", "node id").alias("node_id"),
             F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))).alias("neighbors"),
         )
     )

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.operators.quantiles import exact_quantiles
+
 MONEY = "decimal(30,2)"
 
 
@@ -60,3 +62,30 @@ def product_revenue(purchases: DataFrame) -> DataFrame:
         exact_sum("amount").cast("double").alias("revenue"),
         F.countDistinct("customer_id").alias("n_customers"),
     )
+
+
+def revenue_subtotals(purchases: DataFrame) -> DataFrame:
+    """Lines and exact revenue per customer and product, per customer, per product and overall.
+
+    Returns ``customer_id, product_id, n_lines, revenue``; an id is null where a row covers all
+    its values. Lines are summed per pair first, so the subtotals multiply pairs and not lines.
+    """
+    pairs = purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("sum"))
+    return pairs.cube("customer_id", "product_id").agg(
+        F.sum("n").alias("n_lines"), F.sum("sum").cast("double").alias("revenue")
+    )
+
+
+def unusual_purchases(purchases: DataFrame, reach: int = 3) -> DataFrame:
+    """Purchases above their product's upper quartile by over ``reach`` times the quartile distance.
+
+    Only amounts over 0 count. Returns ``customer_id, product_id, amount, n_amounts, q1, q3``, one
+    row per unusual line. Amounts are compared as whole cents.
+    """
+    paid = purchases.where(F.col("amount") > 0).withColumn("_cents", (F.col("amount").cast(MONEY) * 100).cast("bigint"))
+    usual = exact_quantiles(paid, "product_id", "_cents", {"q1": (1, 4), "q3": (3, 4)})
+    limit = F.col("q3") + reach * (F.col("q3") - F.col("q1"))
+    return paid.join(usual, "product_id").where(F.col("_cents") > limit).select(
+        "customer_id", "product_id", "amount", F.col("n").alias("n_amounts"),
+        (F.col("q1") / 100).alias("q1"), (F.col("q3") / 100).alias("q3"),
+    )

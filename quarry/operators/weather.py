@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 TENTH = 0.1
+# Columns of the daily table: element code, which of several readings counts, and the unit's factor.
+DAILY = {
+    "tmax_c": ("TMAX", F.max, TENTH), "tmin_c": ("TMIN", F.min, TENTH), "tavg_c": ("TAVG", F.max, TENTH),
+    "prcp_mm": ("PRCP", F.max, TENTH), "snow_mm": ("SNOW", F.max, 1.0), "snwd_mm": ("SNWD", F.max, 1.0),
+}
 
 
 def _element(obs: DataFrame, code: str) -> DataFrame:
@@ -102,3 +107,30 @@ def coverage_gaps(obs: DataFrame) -> DataFrame:
         "station_id", "element", F.date_format(F.date_add("_day", 1), "yyyyMMdd").alias("gap_start"),
         F.date_format(F.date_sub("_later", 1), "yyyyMMdd").alias("gap_end"), "n_days",
     )
+
+
+def split_usable(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readings that can be used, and all others, both unchanged.
+
+    A reading is set aside if it has no value, holds the sentinel -9999, failed a quality check
+    (``q_flag``) or measures none of the elements in ``DAILY``.
+    """
+    usable = (
+        (F.col("value") != -9999) & F.col("q_flag").isNull() & F.upper(F.trim("element")).isin(*[code for code, *_ in DAILY.values()])
+    )
+    usable = F.coalesce(usable, F.lit(False))
+    return obs.where(usable), obs.where(~usable)
+
+
+def daily_weather(usable: DataFrame) -> DataFrame:
+    """One row per station and day with the readings of ``DAILY`` as columns, in one aggregation.
+
+    Element codes count without surrounding spaces and in any case. If readings of one element
+    and day differ, the smallest counts for the lowest temperature and the largest for the others.
+    """
+    code = F.upper(F.trim("element"))
+    readings = [
+        (best(F.when(code == element, F.col("value"))) * F.lit(factor)).alias(name)
+        for name, (element, best, factor) in DAILY.items()
+    ]
+    return usable.groupBy("station_id", "obs_date").agg(*readings)

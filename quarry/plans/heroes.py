@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph
+from quarry.operators import graph, influence
 from quarry.sources.sinks import as_text, ensure_checkpoint_dir, run_folder, write_lines, write_table
 from quarry.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def hero_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected component (smallest member id) and its size for every node."""
     ensure_checkpoint_dir(spark)
     return graph.connected_components(adjacency(spark, root))
+
+
+def hero_influence(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Influence of every node, where appearing with influential nodes counts for more."""
+    return influence.influence(adjacency(spark, root), run_folder(spark, "hero_influence", out))

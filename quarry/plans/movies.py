@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.formatting import shortest_double
-from quarry.operators import factorization, ratings, sketches, similarity
+from quarry.operators import factorization, history, ratings, sketches, similarity
 from quarry.operators.tabular import split_complete, value_histogram
+from quarry.sources.keyed_table import merge_rows
 from quarry.sources.sinks import as_text, ensure_checkpoint_dir, run_folder, write_lines, write_report, write_table
 from quarry.sources.tables import read_table
 
@@ -74,6 +75,15 @@ sized AS (
 )
 SELECT movie_a, movie_b, n_users, found::DOUBLE / expected::DOUBLE AS lift FROM sized WHERE found > expected
 """
+# Sums over a frame that ends before the rating's own instant.
+RATING_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT user_id, movie_id, rated_at, rating FROM movie_ratings WHERE rating IS NOT NULL)
+SELECT user_id, movie_id, rated_at, rating,
+       COUNT(*) OVER m AS movie_n, AVG(rating) OVER m AS movie_mean, COUNT(*) OVER u AS user_n, AVG(rating) OVER u AS user_mean
+FROM r
+WINDOW m AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       u AS (PARTITION BY user_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
 
 
 def rating_log(spark: SparkSession, root: str) -> DataFrame:
@@ -141,23 +151,19 @@ def user_rating_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Latest rating per (user, movie), stored as a table clustered by user and movie.
+    """Latest rating per (user, movie), merged into a stored table keyed by both.
 
-    New rating rows merge into the stored table with :func:`merge_into_latest`.
+    With ``out`` naming an earlier result, the ratings are merged into it.
     """
-    folder = run_folder(spark, "latest_ratings", out)
-    table = ratings.latest(rating_log(spark, root)).sortWithinPartitions("user_id", "movie_id")
-    return write_table(table, f"{folder}/latest")
+    return merge_into_latest(f"{run_folder(spark, 'latest_ratings', out)}/latest", rating_log(spark, root))
 
 
-def merge_into_latest(spark: SparkSession, table_path: str, arrived: DataFrame, out_path: str) -> DataFrame:
+def merge_into_latest(table_path: str, arrived: DataFrame, buckets: int = 64) -> DataFrame:
     """Merge newly arrived rating rows into the latest-rating table at ``table_path``.
 
-    The merged table is written to ``out_path`` (a new version), so readers of the old
-    version are never disturbed by a half-written table.
+    Only the parts of the table that hold pairs among the new rows are rewritten.
     """
-    merged = ratings.merge_latest(spark.read.parquet(table_path), arrived)
-    return write_table(merged.sortWithinPartitions("user_id", "movie_id"), out_path)
+    return merge_rows(ratings.latest(arrived), table_path, ["user_id", "movie_id"], ratings.latest, buckets)
 
 
 def ratings_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -289,3 +295,8 @@ def user_recommendations(spark: SparkSession, root: str, k: int = 10, out: str |
         F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"), "title", F.col("score").cast("double")
     )
     return write_table(result, f"{folder}/recommendations")
+
+
+def rating_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each rating with what was known just before it about its movie and its user."""
+    return history.rating_history(rating_log(spark, root))

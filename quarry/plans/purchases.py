@@ -32,6 +32,23 @@ SELECT product_id, COUNT(*) AS n_lines, CAST(SUM(CAST(amount AS DECIMAL(30,2)))
        COUNT(DISTINCT customer_id) AS n_customers
 FROM purchases GROUP BY product_id
 """
+REVENUE_SUBTOTALS_SQL = """
+SELECT customer_id, product_id, COUNT(*) AS n_lines, CAST(SUM(CAST(amount AS DECIMAL(30,2))) AS DOUBLE) AS revenue
+FROM purchases GROUP BY CUBE (customer_id, product_id)
+"""
+UNUSUAL_PURCHASES_SQL = """
+WITH paid AS (SELECT *, CAST(round(amount * 100) AS BIGINT) AS cents FROM purchases WHERE amount > 0),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY cents) AS place, count(*) OVER (PARTITION BY product_id) AS n
+    FROM paid
+),
+quartiles AS (
+    SELECT product_id, n, max(cents) FILTER (WHERE place = (n + 3) // 4) AS q1, max(cents) FILTER (WHERE place = (3 * n + 3) // 4) AS q3
+    FROM placed GROUP BY product_id, n
+)
+SELECT customer_id, product_id, amount, n AS n_amounts, q1 / 100 AS q1, q3 / 100 AS q3
+FROM paid JOIN quartiles USING (product_id) WHERE cents > q3 + 3 * (q3 - q1)
+"""
 
 
 def purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -63,3 +80,13 @@ def customer_purchase_stats(spark: SparkSession, root: str) -> DataFrame:
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Lines, revenue and distinct buyers per product."""
     return ops.product_revenue(purchases(spark, root))
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per customer and product with subtotals per customer, per product and overall."""
+    return ops.revenue_subtotals(purchases(spark, root))
+
+
+def unusual_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases far above what is usual for their product, to find typing errors and fraud."""
+    return ops.unusual_purchases(purchases(spark, root))

@@ -51,6 +51,17 @@ SELECT station_id, element, strftime(day + 1, '%Y%m%d') AS gap_start, strftime(l
        (later - day - 1)::INT AS n_days
 FROM steps WHERE later - day > 1
 """
+DAILY_WEATHER_SQL = """
+WITH usable AS (
+    SELECT *, upper(trim(element)) AS code FROM weather_obs
+    WHERE value <> -9999 AND q_flag IS NULL AND upper(trim(element)) IN ('TMAX', 'TMIN', 'TAVG', 'PRCP', 'SNOW', 'SNWD')
+)
+SELECT station_id, obs_date,
+       max(value) FILTER (WHERE code = 'TMAX') * 0.1::DOUBLE AS tmax_c, min(value) FILTER (WHERE code = 'TMIN') * 0.1::DOUBLE AS tmin_c,
+       max(value) FILTER (WHERE code = 'TAVG') * 0.1::DOUBLE AS tavg_c, max(value) FILTER (WHERE code = 'PRCP') * 0.1::DOUBLE AS prcp_mm,
+       max(value) FILTER (WHERE code = 'SNOW') AS snow_mm, max(value) FILTER (WHERE code = 'SNWD') AS snwd_mm
+FROM usable GROUP BY station_id, obs_date
+"""
 
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
@@ -109,3 +120,11 @@ def approx_station_temperature_quantiles(spark: SparkSession, root: str) -> Data
 def station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of missing days per station and element, to qualify the extremes."""
     return weather.coverage_gaps(observations(spark, root))
+
+
+def station_daily_weather(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per station and day from the usable readings, stored; the others go to a quarantine table."""
+    usable, rejected = weather.split_usable(observations(spark, root))
+    folder = run_folder(spark, "station_daily_weather", out)
+    write_table(rejected, f"{folder}/quarantine")
+    return write_table(weather.daily_weather(usable), f"{folder}/daily")

@@ -8,6 +8,7 @@ feeding the jobs a silently different type, and only the columns a job selects a
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -48,6 +49,10 @@ POSTS = _schema(
     ("post_id", LongType()), ("author_id", LongType()), ("posted_at", TimestampType()),
     ("received_at", TimestampType()), ("text", StringType()), ("lang", StringType()),
 )
+EVENTS = _schema(
+    ("event_id", LongType()), ("ts", TimestampType()), ("user_id", LongType()), ("event_type", StringType()),
+    ("value", DoubleType()), ("props", StringType()),
+)
 
 SCHEMAS: dict[str, StructType] = {
     "movie_ratings": MOVIE_RATINGS,
@@ -59,6 +64,7 @@ SCHEMAS: dict[str, StructType] = {
     "appearance_lines": APPEARANCE_LINES,
     "hero_name_lines": HERO_NAME_LINES,
     "posts": POSTS,
+    "events": EVENTS,
 }
 
 ADJACENCY = _schema(("line_no", LongType()), ("node_id", LongType()), ("neighbors", ArrayType(StringType())))
@@ -85,3 +91,15 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def read_if_written(spark: SparkSession, paths: str | list[str], schema: str, base: str | None = None) -> DataFrame:
+    """The columns of ``schema`` under ``paths``; no rows if nothing has been written there yet."""
+    reader = spark.read.schema(schema)
+    try:
+        found = (reader.option("basePath", base) if base else reader).parquet(*([paths] if isinstance(paths, str) else paths))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return found.select(*StructType.fromDDL(schema).fieldNames())

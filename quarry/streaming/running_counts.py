@@ -1,10 +1,8 @@
-"""Running counts per key over a stream, upserted into a merge-on-read table.
+"""Running counts per key over a stream, merged into a table with one row per key.
 
-The count per key lives in Spark's streaming state; in update mode every micro-batch
-yields the keys whose totals changed, with their new totals. Those rows are written to a
-partition named by the batch id, overwriting any earlier attempt of the same batch, so a
-replay after a failure neither loses nor double-counts rows. The current table is the
-row of each key from its latest batch.
+The count of every key lives in Spark's streaming state; in update mode each batch yields the
+keys whose totals changed, with their new totals. Merging a batch again after a failure writes
+the same totals, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -14,14 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import lines_then, word_tokens
+from quarry.sources.keyed_table import merge_rows, read_rows
 
 
 def start_counts(keyed: DataFrame, key: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start a stream counting rows per ``key`` and upserting totals into ``out``."""
+    """Start a stream counting rows per ``key`` and merging the totals into the table at ``out``."""
     totals = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # Totals only grow, so the largest is the latest.
+        merge_rows(batch, out, [key], lambda rows: rows.groupBy(key).agg(F.max("n").alias("n")))
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -29,23 +29,10 @@ def start_counts(keyed: DataFrame, key: str, out: str, checkpoint: str, trigger:
 
 
 def current_totals(spark: SparkSession, out: str, key: str, key_type: str) -> DataFrame:
-    """The upserted table: for every key, its total from the latest batch that changed it."""
-    log = spark.read.schema(f"{key} {key_type}, n bigint, batch_id bigint").parquet(out)
-    # A key appears at most once per batch, so the latest batch has no tie.
-    return log.groupBy(key).agg(F.max_by("n", "batch_id").alias("n"))
+    """The stored totals: ``key, n``."""
+    return read_rows(spark, out, f"{key} {key_type}, n bigint")
 
 
 def stream_words(corpus: DataFrame) -> DataFrame:
     """Normalized word occurrences of a streaming corpus: one row per word."""
     return corpus.select(F.explode(lines_then("text", word_tokens)).alias("word"))
-
-
-def compact_totals(spark: SparkSession, out: str, key: str, key_type: str, dest: str) -> DataFrame:
-    """Write the current totals of the change log at ``out`` as one table at ``dest``.
-
-    Readers can switch to the compacted table while the stream keeps appending batches;
-    the log itself is left in place, because the stream's replays still write into it.
-    """
-    current = current_totals(spark, out, key, key_type)
-    current.write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest)

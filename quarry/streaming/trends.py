@@ -1,31 +1,31 @@
 """Continuous top hashtags per sliding event-time window.
 
-Two implementations share one contract: a window is emitted once, complete, when the
-largest posting time seen passes its end by the lateness allowance, and each micro-batch
-overwrites the output partition named by its batch id, so a batch replayed after a
-failure replaces its own earlier attempt instead of duplicating it.
-
-* ``method="panes"`` (default) keeps its own state: pane counts (one pane per slide) that
-  can still reach an open window, and the progress (largest posting time, last window end
-  emitted), both stored per batch id under ``<checkpoint>/panes``. Each micro-batch merges its panes, sweeps
-  the newly closed window ends with the batch change-point algorithm and stores the new
-  state. State holds panes, not windows, so it stays small however long the window.
-* ``method="state_store"`` uses Spark's streaming aggregations: panes per second, then
-  sliding windows over the panes, both in append mode behind a watermark. Its state
-  holds one row per open (window, tag).
+A window is given out once, complete, when the largest posting time seen passes its end by the
+lateness allowance. Two implementations share this contract:
+
+* ``method="panes"`` (default): Spark's streaming state counts tags per pane, one pane per slide,
+  and gives each count out once when its pane closes. Closed panes are appended to a table beside
+  the output, and every batch sweeps those that its new windows cover with the batch algorithm.
+  The state holds open panes only, so it stays small however long the window.
+* ``method="state_store"``: a second streaming aggregation turns closed panes into windows. Its
+  state holds one row per open (window, tag).
+
+Each batch replaces the partitions named by its id, so a batch that runs again after a failure
+repeats nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import hashtags
-from quarry.operators.hashtags import pane_counts, sweep_windows, top_per_window
+from quarry.operators.hashtags import sweep_windows, top_per_window
+from quarry.sources.tables import read_if_written
+from quarry.streaming.appended import read_appended
 
-PROGRESS = "max_us bigint, emitted bigint"
+PANES = "tag string, p bigint, n bigint"
 
 
 def closed_window_counts(posts: DataFrame, window_s: int = 300, slide_s: int = 1, lateness: str = "30 minutes") -> DataFrame:
@@ -40,47 +40,62 @@ def closed_window_counts(posts: DataFrame, window_s: int = 300, slide_s: int = 1
     return windows.select(F.col("w.end").alias("window_end"), "tag", "n")
 
 
-def _previous_state(spark: SparkSession, state: str, batch_id: int):
-    """Panes and progress stored by the batch before ``batch_id`` (none before the first)."""
-    if batch_id == 0:
-        return None, None, None
-    base = f"{state}/batch_id={batch_id - 1}"
-    try:
-        progress = spark.read.schema(PROGRESS).parquet(f"{base}/progress").first()
-        panes = spark.read.schema("tag string, p bigint, n bigint").parquet(f"{base}/panes")
-    except AnalysisException as err:
-        raise RuntimeError(f"state of batch {batch_id - 1} is missing under {state}") from err
-    return panes, progress["max_us"], progress["emitted"]
-
-
-def _pane_batch(
-    batch: DataFrame, batch_id: int, out: str, state: str, k: int, span: int, slide_s: int, lateness_us: int
-) -> None:
-    """Merge one micro-batch into the pane state and emit the windows it closes."""
-    spark = batch.sparkSession
-    batch = batch.persist()
-    prev_panes, prev_max, emitted = _previous_state(spark, state, batch_id)
-    tags = batch.select("posted_at", F.explode(hashtags("text")).alias("tag"))
-    fresh = pane_counts(tags, slide_s)
-    if emitted is not None:
-        # A pane whose first window is already out arrived behind the allowance: dropped.
-        fresh = fresh.where(F.col("p") + 1 > F.lit(emitted))
-    batch_max = batch.agg(F.max(F.unix_micros("posted_at"))).first()[0]
-    seen = [v for v in (prev_max, batch_max) if v is not None]
-    max_us = max(seen) if seen else None
-    panes = fresh if prev_panes is None else prev_panes.unionByName(fresh).groupBy("tag", "p").agg(F.sum("n").alias("n"))
-    upto = None if max_us is None else (max_us - lateness_us) // (1_000_000 * slide_s)
-    if upto is not None and (emitted is None or upto > emitted):
-        lo = None if emitted is None else emitted + 1
-        windows = sweep_windows(panes, span, lo=lo, hi=upto)
-        closed = windows.select(F.timestamp_seconds(F.col("e") * F.lit(slide_s)).alias("window_end"), "tag", "n")
-        top_per_window(closed, k).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        emitted = upto
-    base = f"{state}/batch_id={batch_id}"
-    alive = panes if emitted is None else panes.where(F.col("p") + span > F.lit(emitted))
-    alive.write.mode("overwrite").parquet(f"{base}/panes")
-    spark.createDataFrame([(max_us, emitted)], PROGRESS).write.mode("overwrite").parquet(f"{base}/progress")
-    batch.unpersist()
+def closed_pane_counts(posts: DataFrame, slide_s: int, lateness_s: int) -> DataFrame:
+    """Streaming tag counts per pane, given out when the pane closes: ``tag, p, n``.
+
+    ``p`` is the pane's index in slides since the epoch. Each post also counts under a null tag:
+    once in its own pane, so that posts without tags move the watermark, and once in the pane that
+    its arrival closes, so that the largest ``p`` given out tells how far the counts are complete.
+    """
+    row = lambda at, tag: F.struct(at.alias("at"), tag.cast("string").alias("tag"))
+    at = F.col("posted_at")
+    marks = [row(at, F.lit(None)), row(at - F.make_dt_interval(secs=F.lit(lateness_s + slide_s)), F.lit(None))]
+    seen = posts.select(
+        F.explode(F.concat(F.array(*marks), F.transform(hashtags("text"), lambda tag: row(at, tag)))).alias("s")
+    ).select("s.at", "s.tag")
+    counts = seen.withWatermark("at", f"{lateness_s} seconds").groupBy(F.window("at", f"{slide_s} seconds"), "tag").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts.select("tag", F.expr(f"unix_seconds(window.start) div {slide_s}").alias("p"), "n")
+
+
+def _window_writer(spark: SparkSession, out: str, k: int, span: int, slide_s: int):
+    """A function that stores a batch of closed panes and the top tags of the windows it completes.
+
+    Panes are stored by block of ``span``, so the panes that reach into new windows are found in
+    two blocks. After a start, the last window given out is looked up in them.
+    """
+    table = f"{out.rstrip('/')}_panes"
+    stored = f"{PANES}, block bigint, batch_id bigint"
+    complete: dict[int, int | None] = {}
+
+    def earlier(batch_id: int, paths: str | list[str]) -> DataFrame:
+        return read_if_written(spark, paths, stored, table).where(F.col("batch_id") < batch_id)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        before = complete.get(batch_id - 1)
+        if before is None:
+            before = earlier(batch_id, table).agg(F.max("p") + 1).first()[0]
+        batch = batch.persist()
+        last = batch.agg(F.max("p") + 1).first()[0]
+        complete.clear()
+        complete[batch_id] = before if last is None else last
+        if last is not None:
+            named = batch.withColumn("block", F.expr(f"p div {span}")).withColumn("batch_id", F.lit(batch_id))
+            named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch_id").parquet(table)
+            panes = batch
+            if before is not None:
+                first = before + 1 - span
+                reach = f"{table}/block={{{','.join(str(b) for b in range(first // span, before // span + 1))}}}"
+                panes = panes.unionByName(earlier(batch_id, reach).where(F.col("p") >= first).select(*batch.columns))
+            windows = sweep_windows(
+                panes.where(F.col("tag").isNotNull()), span, lo=None if before is None else before + 1, hi=last
+            )
+            closed = windows.select(F.timestamp_seconds(F.col("e") * F.lit(slide_s)).alias("window_end"), "tag", "n")
+            top_per_window(closed, k).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.unpersist()
+
+    return write_batch
 
 
 def start_trending(
@@ -101,35 +116,26 @@ def start_trending(
     ``{"processingTime": "1 second"}``); the default processes what is available and stops.
     ``method`` picks the implementation (see the module notes); ``lateness`` is the
     watermark delay of the state-store method and ``lateness_s`` the same allowance in
-    seconds for the pane method, whose state lives in ``<checkpoint>/panes``.
+    seconds for the pane method, whose closed panes are stored at ``<out>_panes``.
     """
     if window_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     if method == "panes":
-        span, state = window_s // slide_s, f"{checkpoint.rstrip('/')}/panes"
-
-        def write_panes(batch: DataFrame, batch_id: int) -> None:
-            _pane_batch(batch, batch_id, out, state, k, span, slide_s, lateness_s * 1_000_000)
-
-        writer = posts.select("posted_at", "text").writeStream.foreachBatch(write_panes)
+        counts = closed_pane_counts(posts, slide_s, lateness_s)
+        write_batch = _window_writer(posts.sparkSession, out, k, window_s // slide_s, slide_s)
     elif method == "state_store":
         counts = closed_window_counts(posts, window_s, slide_s, lateness)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             top_per_window(batch, k).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-        writer = counts.writeStream.outputMode("append").foreachBatch(write_batch)
     else:
         raise ValueError(f"unknown method {method!r}")
+    writer = counts.writeStream.outputMode("append").foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_trending(spark: SparkSession, out: str) -> DataFrame:
     """All windows emitted so far: ``window_end, rank, tag, n`` (empty before the first)."""
-    schema = "window_end timestamp, rank int, tag string, n bigint, batch_id bigint"
-    try:
-        emitted = spark.read.schema(schema).parquet(out)
-    except AnalysisException:
-        emitted = spark.createDataFrame([], schema)
-    return emitted.select("window_end", "rank", "tag", "n")
+    return read_appended(spark, out, "window_end timestamp, rank int, tag string, n bigint")

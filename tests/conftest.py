@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "movie_ratings", "movie_titles", "people", "weather_obs", "purchases",
-    "corpus_lines", "appearance_lines", "hero_name_lines", "posts",
+    "corpus_lines", "appearance_lines", "hero_name_lines", "posts", "events",
 ]
 
 

@@ -53,12 +53,20 @@ CASES = [
     (weather.station_element_counts, weather.ELEMENT_COUNTS_SQL),
     (weather.station_monthly_extremes, weather.MONTHLY_EXTREMES_SQL),
     (weather.station_coverage_gaps, weather.COVERAGE_GAPS_SQL),
+    (weather.station_daily_weather, weather.DAILY_WEATHER_SQL),
+    (purchases.revenue_subtotals, purchases.REVENUE_SUBTOTALS_SQL),
+    (purchases.unusual_purchases, purchases.UNUSUAL_PURCHASES_SQL),
+    (posts.coordinated_authors, posts.COORDINATED_AUTHORS_SQL),
+    (movies.rating_history_features, movies.RATING_HISTORY_SQL),
 ]
 
 STREAM_CASES = [
     (streams.rating_counts_stream, movies.MOVIE_POPULARITY_SQL),
     (streams.word_count_stream, corpus.WORD_COUNT_NORMALIZED_SQL),
     (streams.trending_hashtags_stream, posts.TRENDING_HASHTAGS_STREAM_SQL),
+    (streams.posting_sessions_stream, streams.POSTING_SESSIONS_SQL),
+    (streams.click_conversions_stream, streams.CLICK_CONVERSIONS_SQL),
+    (streams.daily_movie_ratings, streams.DAILY_RATINGS_SQL),
 ]
 
 
@@ -77,3 +85,8 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_stream_matches_sql(spark, sf01, job, sql):
     assert_same_bag(duck(sf01), job(spark, sf01), sql)
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same_bag(duck(odd), job(spark, odd), sql)

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarry.operators import ratings as ratings_ops
 from quarry.plans import heroes, movies, people, purchases, weather
 from quarry.sources.tables import read_table
 
@@ -61,9 +60,9 @@ def test_latest_ratings_merge(spark, sf01, scratch):
     stored = movies.latest_ratings(spark, sf01, out=os.path.join(scratch, "all"))
     log = read_table(spark, sf01, "movie_ratings")
     first, second = log.where(F.col("rated_at") < "2025-07-01"), log.where(F.col("rated_at") >= "2025-07-01")
-    base = os.path.join(scratch, "first-half")
-    ratings_ops.latest(first).write.parquet(base)
-    merged = movies.merge_into_latest(spark, base, second, os.path.join(scratch, "merged"))
+    table = os.path.join(scratch, "halves")
+    movies.merge_into_latest(table, second)
+    merged = movies.merge_into_latest(table, first)
     assert merged.exceptAll(stored).count() == 0 and stored.exceptAll(merged).count() == 0
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta, timezone
 
 import pyarrow.compute as pc
 import pytest
@@ -12,6 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quarry.plans import corpus, movies, posts, streams
+from quarry.streaming import daily_ratings
+from quarry.streaming.sessions import closed_sessions
+from tests.oracle import assert_same_bag, duck
 
 
 def split_table(src_root: str, dst_root: str, name: str, parts: int, order: str) -> list[str]:
@@ -81,17 +86,6 @@ def test_trending_windows_emitted_once_across_restart(spark, sf01, scratch, meth
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_change_log_keeps_the_latest_total_per_key(spark, scratch):
-    from quarry.streaming.running_counts import compact_totals, current_totals
-
-    log = os.path.join(scratch, "log")
-    spark.createDataFrame([("a", 1), ("b", 2)], "word string, n bigint").write.parquet(f"{log}/batch_id=0")
-    spark.createDataFrame([("a", 5)], "word string, n bigint").write.parquet(f"{log}/batch_id=1")
-    assert sorted(map(tuple, current_totals(spark, log, "word", "string").collect())) == [("a", 5), ("b", 2)]
-    compacted = compact_totals(spark, log, "word", "string", os.path.join(scratch, "compact"))
-    assert sorted(map(tuple, compacted.collect())) == [("a", 5), ("b", 2)]
-
-
 def test_a_continuous_job_picks_up_new_files_until_stopped(spark, sf001, scratch):
     root, out = os.path.join(scratch, "data"), os.path.join(scratch, "out")
     os.makedirs(root)
@@ -103,7 +97,7 @@ def test_a_continuous_job_picks_up_new_files_until_stopped(spark, sf001, scratch
             for batch in (0, 1):
                 release(root, "movie_ratings", staged, batch + 1)
                 until = time.monotonic() + 60
-                while not os.path.exists(f"{out}/totals/batch_id={batch}/_SUCCESS"):
+                while not os.path.exists(f"{out}/_checkpoint/commits/{batch}"):
                     assert time.monotonic() < until and not job.done()
                     time.sleep(0.2)
         finally:
@@ -116,3 +110,50 @@ def test_a_continuous_job_picks_up_new_files_until_stopped(spark, sf001, scratch
 def test_a_single_file_streams_from_a_uri(spark, sf001, scratch):
     got = streams.rating_counts_stream(spark, f"file://{sf001}", out=scratch)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, movies.movie_popularity(spark, sf001).collect()))
+
+
+def test_sessions_and_daily_ratings_are_whole_after_stops(spark, sf001, scratch):
+    jobs = [
+        (streams.posting_sessions_stream, "posts", "received_at", streams.POSTING_SESSIONS_SQL),
+        (streams.click_conversions_stream, "events", "ts", streams.CLICK_CONVERSIONS_SQL),
+        (streams.daily_movie_ratings, "movie_ratings", "rated_at", streams.DAILY_RATINGS_SQL),
+    ]
+    for job, table, order, sql in jobs:
+        root = os.path.join(scratch, table)
+        os.makedirs(root)
+        staged = split_table(sf001, root, table, 4, order)
+        for upto in (1, 3, 4, 4):
+            release(root, table, staged, upto)
+            got = job(spark, root, out=os.path.join(scratch, f"{table}-out"), max_files_per_trigger=1)
+        assert_same_bag(duck(sf001), got, sql)
+
+
+def test_late_posts_join_sessions(spark):
+    """Posts of one author at made-up minutes; the session state is also used on a plain table."""
+    at = lambda minute: datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(minutes=minute)
+    rows = [(1, 7, at(0)), (2, 7, at(60)), (3, 7, at(30)), (3, 7, at(31)), (4, 7, at(90.001)), (5, 8, at(15))]
+    got = closed_sessions(spark.createDataFrame(rows, "post_id bigint, author_id bigint, posted_at timestamp"))
+    assert sorted((r.author_id, r.session_end - r.session_start, r.n_posts) for r in got.collect()) == [
+        (7, timedelta(0), 1), (7, timedelta(minutes=60), 3), (8, timedelta(0), 1)
+    ]
+
+
+def modified(folder: str) -> dict[str, int]:
+    return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_a_second_delivery_changes_no_day_and_leaves_other_days_alone(spark, scratch):
+    day = lambda d, hour=12: datetime(2025, 3, d, hour, tzinfo=timezone.utc)
+    schema = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
+    first = [(1, 5, 4.0, day(1)), (1, 5, 4.0, day(1)), (2, 5, 2.0, day(1)), (1, 5, 1.0, day(2)), (3, 5, None, day(2))]
+    daily_ratings.add_delivery(spark.createDataFrame(first, schema), scratch, 0)
+    before, rows = modified(f"{scratch}/daily"), sorted(map(tuple, daily_ratings.read_daily(spark, scratch).collect()))
+    assert rows == [(5, date(2025, 3, 1), 2, 3.0), (5, date(2025, 3, 2), 1, 1.0)]
+    again = [(2, 5, 2.0, day(1)), (9, 5, 3.0, day(1, 3))]
+    daily_ratings.add_delivery(spark.createDataFrame(again, schema), scratch, 1)
+    rows = sorted(map(tuple, daily_ratings.read_daily(spark, scratch).collect()))
+    assert rows == [(5, date(2025, 3, 1), 3, 3.0), (5, date(2025, 3, 2), 1, 1.0)]
+    after = modified(f"{scratch}/daily")
+    assert {p for p in before if p in after} == {p for p in before if "2025-03-02" in p}
+    daily_ratings.add_delivery(spark.createDataFrame([], schema), scratch, 2)
+    assert modified(f"{scratch}/daily") == after
