@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 
-def portions(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch with about ``most_bytes`` of text each, at least one row."""
     if not batch.num_rows:
         return
