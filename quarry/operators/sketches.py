@@ -30,23 +30,13 @@ def quantiles(df: DataFrame, key: str, value: str, probs: list[float], names: li
     return agg.select(key, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def heavy_hitters(words: DataFrame, k: int = 20, cells: int = 1 << 16) -> DataFrame:
-    """The ``k`` most frequent values of ``words.word`` with counts: ``word, n_estimate``.
+def heavy_hitters(words: DataFrame, k: int = 20, tracked: int = 1 << 16) -> DataFrame:
+    """The ``k`` most frequent words of ``words.word`` with estimated counts: ``word, n_estimate``.
 
-    The summary counts occurrences per hash cell, so its size is fixed. The ``k`` fullest cells
-    hold at least ``k`` words, and the k-th count among those is one that every word of the
-    result reaches, and so does its cell. Only words of such cells are counted one by one,
-    which makes the counts exact without a counter for every word of a large vocabulary.
+    One pass builds a frequent-items sketch of at most ``tracked`` words per task (``approx_top_k``)
+    and only the sketches are merged. Up to that many different words, counts are exact; beyond, a
+    word's count is off by at most about four times all occurrences divided by ``tracked``.
     """
-    placed = words.select("word", F.pmod(F.xxhash64("word"), F.lit(cells)).alias("cell"))
-    sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
-
-    def most_frequent(chosen: DataFrame) -> DataFrame:
-        found = placed.join(F.broadcast(chosen.select("cell")), "cell", "left_semi")
-        counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        return counts.orderBy(F.desc("n"), F.asc("word")).limit(k)
-
-    fullest = most_frequent(sizes.orderBy(F.desc("_n"), "cell").limit(k))
-    words_found, reached = fullest.agg(F.count(F.lit(1)), F.min("n")).first()
-    least = reached if words_found == k else 0
-    return most_frequent(sizes.where(F.col("_n") >= least)).select("word", F.col("n").cast("double").alias("n_estimate"))
+    found = words.where(F.col("word").isNotNull()).agg(F.expr(f"approx_top_k(word, {k}, {max(k, tracked)})").alias("top"))
+    top = found.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("double").alias("n_estimate"))
+    return top.orderBy(F.desc("n_estimate"), F.asc("word"))

@@ -90,7 +90,6 @@ def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     return words.distinct_words_estimate(corpus(spark, root))
 
 
-def approx_top_words(spark: SparkSession, root: str, k: int = 20, capacity: int = 10000) -> DataFrame:
-    """The ``k`` most frequent words from bounded-memory per-task summaries."""
-    w = words.words(corpus(spark, root).select("text"), True).where(F.col("word") != "")
-    return sketches.heavy_hitters(w, k, capacity)
+def approx_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words with counts estimated by a sketch of bounded size."""
+    return sketches.heavy_hitters(words.words(corpus(spark, root).select("text"), True).where(F.col("word") != ""), k)
