@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.whitening import scaled, usable
+from quarry.operators.blocks import each_with_each, packed, unpacked
 from quarry.sources.sinks import run_folder, write_table
 
 PER_TREE, PER_BLOCK, PER_LEAF = 8192, 1024, 64
@@ -109,7 +110,7 @@ class Tree:
 
 
 def planted(rows: DataFrame) -> DataFrame:
-    """Cover trees over the rows ``id, label, embedding``, stored: ``first_id, ids, labels, points, nodes``."""
+    """Cover trees over the rows ``id, label, embedding``, stored as ``ids, labels, points, nodes``."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,9 +121,9 @@ def planted(rows: DataFrame) -> DataFrame:
                 square = np.square(points.astype(float)).sum(1)
                 order, nodes = cover_tree(np.column_stack([points, np.sqrt(square.max() - square)]))
                 arrays = {"ids": ids[order], "labels": labels[order], "points": points[order], "nodes": nodes}
-                yield pa.RecordBatch.from_pydict({"first_id": [int(ids[0])], **{name: [a.tobytes()] for name, a in arrays.items()}})
+                yield pa.RecordBatch.from_pydict({name: [a.tobytes()] for name, a in arrays.items()})
 
-    schema = "first_id bigint, ids binary, labels binary, points binary, nodes binary"
+    schema = "ids binary, labels binary, points binary, nodes binary"
     return write_table(rows.mapInArrow(plant, schema), run_folder(rows.sparkSession, "trees"))
 
 
@@ -134,24 +135,13 @@ def searched(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
     Anchors are packed into blocks, and each block goes to each tree, so that a task holds one of
     both at a time.
     """
-    n_trees, n_anchors = trees.count(), anchors.count()
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, PER_BLOCK):
-                table = pa.Table.from_batches([batch.slice(at, PER_BLOCK)])
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, table.schema) as stream:
-                    stream.write_table(table)
-                yield pa.RecordBatch.from_pydict({"block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
-
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 read = lambda name, kind: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
                 ids = read("ids", np.int64)
                 tree = Tree(ids, read("labels", np.int64), read("points", np.int64).reshape(len(ids), -1), read("nodes", float).reshape(-1, 6))
-                block = pa.ipc.open_stream(batch.column("block")[row].as_buffer()).read_all().combine_chunks()
+                block = unpacked(batch.column("block")[row]).combine_chunks()
                 vectors, hits = scaled(block.column("embedding").combine_chunks(), 256), []
                 for vector, anchor, label, windows in zip(vectors, *(block.column(c).to_pylist() for c in ("id", "label", "windows"))):
                     allowed = ((tree.labels == label) == same_label) & (tree.ids != anchor)
@@ -162,12 +152,8 @@ def searched(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
                     [pa.array(c, pa.int64()) for c in (zip(*hits) if hits else [[]] * 4)], ["anchor_id", "wanted", "id", "score"]
                 )
 
-    blocks = anchors.repartition(max(1, -(-n_anchors // PER_BLOCK))).mapInArrow(pack, "block binary")
-    meeting = F.explode(F.sequence(F.lit(0), F.lit(max(1, n_trees) - 1)))
-    met = trees.withColumn("meet", F.pmod(F.xxhash64("first_id"), F.lit(max(1, n_trees))).cast("int")).join(
-        blocks.withColumn("meet", meeting), "meet"
-    )
-    return met.drop("meet", "first_id").mapInArrow(look, HITS)
+    met = each_with_each(trees, packed(anchors, PER_BLOCK), trees.count())
+    return met.mapInArrow(look, HITS)
 
 
 def ranked(hits: DataFrame, k: int) -> DataFrame:
