@@ -43,15 +43,35 @@ def pane_counts(tags: DataFrame, slide_s: int = 1, ts: str = "posted_at") -> Dat
     return tags.groupBy("tag", pane.alias("p")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _sweep(runs: DataFrame, counts: list[str], block: int) -> DataFrame:
+    """Sums of ``counts`` over the runs ``first .. last`` of each tag, on every stretch without a change.
+
+    A run adds its counts where it begins and takes them away after it ends; within each (tag,
+    block of ``block`` slides) a running sum over the sorted change points gives the sums between
+    them. Returns ``tag, t, t_next`` and the counts, which hold from ``t`` to before ``t_next``.
+    """
+    blocks = F.sequence(F.floor((F.col("first") - 1) / block), F.floor((F.col("last") - 1) / block))
+    clipped = runs.where(F.col("first") <= F.col("last")).select("tag", "first", "last", *counts, F.explode(blocks).alias("k")).select(
+        "tag", "k", *counts,
+        F.greatest(F.col("first"), F.col("k") * block + 1).alias("lo"),
+        F.least(F.col("last"), (F.col("k") + 1) * block).alias("hi"),
+    )
+    change = lambda t, sign: F.struct(t.alias("t"), *[(sign * F.col(c)).alias(c) for c in counts])
+    changes = clipped.select(
+        "tag", "k", F.explode(F.array(change(F.col("lo"), 1), change(F.col("hi") + 1, -1))).alias("c"),
+    ).groupBy("tag", "k", F.col("c.t").alias("t")).agg(*[F.sum(f"c.{c}").alias(c) for c in counts])
+    w = Window.partitionBy("tag", "k").orderBy("t")
+    sums = [F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias(c) for c in counts]
+    return changes.select("tag", "t", *sums, F.lead("t").over(w).alias("t_next")).where(F.col("t_next").isNotNull())
+
+
 def sweep_windows(
     panes: DataFrame, span: int, block: int = 3600, lo: int | None = None, hi: int | None = None
 ) -> DataFrame:
     """Window counts from pane counts: ``e`` (window end in slides), ``tag``, ``n``.
 
-    A pane ``p`` with count ``n`` lies in the windows ending at ``p + 1 .. p + span``. It
-    adds ``+n`` where that run begins and ``-n`` after it ends; within each (tag, block of
-    ``block`` slides) a running sum over the sorted change points gives the count on every
-    segment between them, and only segments with a positive count are expanded into one
+    A pane ``p`` with count ``n`` lies in the windows ending at ``p + 1 .. p + span``. Windows are
+    swept from change to change, and only stretches with a positive count are expanded into one
     row per window end. ``lo`` and ``hi`` restrict the window ends produced.
     """
     first, last = F.col("p") + 1, F.col("p") + span
@@ -59,28 +79,33 @@ def sweep_windows(
         first = F.greatest(first, F.lit(lo))
     if hi is not None:
         last = F.least(last, F.lit(hi))
-    bounded = panes.select("tag", "n", first.alias("_f"), last.alias("_l")).where(F.col("_f") <= F.col("_l"))
-    blocks = F.sequence(F.floor((F.col("_f") - 1) / block), F.floor((F.col("_l") - 1) / block))
-    clipped = bounded.select("tag", "n", "_f", "_l", F.explode(blocks).alias("k")).select(
-        "tag", "k", "n",
-        F.greatest(F.col("_f"), F.col("k") * block + 1).alias("lo"),
-        F.least(F.col("_l"), (F.col("k") + 1) * block).alias("hi"),
+    segments = _sweep(panes.select("tag", "n", first.alias("first"), last.alias("last")), ["n"], block)
+    return segments.where(F.col("n") > 0).select(
+        F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("e"), "tag", "n"
     )
-    changes = clipped.select(
-        "tag", "k",
-        F.explode(F.array(
-            F.struct(F.col("lo").alias("t"), F.col("n").alias("d")),
-            F.struct((F.col("hi") + 1).alias("t"), (-F.col("n")).alias("d")),
-        )).alias("c"),
-    ).groupBy("tag", "k", F.col("c.t").alias("t")).agg(F.sum("c.d").alias("d"))
-    w = Window.partitionBy("tag", "k").orderBy("t")
-    segments = changes.select(
-        "tag", "t",
-        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
-        F.lead("t").over(w).alias("t_next"),
-    ).where((F.col("n") > 0) & F.col("t_next").isNotNull())
-    return segments.select(
-        F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("e"), "tag", F.col("n").cast("bigint").alias("n")
+
+
+def rising_tags(posts: DataFrame, k: int = 10, window_s: int = 300, block_s: int = 3600) -> DataFrame:
+    """At every second, the ``k`` tags that rose most: ``window_end, rank, tag, n, n_prev, rise``.
+
+    ``n`` counts the last ``window_s`` seconds and ``n_prev`` as many before them. A pane counts for
+    the first in the windows right after it and for the second in the next ones; both are swept
+    together, and only stretches on which the tag rose are expanded. Ties go to the smaller tag.
+    """
+    panes = pane_counts(extract_tags(posts, ("posted_at",)))
+    p, none = F.col("p"), F.lit(0).cast("bigint")
+    latest = panes.select("tag", (p + 1).alias("first"), (p + window_s).alias("last"), "n", none.alias("n_prev"))
+    previous = panes.select(
+        "tag", (p + window_s + 1).alias("first"), (p + 2 * window_s).alias("last"), none.alias("n"), F.col("n").alias("n_prev")
+    )
+    rising = _sweep(latest.unionByName(previous), ["n", "n_prev"], block_s).where(F.col("n") > F.col("n_prev"))
+    ends = rising.select(
+        F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("e"),
+        "tag", "n", "n_prev", (F.col("n") - F.col("n_prev")).alias("rise"),
+    ).withColumn("window_end", F.timestamp_seconds("e"))
+    order = Window.partitionBy("window_end").orderBy(F.desc("rise"), F.asc("tag"))
+    return ends.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "window_end", "rank", "tag", "n", "n_prev", "rise"
     )
 
 

@@ -41,6 +41,17 @@ FROM (SELECT word, COUNT(*) AS n FROM words WHERE word <> '' GROUP BY word) QUAL
 WORD_LINE_FREQUENCY_SQL = NORMALIZED_WORDS_SQL + """
 SELECT word, COUNT(DISTINCT line_no) AS n_rows, COUNT(*) AS n FROM words WHERE word <> '' GROUP BY word
 """
+WORD_COLLOCATIONS_SQL = _LINES + """,
+spoken AS (SELECT list_transform(regexp_extract_all(line, '[A-Za-z0-9_]+'), lambda w: lower(w)) AS w FROM lines),
+places AS (SELECT w, unnest(range(1, len(w))) AS i FROM spoken),
+pairs AS (SELECT w[i] AS word, w[i + 1] AS next_word, COUNT(*) AS n FROM places GROUP BY 1, 2),
+sized AS (
+  SELECT *, CAST(sum(n) OVER () AS HUGEINT) AS t, CAST(sum(n) OVER (PARTITION BY word) AS HUGEINT) AS f,
+         CAST(sum(n) OVER (PARTITION BY next_word) AS HUGEINT) AS s
+  FROM pairs
+)
+SELECT word, next_word, n, CAST(n * t AS DOUBLE) / CAST(f * s AS DOUBLE) AS lift FROM sized WHERE n * t > f * s
+"""
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +104,8 @@ def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words with counts estimated by a sketch of bounded size."""
     return sketches.heavy_hitters(words.words(corpus(spark, root).select("text"), True).where(F.col("word") != ""), k)
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of the corpus: words that follow each other more often than chance."""
+    return words.collocations(corpus(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph, influence
+from quarry.operators import clustering, graph, influence
 from quarry.sources.sinks import as_text, ensure_checkpoint_dir, run_folder, write_lines, write_table
 from quarry.sources.tables import read_table
 
@@ -28,6 +28,19 @@ WITH f AS (
 SELECT line_no, CAST(regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) AS node_id, p[2] AS name
 FROM f WHERE len(p) >= 2
 """
+HERO_CLUSTERING_SQL = _TOKENS + """,
+listed AS (SELECT node_id AS a, CAST(unnest(neighbors) AS BIGINT) AS b FROM adj),
+links AS (SELECT a, b FROM listed WHERE a <> b UNION SELECT b, a FROM listed WHERE a <> b),
+nodes AS (SELECT node_id FROM adj UNION SELECT b FROM listed),
+degrees AS (SELECT a AS node_id, COUNT(*) AS n FROM links GROUP BY a),
+triangles AS (
+  SELECT x.a AS node_id, COUNT(*) AS t FROM links x JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b
+  GROUP BY x.a
+)
+SELECT node_id, coalesce(n, 0) AS n_neighbors, coalesce(t, 0) AS n_triangles,
+       CASE WHEN n >= 2 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM nodes LEFT JOIN degrees USING (node_id) LEFT JOIN triangles USING (node_id)
+"""
 
 
 def appearance_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +113,8 @@ def hero_components(spark: SparkSession, root: str) -> DataFrame:
 def hero_influence(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Influence of every node, where appearing with influential nodes counts for more."""
     return influence.influence(adjacency(spark, root), run_folder(spark, "hero_influence", out))
+
+
+def hero_clustering(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The share of every node's neighbour pairs that also appear together."""
+    return clustering.clustering(adjacency(spark, root), run_folder(spark, "hero_clustering", out))

@@ -300,3 +300,13 @@ def user_recommendations(spark: SparkSession, root: str, k: int = 10, out: str |
 def rating_history_features(spark: SparkSession, root: str) -> DataFrame:
     """Each rating with what was known just before it about its movie and its user."""
     return history.rating_history(rating_log(spark, root))
+
+
+def titled_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every non-null rating with its movie's title, null if it has none, stored as a table.
+
+    With ``--text`` the command line takes both tables from text files.
+    """
+    rated = rating_log(spark, root).where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
+    titled = ratings.with_titles(rated, title_rows(spark, root)).select("user_id", "movie_id", "rating", "title")
+    return write_table(titled, f"{run_folder(spark, 'titled_ratings', out)}/ratings")

@@ -1,4 +1,4 @@
-"""Influence, quantiles, histories and coincidences against plain versions on small rows."""
+"""Influence, quantiles, histories, coincidences and rises against plain versions on small rows."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
-from quarry.operators import coincidence, graph, history, purchases, quantiles
+from quarry.operators import coincidence, graph, hashtags, history, purchases, quantiles, words
 from quarry.operators.influence import influence
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -84,3 +84,24 @@ def test_authors_coincide_at_most_ten_seconds_apart(spark):
     ]
     got = coincidence.coordinated_authors(spark.createDataFrame(rows, "author_id bigint, posted_at timestamp, text string"))
     assert sorted(map(tuple, got.collect())) == [(1, 2, 2), (2, 3, 2), (4, 5, 2)]
+
+
+def test_rising_tags_equal_brute_force(spark):
+    rng = random.Random(6)
+    posts = [(START + timedelta(seconds=rng.randrange(90)), " ".join(rng.choices(["#a", "#b", "#c", "x"], k=3))) for _ in range(60)]
+    got = hashtags.rising_tags(spark.createDataFrame(posts, "posted_at timestamp, text string"), k=2, window_s=10, block_s=30)
+    expected = []
+    for end in range(120):
+        count = lambda tag, lo, hi: sum(text.split().count(tag) for at, text in posts if lo <= (at - START).seconds < hi)
+        rises = [(count(t, end - 10, end), count(t, end - 20, end - 10), t) for t in ("#a", "#b", "#c")]
+        best = sorted((before - n, t, n, before) for n, before, t in rises if n > before)[:2]
+        expected += [(end, rank, t, n, before, -rise) for rank, (rise, t, n, before) in enumerate(best, 1)]
+    found = [((r.window_end.replace(tzinfo=timezone.utc) - START).seconds, *r[1:]) for r in got.collect()]
+    assert sorted(found) == expected
+
+
+def test_collocations_stay_in_their_line(spark):
+    corpus = spark.createDataFrame([("New York, new york\nnew",), ("old -- york",), ("",), (None,)], "text string")
+    got = {(r.word, r.next_word): (r.n, r.lift) for r in words.collocations(corpus).collect()}
+    # Four pairs: new york twice, york new and old york once each.
+    assert got == {("york", "new"): (1, 4.0)} | {("new", "york"): (2, 4 * 2 / (2 * 3)), ("old", "york"): (1, 4 / 3)}

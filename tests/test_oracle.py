@@ -58,6 +58,9 @@ CASES = [
     (purchases.unusual_purchases, purchases.UNUSUAL_PURCHASES_SQL),
     (posts.coordinated_authors, posts.COORDINATED_AUTHORS_SQL),
     (movies.rating_history_features, movies.RATING_HISTORY_SQL),
+    (heroes.hero_clustering, heroes.HERO_CLUSTERING_SQL),
+    (posts.hashtag_velocity, posts.HASHTAG_VELOCITY_SQL),
+    (corpus.word_collocations, corpus.WORD_COLLOCATIONS_SQL),
 ]
 
 STREAM_CASES = [
@@ -90,3 +93,15 @@ def test_stream_matches_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_stream_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_bag(duck(odd), job(spark, odd), sql)
+
+
+ORDERED = [
+    (people.friends_by_name, ["name"]), (people.friends_by_age, ["age"]), (purchases.customer_spend, ["total", "customer_id"]),
+    (movies.movie_popularity, ["n", "movie_id"]), (movies.movie_popularity_named, ["n", "movie_id"]), (corpus.word_count_sorted, ["n", "word"]),
+]
+
+
+@pytest.mark.parametrize("job,keys", ORDERED, ids=[c[0].__name__ for c in ORDERED])
+def test_jobs_deliver_their_rows_in_order(spark, sf01, job, keys):
+    found = [tuple((row[k] is not None, row[k]) for k in keys) for row in job(spark, sf01).collect()]
+    assert len(found) > 10 and found == sorted(found)

@@ -14,7 +14,7 @@ LAZY_JOBS = [
     posts.hashtag_totals, posts.hashtag_window_counts, posts.trending_hashtags, posts.hashtag_minute_counts,
     posts.approx_hashtag_authors, posts.late_posts, posts.author_activity,
     purchases.top_customers, purchases.customer_purchase_stats, purchases.product_revenue,
-    purchases.revenue_subtotals, purchases.unusual_purchases, posts.coordinated_authors, movies.rating_history_features,
+    purchases.revenue_subtotals, purchases.unusual_purchases, posts.hashtag_velocity, corpus.word_collocations, posts.coordinated_authors, movies.rating_history_features,
     movies.movie_rating_stats, movies.user_rating_counts, movies.genre_popularity, movies.similar_movies,
     movies.approx_similar_pairs, movies.approx_distinct_raters, movies.movie_rating_quantiles,
     corpus.top_words, corpus.word_line_frequency, corpus.approx_distinct_words,
