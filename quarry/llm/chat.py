@@ -174,7 +174,8 @@ def chat_digests(records: DataFrame) -> DataFrame:
 def json_records(turns: DataFrame, layouts: tuple[Layout, ...]) -> DataFrame:
     """Gather turn rows ``conv_id, turn, role, text`` into ``conv_id, record`` of mixed layouts.
 
-    The layouts that hold lists of turns take chats in turn by a hash of the id.
+    The layouts that hold lists of turns take chats in turn by a hash of the id. A chat with a role
+    that its layout would read back as another one goes to a layout that keeps role names.
     """
     gathered = turns.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("_turns")
@@ -188,4 +189,7 @@ def json_records(turns: DataFrame, layouts: tuple[Layout, ...]) -> DataFrame:
         return F.to_json(F.struct(items.alias(layout.turns)))
 
     place = F.pmod(F.xxhash64("conv_id"), F.lit(len(lists)))
-    return gathered.select("conv_id", F.coalesce(*(F.when(place == i, record(x)) for i, x in enumerate(lists))).alias("record"))
+    keeps = lambda x: ~F.exists("_turns", lambda t: t["role"].isin(*x.roles)) if x.roles else F.lit(True)
+    chosen = [F.when((place == i) & keeps(x), record(x)) for i, x in enumerate(lists)]
+    plain = next(x for x in lists if not x.roles)
+    return gathered.select("conv_id", F.coalesce(*chosen, record(plain)).alias("record"))

@@ -37,20 +37,27 @@ class Encoder:
     are those of its segments, each white space with the word that follows.
     """
 
-    def __init__(self, folder: str, most_words: int = 300_000):
+    def __init__(self, folder: str, most_words: int = 300_000, long_space: int = 10_000):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         special = {END_OF_TEXT: len(ranks)}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.most_words = most_words
+        self.most_words, self.long_space = most_words, long_space
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, segment: bytes) -> bytes:
         found = self.known.get(segment)
         if found is None:
-            text = segment.decode("utf-8", "replace")
+            # The splitting pattern fails on very long white space, of which it makes one piece up to the last character.
+            word = segment.lstrip(b" \t\n\v\f\r")
+            blank = len(segment) - len(word) - bool(word)
+            if blank < self.long_space:
+                blank = 0
+            text = segment[blank:].decode("utf-8", "replace")
             special = "all" if "<|" in text else set()
             ids = self.encoding.encode(text, allowed_special=special) if special else self.encoding.encode_ordinary(text)
+            if blank:
+                ids = self.encoding._encode_single_piece(segment[:blank]) + ids
             found = array("I", ids).tobytes()
             if len(self.known) >= self.most_words:
                 self.known.clear()

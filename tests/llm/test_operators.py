@@ -277,3 +277,27 @@ def test_chats_with_very_long_texts(spark):
     found = rows(chat.canonical_turns(records).select("conv_id", "layout", sizes.alias("turns")))
     assert [found[i].layout for i in range(2)] == ["conversations", "prompt"]
     assert all(found[i].turns == ["user:2", "assistant:20000001"] for i in range(2))
+
+
+def test_long_white_space_is_encoded_whole():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a  b", "   \n\n\n word", "x   ", "\t\t\t9", "a" + " " * 5000 + "\n\tb", "  \n <|endoftext|>", " " * 300]
+    for long_space in (1, 3, 10_000):
+        ids, bounds = packing.Encoder(folder, long_space=long_space).encode(pa.array(texts))
+        for text, a, b in zip(texts, bounds, bounds[1:]):
+            assert ids[a:b].tolist() == encoder.encode(text, add_special_tokens=False).ids
+    ids, bounds = packing.Encoder(folder).encode(pa.array(["one" + " " * 1_200_000 + "two"]))
+    assert packing.Encoder(folder).encoding.decode(ids.tolist()) == "one" + " " * 1_200_000 + "two"
+
+
+def test_roles_come_back_under_their_names(spark):
+    roles = ["human", "gpt", "bot", "user", "assistant", "system", ""]
+    turns = [(chat_id, turn, role, "made up") for chat_id in range(12) for turn, role in enumerate(roles[chat_id % 3 :])]
+    records = chat.json_records(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string"), chat.LAYOUTS)
+    made = chat.formatted_chats(chat.canonical_turns(records))
+    back = rows(made.select("conv_id", chat.read_back(F.col("formatted"))["role"].alias("roles")))
+    assert {i: back[i].roles for i in range(12)} == {i: roles[i % 3 :] for i in range(12)}
