@@ -82,7 +82,7 @@ def _window_writer(spark: SparkSession, out: str, k: int, span: int, slide_s: in
         complete[batch_id] = before if last is None else last
         if last is not None:
             named = batch.withColumn("block", F.expr(f"p div {span}")).withColumn("batch_id", F.lit(batch_id))
-            named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch_id").parquet(table)
+            named.repartition("block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch_id").parquet(table)
             panes = batch
             if before is not None:
                 first = before + 1 - span
