@@ -1,13 +1,15 @@
-"""Main text of web pages: marked page furniture and the site's recurring subtrees are removed.
+"""Main text of web pages: subtrees that recur across a site are removed, then other page furniture.
 
-Each page is parsed into blocks of text inside hashed element subtrees. Spark counts, for each
+Each page is parsed once, into blocks of text and hashed element subtrees. Spark counts, for each
 host, in how many different surroundings a subtree occurs. Subtrees that recur over a large
-share of a host's pages are its template and are deleted from all of them.
+share of a host's pages are its template and are deleted from all of them. In what is left, the
+kinds and names of elements tell furniture that differs from page to page, such as comments.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -16,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.text_arrays import portions
 from quarry.sources.sinks import run_folder, write_table
 
 #: Elements that start and end a block of text; all others are part of the running text.
@@ -38,6 +41,16 @@ MARKS = frozenset(
     "navigation newsletter notice notices pager pagination popup promo promoted promotion related respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Marks of elements that never hold an article, however much text they have.
+NEVER = frozenset(
+    "ad ads advert advertisement advertising adverts comment comments consent cookie cookies disqus gdpr promoted respond "
+    "sponsor sponsored".split()
+)
+#: Elements that hold a whole article; templates never delete across them.
+WHOLE = frozenset(("article", "main", "body", "html", ""))
+#: What an element is: no part of an article, a form, named as furniture, never an article, inside an article element,
+#: holding a whole article, a paragraph, shorter than a phrase.
+FURNITURE_BIT, FORM, NAMED, NEVER_BIT, MAIN, WHOLE_BIT, PARAGRAPH, SHORT = (1 << i for i in range(8))
 #: Words that may stand beside a mark in a longer name, as in "site-header" or "comments-area".
 PLACES = frozenset(
     "area bar block bottom box container global inner left links list main outer page primary right secondary section "
@@ -60,11 +73,11 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|dis
 
 
 class Node:
-    __slots__ = ("tag", "parent", "furniture", "marked", "main", "digest", "parts", "mark", "size", "weight")
+    __slots__ = ("tag", "parent", "bits", "digest", "parts", "mark", "size", "index")
 
-    def __init__(self, tag: str, parent: "Node | None", furniture: bool, marked: bool, main: bool):
-        self.tag, self.parent, self.furniture, self.marked, self.main = tag, parent, furniture, marked, main
-        self.digest, self.parts, self.mark, self.size, self.weight = xxhash.xxh3_64(tag), 0, 0, 0, 0
+    def __init__(self, tag: str, parent: "Node | None", bits: int):
+        self.tag, self.parent, self.bits = tag, parent, bits
+        self.digest, self.parts, self.mark, self.size, self.index = xxhash.xxh3_64(tag), 0, 0, 0, 0
 
 
 def is_furniture(tag: str, attributes: str) -> bool:
@@ -72,58 +85,67 @@ def is_furniture(tag: str, attributes: str) -> bool:
     return tag in FURNITURE or bool(attributes and tag not in ("html", "body", "main") and HIDDEN.search(attributes))
 
 
-def is_marked(tag: str, attributes: str) -> bool:
-    """Whether an element is a form or has a class, id or role that is a name for page furniture.
+def naming(tag: str, attributes: str) -> int:
+    """Bits for a form and for an element with a class, id or role that is a name for page furniture.
 
     A name counts as a whole: "sidebar" and "site-header" do, "has-sidebar" does not.
     """
-    if tag in FORMS:
-        return True
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return FORM if tag in FORMS else 0
+    bits = FORM if tag in FORMS else 0
     for name in " ".join(a or b or c for a, b, c in LABELS.findall(attributes)).lower().split():
         words = WORDS.findall(name)
         if not MARKS.isdisjoint(words) and all(w in MARKS or w in PLACES or w.isdigit() for w in words):
-            return True
-    return False
-
-
-def weigh(blocks: list[tuple[str, Node]], nodes: list[Node]) -> None:
-    """Give each element the length of its running text, and decide which marked ones are furniture.
-
-    A marked element with more than half of the page's running text holds the article. ``nodes``
-    has every element after those inside it.
-    """
-    running = [(t, n) for t, n in blocks if n.tag == "p" or len(t) >= RUNNING] or blocks
-    for words, node in running:
-        node.weight += len(words)
-    total = sum(len(words) for words, _ in running)
-    for node in nodes:
-        node.parent.weight += node.weight
-    for node in reversed(nodes):
-        node.furniture = node.parent.furniture or (node.marked and 2 * node.weight <= total)
-
-
-def article_blocks(blocks: list[tuple[str, Node]]) -> list[tuple[str, Node]]:
-    """The blocks that are no furniture, of article and main elements only if these hold most of the running text."""
-    blocks = [(t, n) for t, n in blocks if not n.furniture]
-    running = [(t, n) for t, n in blocks if n.tag == "p" or len(t) >= RUNNING] or blocks
-    inside = sum(len(t) for t, n in running if n.main)
-    return [(t, n) for t, n in blocks if n.main] if 2 * inside > sum(len(t) for t, _ in running) else blocks
+            bits |= NAMED if NEVER.isdisjoint(words) else NAMED | NEVER_BIT
+    return bits
 
 
-def parse(html: str) -> tuple[list[tuple[str, Node]], int]:
-    """Blocks of text in page order, with the element that holds each, and a hash of the whole page's text.
+def article(texts: list[str], owners: list[int], parents: list[int], bits: list[int], marks: list[int], template: set[int]) -> str:
+    """The article's blocks, one to a line: without the site's template first, then without other furniture.
 
-    Text in elements that are furniture by their kind is left out.
+    Elements come after those around them. A form, or an element named as furniture, holds the
+    article if it has more than half of the running text that is left and, for the latter, if
+    all running text has such a name. Text outside article and main elements goes if these hold
+    most of the running text.
     """
-    root = Node("", None, False, False, False)
-    top, blocks, nodes, text = root, [], [], []
+    n = len(parents)
+    gone = [False] * n
+    for i in range(1, n):
+        gone[i] = not bits[i] & WHOLE_BIT and (gone[parents[i]] or marks[i] in template)
+    out = [False] * n
+    named = [False] * n
+    for i in range(1, n):
+        out[i] = out[parents[i]] or bool(bits[i] & (FURNITURE_BIT | NEVER_BIT))
+        named[i] = named[parents[i]] or bool(bits[i] & NAMED)
+    left = [(t, o) for t, o in zip(texts, owners) if not gone[o] and not out[o]]
+
+    def running(blocks: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        return [(t, o) for t, o in blocks if bits[o] & PARAGRAPH or len(t) >= RUNNING] or blocks
+
+    weights, total, plain = [0] * n, 0, False
+    for text, owner in running(left):
+        weights[owner] += len(text)
+        total += len(text)
+        plain = plain or not named[owner]
+    for i in range(n - 1, 0, -1):
+        weights[parents[i]] += weights[i]
+    for i in range(1, n):
+        most = 2 * weights[i] > total
+        out[i] = out[i] or out[parents[i]] or bool(bits[i] & NAMED and (plain or not most) or bits[i] & FORM and not most)
+    left = [(t, o) for t, o in left if not out[o]]
+    long = running(left)
+    if 2 * sum(len(t) for t, o in long if bits[o] & MAIN) > sum(len(t) for t, _ in long):
+        left = [(t, o) for t, o in left if bits[o] & MAIN]
+    return "\n".join(t for t, _ in left)
+
+
+def parse(html: str) -> tuple[list[tuple[str, Node]], list[Node]]:
+    """Blocks of text in page order with the element that holds each, and all elements with text, outer ones first."""
+    root = Node("", None, WHOLE_BIT)
+    top, blocks, nodes, text, opened = root, [], [], [], Counter()
 
     def flush() -> None:
-        if text and top.furniture:
-            text.clear()
-        elif text:
+        if text:
             words = " ".join(unescape("".join(text)).split())
             text.clear()
             if words:
@@ -135,6 +157,7 @@ def parse(html: str) -> tuple[list[tuple[str, Node]], int]:
     def close() -> None:
         nonlocal top
         node, top = top, top.parent
+        opened[node.tag] -= 1
         if node.parts:
             node.mark = node.digest.intdigest() - 2**63
             top.digest.update(node.digest.digest())
@@ -169,11 +192,8 @@ def parse(html: str) -> tuple[list[tuple[str, Node]], int]:
             tag = tag[1:]
             if tag in BLOCKS:
                 flush()
-                node = top
-                while node.parent and node.tag != tag:
-                    node = node.parent
-                if node.parent:
-                    while top is not node:
+                if opened[tag]:
+                    while top.tag != tag:
                         close()
                     close()
         elif tag in RAW:
@@ -188,66 +208,70 @@ def parse(html: str) -> tuple[list[tuple[str, Node]], int]:
                 while top.tag in ends:
                     close()
             if tag not in VOID:
-                furniture = top.furniture or is_furniture(tag, attributes)
-                main = top.main or tag in ("article", "main")
-                top = Node(tag, top, furniture, not furniture and is_marked(tag, attributes), main)
+                bits = top.bits & MAIN | naming(tag, attributes) | (FURNITURE_BIT if is_furniture(tag, attributes) else 0)
+                bits |= (MAIN if tag in ("article", "main") else 0) | (WHOLE_BIT if tag in WHOLE else 0)
+                top = Node(tag, top, bits | (PARAGRAPH if tag == "p" else 0))
+                opened[tag] += 1
         elif tag == "br":
             text.append(" ")
     flush()
     while top.parent:
         close()
     root.mark = root.digest.intdigest() - 2**63
-    weigh(blocks, nodes)
-    return blocks, root.mark
+    nodes = [root, *reversed(nodes)]
+    for i, node in enumerate(nodes):
+        node.index = i
+        node.bits |= SHORT if node.size < PHRASE else 0
+    return blocks, nodes
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, body``, candidate blocks with their subtree marks, and candidate subtrees.
+    """``page_id, url, host``, the blocks' texts and elements (``owners``), and the elements' ``parents``, ``bits`` and ``marks``.
 
-    Furniture is gone. A page with most of its text in article or main elements has only that text. The
-    marks of a block are the hashes of the subtrees around it, but for those holding a whole
-    article, which are never deleted. ``body`` is equal for copies of a page.
+    An element's mark is the hash of its subtree. The first element stands for the page; its mark
+    is equal for copies of a page.
     """
+    lists = {"texts": pa.string(), "owners": pa.int32(), "parents": pa.int32(), "bits": pa.int32(), "marks": pa.int64()}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = pa.list_(pa.struct([("text", pa.string()), ("marks", pa.list_(pa.int64()))]))
-        subtree = pa.list_(pa.struct([("mark", pa.int64()), ("around", pa.int64()), ("main", pa.bool_()), ("phrase", pa.bool_())]))
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                bodies, texts, trees = [], [], []
+            for part in portions(batch, "html"):
+                found = {name: [] for name in lists}
                 for html in part.column("html"):
-                    blocks, body = parse(html.as_py() or "")
-                    blocks = article_blocks(blocks)
-                    found, seen = [], {}
-                    for words, node in blocks:
-                        marks, main = [], node.main
-                        while node.parent and node.tag not in ("article", "main", "body", "html"):
-                            if node.mark not in marks:
-                                marks.append(node.mark)
-                            seen[node.mark] = {"mark": node.mark, "around": node.parent.mark, "main": main, "phrase": node.size < PHRASE}
-                            node = node.parent
-                        found.append({"text": words, "marks": marks})
-                    bodies.append(body)
-                    texts.append(found)
-                    trees.append(list(seen.values()))
+                    blocks, nodes = parse(html.as_py() or "")
+                    found["texts"].append([t for t, _ in blocks])
+                    found["owners"].append([n.index for _, n in blocks])
+                    found["parents"].append([n.parent.index if n.parent else 0 for n in nodes])
+                    found["bits"].append([n.bits for n in nodes])
+                    found["marks"].append([n.mark for n in nodes])
+                columns = [pa.array(found[name], pa.list_(kind)) for name, kind in lists.items()]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("page_id"), part.column("url"), part.column("host"), pa.array(bodies, pa.int64()),
-                        pa.array(texts, block), pa.array(trees, subtree),
-                    ],
-                    ["page_id", "url", "host", "body", "blocks", "subtrees"],
+                    [part.column("page_id"), part.column("url"), part.column("host"), *columns], ["page_id", "url", "host", *lists]
                 )
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//([^/?#]*)", 1)), F.lit("")).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), host, F.col("html").cast("string"))
     return rows.mapInArrow(
         read,
-        "page_id bigint, url string, host string, body bigint, blocks array<struct<text:string,marks:array<bigint>>>, "
-        "subtrees array<struct<mark:bigint,around:bigint,main:boolean,phrase:boolean>>",
+        "page_id bigint, url string, host string, texts array<string>, owners array<int>, parents array<int>, bits array<int>, "
+        "marks array<bigint>",
     )
 
 
+def articles(joined: DataFrame) -> DataFrame:
+    """``page_id, url, text`` from parsed pages with the ``template`` of their host."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c) for c in ("texts", "owners", "parents", "bits", "marks", "template")]
+            texts = [article(*(v.as_py() for v in row[:5]), set(row[5].as_py() or ())) for row in zip(*columns)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
+            )
+
+    return joined.mapInArrow(write, "page_id bigint, url string, text string")
+
+
 def site_templates(parsed: DataFrame, share: float, least: int, main_share: float, main_least: int, many: int) -> DataFrame:
     """``host`` and the marks of its recurring subtrees.
 
@@ -256,8 +280,13 @@ def site_templates(parsed: DataFrame, share: float, least: int, main_share: floa
     pages, as copies add to neither. Outside articles ``many`` surroundings are enough on a host
     of any size, but for phrases. Inside an article a subtree must recur more widely.
     """
-    sizes = parsed.select("host", "body").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    seen = parsed.select("host", F.explode("subtrees").alias("s")).select("host", "s.*")
+    sizes = parsed.select("host", F.col("marks")[0].alias("body")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    has = lambda bits, bit: bits.bitwiseAND(F.lit(bit)) != 0
+    subtrees = F.transform(F.arrays_zip("marks", "parents", "bits"), lambda n: F.struct(
+        n["marks"].alias("mark"), F.get("marks", n["parents"]).alias("around"), has(n["bits"], MAIN).alias("main"),
+        has(n["bits"], SHORT).alias("phrase"), has(n["bits"], WHOLE_BIT).alias("whole"),
+    ))
+    seen = parsed.select("host", F.explode(subtrees).alias("s")).select("host", "s.*").where("not whole")
     flags = F.max("main").alias("main"), F.max("phrase").alias("phrase")
     seen = seen.groupBy("host", "mark", "around").agg(*flags)
     counts = seen.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n"), *flags).where(F.col("n") >= least)
@@ -279,17 +308,18 @@ def main_text(
     of the number of pages if that is less. Templates are broadcast when all hosts have at most ``broadcast_marks`` marks;
     beyond that the pages are joined by host.
     """
-    parsed = parsed_pages(pages)
+    parsed = write_table(parsed_pages(pages), run_folder(pages.sparkSession, "parsed-pages"))
     templates = write_table(
         site_templates(parsed, share, least, main_share, main_least, many), run_folder(pages.sparkSession, "site-templates")
     )
     marks = templates.agg(F.sum(F.size("template"))).first()[0] or 0
     templates = templates.withColumnRenamed("host", "_host")
     side = F.broadcast(templates) if marks <= broadcast_marks else templates
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["marks"], F.col("template")), F.lit(False)))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    joined = parsed.join(side, F.col("host") == F.col("_host"), "left").select("page_id", "url", text.alias("text"))
-    return joined.withColumn("n_chars", F.length("text").cast("bigint"))
+    # Each page needs only the part of its host's template that it holds.
+    own = F.array_intersect("marks", "template").alias("template")
+    joined = parsed.join(side, F.col("host") == F.col("_host"), "left")
+    joined = joined.select("page_id", "url", "texts", "owners", "parents", "bits", "marks", own)
+    return articles(joined).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
