@@ -24,8 +24,11 @@ def language_samples(labelled: DataFrame, pieces: int = 256, piece_chars: int =
     """Sample text of every language in ``labelled`` (``doc_id, text, lang``).
 
     A language gives at most ``pieces`` documents, one of each hash slot of the id, and
-    ``piece_chars`` characters of each, so that the sample is bounded for any corpus.
+    one passage of ``piece_chars`` characters of each, at a place that a hash of the text chooses,
+    so that the sample is bounded for any corpus and comes from all parts of the texts.
     """
+    first = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - piece_chars + 1, F.lit(1))) + 1
+    passage = F.substring(F.lower("text"), first.cast("int"), F.lit(piece_chars))
     slot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(pieces))
     picked = (
         labelled.where(F.length("text") > 0)
@@ -35,7 +38,7 @@ def language_samples(labelled: DataFrame, pieces: int = 256, piece_chars: int =
     rows = (
         labelled.join(F.broadcast(picked), (F.col("lang") == F.col("_lang")) & (F.xxhash64("doc_id") == F.col("_hash")))
         .groupBy("_lang", "_slot")
-        .agg(F.min(F.substring(F.lower("text"), 1, piece_chars)).alias("piece"))
+        .agg(F.min(passage).alias("piece"))
         .orderBy("_lang", "_slot")
         .collect()
     )

@@ -129,6 +129,8 @@ def test_language_of_unseen_texts(spark, nothing):
     data = [(i, text(i), "ab"[i % 2]) for i in range(80)] + [(90, None, "a"), (91, "12 34", None)]
     frame = spark.createDataFrame(data, "doc_id bigint, text string, lang string")
     samples = language_id.language_samples(frame.where("doc_id < 40"))
+    long = spark.createDataFrame([(i, "a" * 5000 + "b" * 5000, "xx") for i in range(3)], "doc_id bigint, text string, lang string")
+    assert len(language_id.language_samples(long.withColumn("text", F.concat("text", "doc_id")))["xx"]) == 3 * 400 + 2
     found = rows(language_id.identify_languages(frame, samples, F.lit(False)))
     assert all(found[i].lang_pred == "ab"[i % 2] for i in range(40, 80))
     assert {found[i].lang_pred for i in (90, 91)} == {"und"}
