@@ -110,7 +110,10 @@ class Tree:
 
 
 def planted(rows: DataFrame) -> DataFrame:
-    """Cover trees over the rows ``id, label, embedding``, stored as ``ids, labels, points, nodes``."""
+    """Cover trees over the rows ``id, label, embedding``, stored as ``ids, labels, points, nodes, width``.
+
+    Points take as few bytes an entry as they fit in, their ``width``.
+    """
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,10 +123,12 @@ def planted(rows: DataFrame) -> DataFrame:
                 labels, points = part.column("label").to_numpy()[once], scaled(part.column("embedding"), 256)[once]
                 square = np.square(points.astype(float)).sum(1)
                 order, nodes = cover_tree(np.column_stack([points, np.sqrt(square.max() - square)]))
+                width = next(w for w in (2, 4, 8) if np.abs(points).max(initial=0) < 2 ** (8 * w - 1))
+                points = points.astype(f"i{width}")
                 arrays = {"ids": ids[order], "labels": labels[order], "points": points[order], "nodes": nodes}
-                yield pa.RecordBatch.from_pydict({name: [a.tobytes()] for name, a in arrays.items()})
+                yield pa.RecordBatch.from_pydict({name: [a.tobytes()] for name, a in arrays.items()} | {"width": pa.array([width], pa.int32())})
 
-    schema = "ids binary, labels binary, points binary, nodes binary"
+    schema = "ids binary, labels binary, points binary, nodes binary, width int"
     return write_table(rows.mapInArrow(plant, schema), run_folder(rows.sparkSession, "trees"))
 
 
@@ -132,7 +137,7 @@ def searched(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
 
     ``anchors`` has ``id, label, embedding`` and ``windows``, an array of structs ``wanted, low,
     high``. Only rows with the anchor's label count, or only others; the anchor itself never does.
-    Anchors are packed into blocks, and each block goes to each tree, so that a task holds one of
+    Anchors are packed into blocks, and each block meets each tree, so that a task holds one of
     both at a time.
     """
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +145,8 @@ def searched(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
             for row in range(batch.num_rows):
                 read = lambda name, kind: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
                 ids = read("ids", np.int64)
-                tree = Tree(ids, read("labels", np.int64), read("points", np.int64).reshape(len(ids), -1), read("nodes", float).reshape(-1, 6))
+                points = read("points", f"i{batch.column('width')[row]}").astype(np.int64).reshape(len(ids), -1)
+                tree = Tree(ids, read("labels", np.int64), points, read("nodes", float).reshape(-1, 6))
                 block = unpacked(batch.column("block")[row]).combine_chunks()
                 vectors, hits = scaled(block.column("embedding").combine_chunks(), 256), []
                 for vector, anchor, label, windows in zip(vectors, *(block.column(c).to_pylist() for c in ("id", "label", "windows"))):
@@ -152,7 +158,8 @@ def searched(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
                     [pa.array(c, pa.int64()) for c in (zip(*hits) if hits else [[]] * 4)], ["anchor_id", "wanted", "id", "score"]
                 )
 
-    met = each_with_each(trees, packed(anchors, PER_BLOCK), trees.count())
+    tasks = min(trees.count(), int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    met = each_with_each(trees, packed(anchors, PER_BLOCK), tasks)
     return met.mapInArrow(look, HITS)
 
 

@@ -35,9 +35,12 @@ def unpacked(block: pa.BinaryScalar) -> pa.Table:
 def each_with_each(held: DataFrame, sent: DataFrame, keys: int) -> DataFrame:
     """Every block of ``held`` beside every block of ``sent``.
 
-    The held blocks are dealt over ``keys`` keys by their first column, and each sent block is
-    copied to every key; ``sent`` should be the smaller side.
+    The held blocks are dealt over ``keys`` tasks, and each sent block is copied to every task;
+    ``sent`` should be the smaller side. The copies only ever travel between executors: their
+    size before copying would let them pass for a small table that the driver can hand out.
     """
-    meeting = F.explode(F.sequence(F.lit(0), F.lit(max(1, keys) - 1)))
-    at = F.pmod(F.xxhash64(held.columns[0]), F.lit(max(1, keys))).cast("int")
-    return held.withColumn("_key", at).join(sent.withColumn("_key", meeting), "_key").drop("_key")
+    keys = max(1, keys)
+    meeting = F.explode(F.sequence(F.lit(0), F.lit(keys - 1)))
+    at = F.pmod(F.xxhash64(held.columns[0]), F.lit(keys)).cast("int")
+    held = held.withColumn("_key", at).repartitionById(keys, F.col("_key"))
+    return held.join(sent.withColumn("_key", meeting).repartitionById(keys, F.col("_key")).hint("merge"), "_key").drop("_key")
