@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from itertools import product
 
 import pyarrow as pa
 
+from quarry.operators import coincidence
 from quarry.operators.blocks import each_with_each, packed, unpacked
 
 
@@ -20,3 +22,18 @@ def test_copied_blocks_are_not_broadcast(spark):
     rows = lambda block: unpacked(pa.scalar(bytes(block), pa.binary())).column("id").to_pylist()
     found = [pair for row in met.collect() for pair in product(rows(row.block40), rows(row.block30))]
     assert sorted(found) == list(product(range(40), range(30)))
+
+
+def test_coinciding_authors_are_counted_where_they_are_found(spark, monkeypatch):
+    monkeypatch.setattr(coincidence, "PAIRS_PER_TASK", 10)
+    start = datetime(2026, 6, 1)
+    posts = [(i % 11, start + timedelta(seconds=i * 7 % 60), f"#t{i % 5} #t{i % 3}") for i in range(80)]
+    found = coincidence.coordinated_authors(spark.createDataFrame(posts, "author_id bigint, posted_at timestamp, text string"))
+    above_join = plan_of(found).split("SortMergeJoin")[0]
+    assert "Exchange" not in above_join
+    tags: dict[tuple[int, int], set[str]] = {}
+    for a, at, text in posts:
+        for b, then, other in posts:
+            if a < b and abs((at - then).total_seconds()) <= 10:
+                tags.setdefault((a, b), set()).update(set(text.split()) & set(other.split()))
+    assert {(r.author_a, r.author_b): r.n_tags for r in found.collect()} == {p: len(t) for p, t in tags.items() if len(t) > 1}
