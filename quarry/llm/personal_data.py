@@ -199,17 +199,26 @@ def rewritten(number: Column) -> tuple[list[Column], list[Column]]:
     return right, other
 
 
-def examples(documents: DataFrame, most_documents: int) -> DataFrame:
-    """Numbers from at most ``most_documents`` texts with a digit, with ``label`` 1 for personal ones.
+def confirmed_numbers(documents: DataFrame) -> DataFrame:
+    """Every number of which the strict formats know what it is, once with its surroundings: ``source, s``."""
+    frame = with_base_spans(documents.where(F.col("text").rlike("[0-9]")).select("text"))
+    glued = F.filter(matches(F.col("_text"), "[0-9]{7,19}+"), lambda m: m["before"].rlike(r"\p{L}$") | m["after"].rlike(r"^\p{L}"))
+    frame = frame.withColumn("_identifier", glued)
+    known = F.array(*(
+        F.transform(f"_{k}", lambda m: F.struct(F.lit(k).alias("source"), m["found"].alias("found"), m["before"].alias("before"), m["after"].alias("after")))
+        for k in ("card", "phone", "ip", "identifier")
+    ))
+    found = frame.select(F.explode(F.flatten(known)).alias("m")).select("m.*").distinct()
+    return found.select("source", F.struct("found", "before", "after").alias("s"))
+
 
-    Texts are chosen by a hash of the text before their numbers are read. Numbers of which no
-    strict format knows what they are take no part.
+def examples(documents: DataFrame) -> DataFrame:
+    """Examples from the numbers of all texts: ``label`` (1 for personal ones), ``kind, fold, values`` and their ``weight``.
+
+    Numbers of which no strict format knows what they are take no part. Examples with equal
+    features are one row that weighs as many, so the rows are as many as there are ways to write
+    numbers, however many texts there are.
     """
-    order = F.xxhash64("text")
-    digests = documents.where(F.col("text").rlike("[0-9]")).select(order.alias("_order"))
-    chosen = digests.distinct().orderBy("_order").limit(most_documents)
-    sample = documents.select("text", order.alias("_order")).join(F.broadcast(chosen), "_order", "left_semi").dropDuplicates(["_order"])
-    frame = with_base_spans(sample.select("text"))
     example = lambda kind, text, label: F.struct(
         F.lit(KINDS.index(kind)).alias("kind"), text.alias("number"), F.lit(label).alias("label")
     )
@@ -225,12 +234,7 @@ def examples(documents: DataFrame, most_documents: int) -> DataFrame:
             return F.array(*(example(kind, n, 1.0) for n in right), example(kind, F.concat(fours(" "), F.lit(" 12")), 0.0))
         return F.array(*(example(k, number, 0.0) for k in KINDS))
 
-    glued = F.filter(matches(F.col("_text"), "[0-9]{7,19}+"), lambda m: m["before"].rlike(r"\p{L}$") | m["after"].rlike(r"^\p{L}"))
-    frame = frame.withColumn("_identifier", glued)
-    known = F.array(*(
-        F.transform(f"_{k}", lambda m: F.struct(F.lit(k).alias("source"), m.alias("s"))) for k in ("card", "phone", "ip", "identifier")
-    ))
-    rows = frame.select(F.explode(F.flatten(known)).alias("m")).select("m.source", "m.s")
+    rows = write_table(confirmed_numbers(documents), run_folder(documents.sparkSession, "confirmed-numbers"))
     every = [
         rows.where(F.col("source") == k).select("s", F.explode(bind(F.col("s.found"), lambda found: told(k, found))).alias("e"))
         for k in ("card", "phone", "ip", "identifier")
@@ -239,7 +243,8 @@ def examples(documents: DataFrame, most_documents: int) -> DataFrame:
     rows = rows.where(F.length(digits(F.col("e.number"))) > 0)
     values = features(F.col("e.number"), F.regexp_replace("s.before", r"[+(]$", " "), F.col("s.after"))
     fold = F.pmod(F.xxhash64("s.found"), F.lit(10)) / 10
-    return rows.select(F.col("e.label").alias("label"), F.col("e.kind").alias("kind"), fold.alias("fold"), values.alias("values"))
+    told_apart = rows.select(F.col("e.label").alias("label"), F.col("e.kind").alias("kind"), fold.alias("fold"), values.alias("values"))
+    return told_apart.groupBy("label", "kind", "fold", "values").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def tree_nodes(node) -> tuple:
@@ -303,21 +308,21 @@ class NumberModel:
         return bind(every, lambda found: scan(found, edge(0), step, f"array<{one}>"))
 
 
-def learn_numbers(documents: DataFrame, most_documents: int = 4000, precision: float = 0.99) -> NumberModel:
-    """Fit the trees on a bounded sample and set each kind's threshold on the part they have not seen.
+def learn_numbers(documents: DataFrame, precision: float = 0.99) -> NumberModel:
+    """Fit the trees on the numbers of all documents and set each kind's threshold on the part they have not seen.
 
     The threshold is the lowest score from which at least ``precision`` of the proposals are
     right. Without examples of both answers no number is added to the strict formats.
     """
     path = run_folder(documents.sparkSession, "number-examples")
-    rows = write_table(examples(documents, most_documents).coalesce(4), path)
-    fit = rows.where("fold < 0.7").select("label", array_to_vector(F.concat("values", F.array(F.col("kind").cast("double")))).alias("features"))
+    rows = write_table(examples(documents), path).coalesce(4)
+    fit = rows.where("fold < 0.7").select("label", "weight", array_to_vector(F.concat("values", F.array(F.col("kind").cast("double")))).alias("features"))
     if fit.select("label").distinct().count() < 2:
         return NumberModel()
-    model = NumberModel(GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7).fit(fit))
+    model = NumberModel(GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7, weightCol="weight").fit(fit))
     score = F.when(F.col("kind") == 0, model.scores("array(values)", 0)[0]).otherwise(model.scores("array(values)", 1)[0])
     levels = rows.where("fold >= 0.7").withColumn("score", score).where("score is not null")
-    levels = levels.groupBy("kind", F.floor(F.col("score") * 50).alias("level")).agg(F.sum("label"), F.count(F.lit(1)))
+    levels = levels.groupBy("kind", F.floor(F.col("score") * 50).alias("level")).agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
     thresholds: dict[int, float] = {}
     found: dict[int, list[float]] = {}
     for kind, level, right, n in sorted(levels.collect(), key=lambda r: -r[1]):

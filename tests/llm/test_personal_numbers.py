@@ -83,3 +83,11 @@ def test_clashing_columns_and_repeated_rows(spark, model):
     frame = spark.createDataFrame([(1, "+1 555 010 0199", 5, 6)] * 2 + [(None, None, 5, 6)], "doc_id int, text string, spans int, _text int")
     rows = personal_data.personal_spans(frame, model).select("doc_id", "_text", F.size("spans").alias("n")).collect()
     assert sorted(map(tuple, rows), key=str) == [(1, 6, 1), (1, 6, 1), (None, 6, 0)]
+
+
+def test_numbers_of_all_texts_are_learned_from(spark):
+    number = F.format_string("call +1 555 %03d %04d", (F.col("id") % 1000).cast("int"), F.col("id").cast("int"))
+    texts = spark.range(5000).select(F.col("id").alias("doc_id"), number.alias("text"))
+    learned = personal_data.examples(texts).where("label = 1").agg(F.sum("weight")).first()[0]
+    ways, _ = personal_data.rewritten(F.lit("1 555 010 0199"))
+    assert learned == 5000 * len(ways)
