@@ -11,17 +11,24 @@ Two exact rewrites keep the self-join cheap:
   squares ``q``. Then ``sum(x*y) = sum(s_a*s_b)``, ``sum(x*x) = sum(q_a*c_b)``,
   ``sum(y*y) = sum(c_a*q_b)`` and ``n_pairs = sum(c_a*c_b)``.
 * A user with many movies yields a quadratic number of pairs in one join key. Such users
-  are salted: side a of the user's movies is spread over ``ceil(d / rows_per_task)``
-  buckets and side b is replicated into each, so the user's pairs are produced by many
-  tasks instead of one. The per-user movie counts come from the data itself.
+  are salted: side a of the user's movies is spread over several buckets and side b is
+  replicated into each, so the user's pairs are produced by many tasks instead of one.
+
+The number of tasks follows from the number of pairs, which is counted first, so that the pairs
+a task holds at once stay as many however large the log is.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: Movie pairs of single users that one task joins and sums up.
+PAIRS_PER_TASK = 2_000_000
+
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """Non-null ratings reduced per (user, movie): ``user_id, movie_id, c, s, q``."""
@@ -38,15 +45,6 @@ def _score(sxy: Column, sxx: Column, syy: Column) -> Column:
     return F.when(den != 0, sxy / den).otherwise(F.lit(0.0))
 
 
-def _pair_sums(joined: DataFrame) -> DataFrame:
-    return joined.groupBy("movie_a", "movie_b").agg(
-        F.sum(F.col("s_a") * F.col("s_b")).alias("sxy"),
-        F.sum(F.col("q_a") * F.col("c_b")).alias("sxx"),
-        F.sum(F.col("c_a") * F.col("q_b")).alias("syy"),
-        F.sum(F.col("c_a") * F.col("c_b")).alias("n_pairs"),
-    )
-
-
 def _side(cells: DataFrame, tag: str) -> DataFrame:
     return cells.select(
         "user_id",
@@ -75,33 +73,34 @@ def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitio
     return pair_scores(rating_cells(ratings), rows_per_task)
 
 
-def rated_pairs(cells: DataFrame, rows_per_task: int = 2000) -> DataFrame:
-    """Both cells of every movie pair of every user; users with many movies are salted."""
-    per_user = Window.partitionBy("user_id")
-    cells = cells.withColumn("_d", F.count(F.lit(1)).over(per_user)).withColumn(
-        "_k", F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(rows_per_task))).cast("int")
-    )
-    # Light users join on user alone and reuse the partitioning by user of the window.
-    light = cells.where(F.col("_k") == 1)
-    la, lb = _side(light, "a"), _side(light, "b")
-    light_pairs = la.join(lb, (la["user_id"] == lb["user_id"]) & (la["movie_a"] < lb["movie_b"]))
-    # Heavy users are split over salt buckets on side a and replicated on side b.
-    heavy = cells.where(F.col("_k") > 1)
-    ha = _side(heavy, "a").withColumn("_salt", F.pmod(F.xxhash64("movie_a"), F.col("_k")).cast("int"))
-    hb = _side(heavy, "b").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
-    heavy_pairs = ha.join(
-        hb,
-        (ha["user_id"] == hb["user_id"]) & (ha["_salt"] == hb["_salt"]) & (ha["movie_a"] < hb["movie_b"]),
-    )
-    cols = ["movie_a", "movie_b", "c_a", "s_a", "q_a", "c_b", "s_b", "q_b"]
-    return light_pairs.select(*[la[c] if c.endswith("_a") else lb[c] for c in cols]).unionByName(
-        heavy_pairs.select(*[ha[c] if c.endswith("_a") else hb[c] for c in cols])
+def summed_pairs(cells: DataFrame, rows_per_task: int, sums: dict[str, Column]) -> DataFrame:
+    """``sums`` over the common raters of every movie pair: ``movie_a, movie_b`` and their names.
+
+    The sums are of columns of both cells, ``c_a, s_a, q_a, c_b, s_b, q_b``. Users with many
+    movies are salted. Each task first sums up its own pairs.
+    """
+    pairs = F.col("_d") * (F.col("_d") - 1) / 2
+    counts = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+    total = counts.agg(F.sum(pairs)).first()[0] or 0
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(total / PAIRS_PER_TASK))
+    cells = cells.withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy("user_id"))).withColumn(
+        "_k", F.ceil(F.greatest(F.lit(1), F.col("_d") / rows_per_task, pairs / PAIRS_PER_TASK)).cast("int")
     )
+    task = F.pmod(F.xxhash64("user_id", "_salt"), F.lit(tasks)).cast("int")
+    a = _side(cells, "a").withColumn("_salt", F.pmod(F.xxhash64("movie_a"), F.col("_k")).cast("int"))
+    b = _side(cells, "b").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
+    a, b = (side.withColumn("_task", task).drop("_k").repartitionById(tasks, F.col("_task")) for side in (a, b))
+    both = a.join(b.hint("merge"), ["_task", "user_id", "_salt"]).where("movie_a < movie_b")
+    own = both.groupBy("_task", "movie_a", "movie_b").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    return own.repartition(tasks, "movie_a", "movie_b").groupBy("movie_a", "movie_b").agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def pair_scores(cells: DataFrame, rows_per_task: int = 2000) -> DataFrame:
     """Cosine and number of joined rows of every movie pair with common raters."""
-    sums = _pair_sums(rated_pairs(cells, rows_per_task))
+    product = lambda a, b: F.col(f"{a}_a") * F.col(f"{b}_b")
+    sums = summed_pairs(
+        cells, rows_per_task, {"sxy": product("s", "s"), "sxx": product("q", "c"), "syy": product("c", "q"), "n_pairs": product("c", "c")}
+    )
     return sums.select(
         "movie_a", "movie_b", _score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "n_pairs"
     )
@@ -195,7 +194,7 @@ def cooccurrence_lift(ratings: DataFrame) -> DataFrame:
     cells = rating_cells(ratings)
     users = cells.select("user_id").distinct().count()
     raters = cells.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
-    both = rated_pairs(cells).groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_users"))
+    both = summed_pairs(cells, 2000, {"n_users": F.lit(1)})
     for side in ("a", "b"):
         both = both.join(raters.select(F.col("movie_id").alias(f"movie_{side}"), F.col("_n").alias(f"n_{side}")), f"movie_{side}")
     found, expected = F.col("n_users") * F.lit(users), F.col("n_a") * F.col("n_b")

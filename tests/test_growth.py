@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from itertools import product
+from itertools import combinations, product
 
 import pyarrow as pa
+import pytest
 
-from quarry.operators import coincidence
+from quarry.operators import coincidence, similarity
 from quarry.operators.blocks import each_with_each, packed, unpacked
 
 
@@ -24,6 +25,32 @@ def test_copied_blocks_are_not_broadcast(spark):
     assert sorted(found) == list(product(range(40), range(30)))
 
 
+@pytest.fixture
+def ratings(spark):
+    rows = [(user, movie, 1.0 + (user * movie) % 5) for user in range(12) for movie in range(20) if (user + movie) % 3]
+    return spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+
+
+def pairs_of(ratings) -> dict[tuple[int, int], int]:
+    found: dict[tuple[int, int], int] = {}
+    movies: dict[int, list[int]] = {}
+    for row in ratings.collect():
+        movies.setdefault(row.user_id, []).append(row.movie_id)
+    for rated in movies.values():
+        for pair in combinations(sorted(rated), 2):
+            found[pair] = found.get(pair, 0) + 1
+    return found
+
+
+def test_similarity_takes_more_tasks_for_more_pairs(spark, ratings, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 20)
+    expected = pairs_of(ratings)
+    table = similarity.similarity_table(ratings)
+    tasks = -(-sum(expected.values()) // 20)
+    assert "hashpartitioning(movie_a" in plan_of(table) and f", {tasks}), REPARTITION_BY_NUM" in plan_of(table)
+    assert {(r.movie_a, r.movie_b): r.n_pairs for r in table.collect()} == expected
+
+
 def test_coinciding_authors_are_counted_where_they_are_found(spark, monkeypatch):
     monkeypatch.setattr(coincidence, "PAIRS_PER_TASK", 10)
     start = datetime(2026, 6, 1)
