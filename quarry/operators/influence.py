@@ -17,7 +17,8 @@ def influence(adjacency: DataFrame, folder: str, damping: float = 0.85, toleranc
     As edges go both ways, these equations are symmetric once every value is divided by the root of
     the node's neighbours, and the method of conjugate gradients solves them: each step sends
     values along all edges once and stores its vectors in ``folder``. It ends when every node's
-    equation holds to ``tolerance`` of its value.
+    equation holds to ``tolerance`` of its value. Vectors are never broadcast, as the driver would
+    have to gather one in every step.
     """
     links = write_table(edges(adjacency), f"{folder}/edges")
     counts = links.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("n_neighbors"))
@@ -35,10 +36,10 @@ def influence(adjacency: DataFrame, folder: str, damping: float = 0.85, toleranc
     step = 0
     while True:
         sent = (
-            links.join(state.select(F.col("node_id").alias("src"), (F.col("way") / root).alias("part")), "src")
+            links.join(state.select(F.col("node_id").alias("src"), (F.col("way") / root).alias("part")).hint("merge"), "src")
             .groupBy(F.col("dst").alias("node_id")).agg(F.sum("part").alias("got"))
         )
-        moved = state.join(sent, "node_id").withColumn("moved", F.col("way") - damping * F.col("got") / root).drop("got")
+        moved = state.join(sent.hint("merge"), "node_id").withColumn("moved", F.col("way") - damping * F.col("got") / root).drop("got")
         state = write_table(moved, f"{folder}/step-{step % 2}")
         dot = lambda a, b: F.sum(F.col(a) * F.col(b))
         worst, rest, along, across, square = state.agg(

@@ -8,7 +8,7 @@ from itertools import combinations, product
 import pyarrow as pa
 import pytest
 
-from quarry.operators import coincidence, similarity
+from quarry.operators import coincidence, graph, influence, similarity
 from quarry.operators.blocks import each_with_each, packed, unpacked
 
 
@@ -25,6 +25,16 @@ def test_copied_blocks_are_not_broadcast(spark):
     assert sorted(found) == list(product(range(40), range(30)))
 
 
+def test_influence_sends_no_vectors_to_the_driver(spark, scratch, monkeypatch):
+    plans = {}
+    write = influence.write_table
+    monkeypatch.setattr(influence, "write_table", lambda df, path: plans.update({path: plan_of(df)}) or write(df, path))
+    lines = spark.createDataFrame([(1, "1 2 3"), (2, "3 4")], "line_no bigint, line string")
+    assert influence.influence(graph.parse_adjacency(lines), scratch).count() == 4
+    steps = [plan for path, plan in plans.items() if "step-" in path]
+    assert steps and not any("Broadcast" in plan for plan in steps)
+
+
 @pytest.fixture
 def ratings(spark):
     rows = [(user, movie, 1.0 + (user * movie) % 5) for user in range(12) for movie in range(20) if (user + movie) % 3]
@@ -51,6 +61,14 @@ def test_similarity_takes_more_tasks_for_more_pairs(spark, ratings, monkeypatch)
     assert {(r.movie_a, r.movie_b): r.n_pairs for r in table.collect()} == expected
 
 
+def test_lift_takes_more_tasks_for_more_pairs(spark, ratings, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 20)
+    expected = pairs_of(ratings)
+    lifts = similarity.cooccurrence_lift(ratings)
+    assert f", {-(-sum(expected.values()) // 20)}), REPARTITION_BY_NUM" in plan_of(lifts)
+    assert all(expected[r.movie_a, r.movie_b] == r.n_users for r in lifts.collect())
+
+
 def test_coinciding_authors_are_counted_where_they_are_found(spark, monkeypatch):
     monkeypatch.setattr(coincidence, "PAIRS_PER_TASK", 10)
     start = datetime(2026, 6, 1)
