@@ -46,13 +46,9 @@ def _score(sxy: Column, sxx: Column, syy: Column) -> Column:
 
 
 def _side(cells: DataFrame, tag: str) -> DataFrame:
+    values = [name for name in cells.columns if name not in ("user_id", "movie_id", "_d", "_k")]
     return cells.select(
-        "user_id",
-        F.col("movie_id").alias(f"movie_{tag}"),
-        F.col("c").alias(f"c_{tag}"),
-        F.col("s").alias(f"s_{tag}"),
-        F.col("q").alias(f"q_{tag}"),
-        "_k",
+        "user_id", F.col("movie_id").alias(f"movie_{tag}"), *(F.col(name).alias(f"{name}_{tag}") for name in values), "_k"
     )
 
 
@@ -73,12 +69,16 @@ def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitio
     return pair_scores(rating_cells(ratings), rows_per_task)
 
 
-def summed_pairs(cells: DataFrame, rows_per_task: int, sums: dict[str, Column]) -> DataFrame:
+def summed_pairs(
+    cells: DataFrame, rows_per_task: int, sums: dict[str, Column], constants: dict[str, Column] | None = None
+) -> DataFrame:
     """``sums`` over the common raters of every movie pair: ``movie_a, movie_b`` and their names.
 
-    The sums are of columns of both cells, ``c_a, s_a, q_a, c_b, s_b, q_b``. Users with many
-    movies are salted. Each task first sums up its own pairs.
+    The sums are of columns of both cells, such as ``c_a, s_a, q_a, c_b, s_b, q_b``; ``constants``
+    are the same for all raters of a pair. Users with many movies are salted. Each task first
+    sums up its own pairs.
     """
+    constants = constants or {}
     pairs = F.col("_d") * (F.col("_d") - 1) / 2
     counts = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
     total = counts.agg(F.sum(pairs)).first()[0] or 0
@@ -91,8 +91,12 @@ def summed_pairs(cells: DataFrame, rows_per_task: int, sums: dict[str, Column])
     b = _side(cells, "b").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
     a, b = (side.withColumn("_task", task).drop("_k").repartitionById(tasks, F.col("_task")) for side in (a, b))
     both = a.join(b.hint("merge"), ["_task", "user_id", "_salt"]).where("movie_a < movie_b")
-    own = both.groupBy("_task", "movie_a", "movie_b").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    return own.repartition(tasks, "movie_a", "movie_b").groupBy("movie_a", "movie_b").agg(*(F.sum(name).alias(name) for name in sums))
+    own = both.groupBy("_task", "movie_a", "movie_b").agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()), *(F.max(value).alias(name) for name, value in constants.items())
+    )
+    return own.repartition(tasks, "movie_a", "movie_b").groupBy("movie_a", "movie_b").agg(
+        *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in constants)
+    )
 
 
 def pair_scores(cells: DataFrame, rows_per_task: int = 2000) -> DataFrame:
@@ -189,13 +193,15 @@ def cooccurrence_lift(ratings: DataFrame) -> DataFrame:
     """Movie pairs with more common raters than independent ratings would give.
 
     ``lift`` is the number of common raters over the expected one, ``n_a * n_b / users``. Only
-    who rated what counts, so no rating values travel. Returns ``movie_a, movie_b, n_users, lift``.
+    who rated what counts, so no rating values travel. Pairs are far more than ratings, so each
+    rating brings its movie's raters along, and no pair is joined again.
+    Returns ``movie_a, movie_b, n_users, lift``.
     """
-    cells = rating_cells(ratings)
+    cells = rating_cells(ratings).select("user_id", "movie_id")
     users = cells.select("user_id").distinct().count()
-    raters = cells.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
-    both = summed_pairs(cells, 2000, {"n_users": F.lit(1)})
-    for side in ("a", "b"):
-        both = both.join(raters.select(F.col("movie_id").alias(f"movie_{side}"), F.col("_n").alias(f"n_{side}")), f"movie_{side}")
-    found, expected = F.col("n_users") * F.lit(users), F.col("n_a") * F.col("n_b")
-    return both.where(found > expected).select("movie_a", "movie_b", "n_users", (found / expected).alias("lift"))
+    raters = cells.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    both = summed_pairs(
+        cells.join(raters, "movie_id", "left"), 2000, {"n_users": F.lit(1)}, {"expected": F.col("n_a") * F.col("n_b")}
+    )
+    found = F.col("n_users") * F.lit(users)
+    return both.where(found > F.col("expected")).select("movie_a", "movie_b", "n_users", (found / F.col("expected")).alias("lift"))

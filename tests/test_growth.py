@@ -69,6 +69,11 @@ def test_lift_takes_more_tasks_for_more_pairs(spark, ratings, monkeypatch):
     assert all(expected[r.movie_a, r.movie_b] == r.n_users for r in lifts.collect())
 
 
+def test_lift_joins_nothing_to_the_pairs(spark, ratings):
+    lifts = similarity.cooccurrence_lift(ratings)
+    assert "Join" not in plan_of(lifts).split("REPARTITION_BY_NUM")[0]
+
+
 def test_coinciding_authors_are_counted_where_they_are_found(spark, monkeypatch):
     monkeypatch.setattr(coincidence, "PAIRS_PER_TASK", 10)
     start = datetime(2026, 6, 1)
