@@ -8,7 +8,7 @@ from itertools import combinations, product
 import pyarrow as pa
 import pytest
 
-from quarry.operators import coincidence, graph, influence, similarity
+from quarry.operators import coincidence, factorization, graph, influence, similarity
 from quarry.operators.blocks import each_with_each, packed, unpacked
 
 
@@ -74,6 +74,17 @@ def test_lift_joins_nothing_to_the_pairs(spark, ratings):
     assert "Join" not in plan_of(lifts).split("REPARTITION_BY_NUM")[0]
 
 
+def test_ratings_are_split_without_joins(spark):
+    start = datetime(2026, 6, 1)
+    rows = [(user, movie, 3.0, start + timedelta(days=movie // 2)) for user in range(4) for movie in range(3 + user)]
+    rows += [(None, movie, 3.0, start) for movie in range(6)]
+    table = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at timestamp")
+    train, test = factorization.holdout_latest(table)
+    assert "Join" not in plan_of(train) + plan_of(test)
+    assert sorted((r.user_id, r.movie_id) for r in test.collect()) == [(2, 4), (3, 5)]
+    assert train.count() == len(rows) - 2
+
+
 def test_coinciding_authors_are_counted_where_they_are_found(spark, monkeypatch):
     monkeypatch.setattr(coincidence, "PAIRS_PER_TASK", 10)
     start = datetime(2026, 6, 1)
