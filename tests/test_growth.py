@@ -85,6 +85,16 @@ def test_ratings_are_split_without_joins(spark):
     assert train.count() == len(rows) - 2
 
 
+def test_settled_users_meet_no_other_movies(spark, monkeypatch):
+    # Made-up ratings: all users agree, so the best-rated movies suit everyone.
+    log = [(user, movie, 1.0 + movie / 10) for user in range(30) for movie in range(40) if (user + movie) % 4]
+    table = spark.createDataFrame(log, "user_id bigint, movie_id bigint, rating double")
+    monkeypatch.setattr(factorization, "each_with_each", None)
+    got = factorization.recommend_unseen(factorization.fit(table), table.select("user_id", "movie_id"), k=3, movies_at_once=20)
+    found = {(r.user_id, r.rank): r.movie_id for r in got.collect()}
+    assert found == {(u, i + 1): m for u in range(30) for i, m in enumerate([m for m in range(39, -1, -1) if (u + m) % 4 == 0][:3])}
+
+
 def test_coinciding_authors_are_counted_where_they_are_found(spark, monkeypatch):
     monkeypatch.setattr(coincidence, "PAIRS_PER_TASK", 10)
     start = datetime(2026, 6, 1)
