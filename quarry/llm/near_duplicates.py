@@ -6,7 +6,8 @@ keeps its first arrival. Two signatures then agree in a register with the docume
 probability Jaccard similarity. A document that repeats shingles has a second signature in which
 all weigh the same, so that it also agrees with documents that have the same shingles in other
 numbers. Documents whose signatures agree in a whole band, and in enough registers with equal
-weights, are candidates; their shingle sets decide.
+weights, are candidates; their shingle sets decide. Where a band's documents are not joined by
+that, those that share one of their rarest shingles are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ WIDTH = 5
 #: A sketch keeps some bits of each of the first registers, 64 registers to an integer. At a
 #: similarity of 0.8, 60 registers differ on average, over 91 in one pair of a hundred thousand.
 SKETCH_REGISTERS, SKETCH_BITS, MOST_DIFFERENT = 320, 4, 91
+#: Shingles are counted by the last bits of their hashes.
+SLOTS = 1 << 18
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -159,18 +162,81 @@ def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def shingled(
-    documents: DataFrame, pairs: DataFrame, store: Callable[[DataFrame, str], DataFrame], broadcast_ids: int = 2_000_000
+    documents: DataFrame, ids: DataFrame, store: Callable[[DataFrame, str], DataFrame], broadcast_ids: int = 2_000_000
 ) -> DataFrame:
-    """The stored shingle sets of all documents in ``pairs``.
+    """The stored shingle sets of the documents whose ``doc_id`` is in ``ids``.
 
     Up to ``broadcast_ids`` ids, some tens of megabytes, are broadcast so that no text is
     shuffled; beyond that the texts are joined by id.
     """
-    ids = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    ids = store(ids.distinct(), "compared")
     side = F.broadcast(ids) if ids.count() <= broadcast_ids else ids
     return store(shingle_sets(documents.select("doc_id", "text").join(side, "doc_id", "left_semi")), "shingles")
 
 
+def shingle_levels(sets: DataFrame) -> np.ndarray:
+    """How many shingles fall into each slot, as eight times the binary logarithm; 0 for at most one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy() & (SLOTS - 1), minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    counts = sets.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = counts.where("n > 1").toArrow()
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[found["slot"].to_numpy()] = np.minimum(np.round(8 * np.log2(found["n"].to_numpy())), 255)
+    return levels
+
+
+def rare_shingles(sets: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of each text: ``shingle, id, own, size, rest``.
+
+    All texts order their shingles alike, rare ones first; ``rest`` counts those from this one on.
+    The first shingle that two texts share bounds what they have in common by the smaller
+    ``rest``, so shingles whose ``rest`` is below ``least`` of the text are left out, as are
+    those that no other text has.
+    """
+    levels = shingle_levels(sets)
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            owner, level = np.repeat(np.arange(len(sizes)), sizes), levels[values & (SLOTS - 1)]
+            by = np.lexsort((values, level, owner))
+            rest = np.cumsum(sizes)[owner] - np.arange(len(values))
+            kept = np.flatnonzero((rest >= least * sizes[owner]) & (level[by] > 0))
+            rows = pa.array(owner[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values[by[kept]]), batch.column("id").take(rows), batch.column("own").take(rows),
+                 pa.array(sizes[owner[kept]].astype(np.int64)), pa.array(rest[kept])],
+                ["shingle", "id", "own", "size", "rest"],
+            )
+
+    return sets.select("id", "own", "shingles").mapInArrow(order, "shingle int, id bigint, own bigint, size bigint, rest bigint")
+
+
+def pairs_apart(sets: DataFrame, least: float, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs ``a, b`` of texts in different groups ``own``, with all whose similarity is ``least`` or more.
+
+    A text that just misses a large group of near copies has more rare shingles than a link
+    allows, so it meets only members that share one of these, not the whole group.
+    """
+    cells = store(rare_shingles(sets, least), "rare")
+    counts = cells.groupBy("shingle", "own").agg(F.count(F.lit(1)).alias("_n"))
+    main = counts.groupBy("shingle").agg(F.max(F.struct("_n", "own")).alias("_top"), F.count(F.lit(1)).alias("_groups"))
+    cells = store(cells.join(main.where("_groups > 1").select("shingle", F.col("_top.own").alias("main")), "shingle"), "open")
+    apart = cells.where("own != main").select(*(F.col(c).alias(f"_{c}") for c in ("shingle", "id", "own", "size", "rest")))
+    other = (F.col("own") != F.col("_own")) & ((F.col("own") == F.col("main")) | (F.col("id") < F.col("_id")))
+    common = F.least("rest", "_rest")
+    enough = common >= least * (F.col("size") + F.col("_size") - common)
+    pairs = cells.join(apart, (F.col("shingle") == F.col("_shingle")) & other & enough)
+    return pairs.select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(
     documents: DataFrame, least: float = 0.8, bands: int = 40, band_size: int = 8, first_compared: int = 4
 ) -> DataFrame:
@@ -178,9 +244,9 @@ def near_duplicate_groups(
 
     Groups are the connected components of links with a similarity of ``least`` or more.
     Documents with the same words are one text from the start. Each text is first compared with
-    ``first_compared`` of the smallest ids in its bands' buckets, which joins most groups; texts
-    of a bucket that are still in different groups are then all compared with each other. So every candidate
-    pair is either linked through its group or compared. Two documents of similarity 0.8 share
+    ``first_compared`` of the smallest ids in its bands' buckets, which joins most groups. Texts
+    whose buckets still hold different groups are then compared wherever their rarest shingles allow
+    a link. So every candidate pair is linked through its group, compared or too different. Two documents of similarity 0.8 share
     a band with a probability of 0.9993, while those that share a passage seldom do. Null texts
     and texts without words are alone in their groups. Ids are unique; rows with a null id are
     left out. ``bands * band_size`` is at least ``SKETCH_REGISTERS``.
@@ -204,31 +270,18 @@ def near_duplicate_groups(
     led = led.join(described.select(F.col("_id").alias("a"), F.col("about").alias("_a")), "a")
     led = led.join(described.select(F.col("_id").alias("b"), F.col("about").alias("_b")), "b")
     led = store(led.where(alike(F.col("_a"), F.col("_b"), least)).select("a", "b"), "led")
-    links = store(verified(led, shingled(documents, led, store), least), "links")
+    links = store(verified(led, shingled(documents, led.select(F.explode(F.array("a", "b")).alias("doc_id")), store), least), "links")
     group = store(components(links), "groups")
 
     placed = buckets.join(group, buckets["id"] == group["node"], "left").select(
         "band", "id", F.coalesce("component", "id").alias("own")
     )
     placed = store(placed, "placed")
-    sizes = placed.groupBy("band", "own").agg(F.count(F.lit(1)).alias("_n"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("_n", "own")).alias("_top"), F.count(F.lit(1)).alias("_groups"))
-    split = store(main.where("_groups > 1").select("band", F.col("_top.own").alias("main")), "split")
-    known = distinct.select(F.col("id").alias("_id"), "about", "bands")
-    open_cells = store(placed.join(split, "band").join(known, F.col("id") == F.col("_id")).drop("_id"), "open")
-    apart = open_cells.where("own != main").select(
-        F.col("band").alias("_band"), F.col("id").alias("_id"), F.col("own").alias("_own"), F.col("about").alias("_about"),
-        F.col("bands").alias("_bands"),
-    )
-    other = (F.col("own") != F.col("_own")) & ((F.col("own") == F.col("main")) | (F.col("id") < F.col("_id")))
-    # Texts that share several bands are paired in one of them only.
-    once = F.col("band") == F.array_min(F.array_intersect("bands", "_bands"))
-    pairs = open_cells.join(
-        apart, (F.col("band") == F.col("_band")) & other & alike(F.col("about"), F.col("_about"), least) & once
-    )
-    pairs = pairs.select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b"))
-    pairs = store(pairs.join(led, ["a", "b"], "left_anti"), "pairs")
-    more = store(verified(pairs, shingled(documents, pairs, store), least), "more-links")
+    split = placed.groupBy("band").agg(F.min("own").alias("_low"), F.max("own").alias("_high")).where("_low != _high")
+    apart = store(placed.join(split, "band", "left_semi").select("id", "own").distinct(), "apart")
+    sets = shingled(documents, apart.select(F.col("id").alias("doc_id")), store)
+    pairs = store(pairs_apart(sets.join(apart, "id"), least, store), "pairs")
+    more = store(verified(pairs, sets, least), "more-links")
     if not more.isEmpty():
         group = store(components(links.unionByName(more)), "groups")
 

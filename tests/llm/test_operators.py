@@ -267,6 +267,29 @@ def test_near_duplicates_with_repeated_passages(spark):
     assert {k: r.group_id for k, r in groups.items()} == {k: k - k % 2 for k in range(len(texts))}
 
 
+def test_near_duplicates_compare_few_texts_with_a_large_group(spark, monkeypatch):
+    # Made-up copies of one text: some are close to it, some just miss it, some are close to a single copy.
+    base = [f"{w}{i}" for i, w in enumerate(prose(1200, 150).split())]
+    changed = lambda i, places: " ".join(f"new{i}x{k}" if k in places else w for k, w in enumerate(base))
+    texts = [changed(i, {5 + i % 140} if i else ()) for i in range(200)]
+    texts += [changed(i, {5 + i % 30 + 35 * k for k in range(4)}) for i in range(200, 260)]
+    for i in range(10):
+        texts.append(changed(300 + i, {10 + i, 50 + i, 90 + i}))
+        texts.append(changed(300 + i, {10 + i, 30 + i, 50 + i, 90 + i, 120 + i}))
+    sets = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if expected[a] != expected[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, kept = max(expected[a], expected[b]), min(expected[a], expected[b])
+                expected = [kept if group == old else group for group in expected]
+    compared, verified = [], near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, *more: compared.append(pairs.count()) or verified(pairs, *more))
+    groups = rows(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [groups[i].group_id for i in range(len(texts))] == expected
+    assert sum(compared) < 6 * len(texts)
+
+
 def test_chats_with_very_long_texts(spark):
     long = F.repeat(F.lit("a"), 20_000_001)
     said = lambda start, end: F.concat(F.lit(start), long, F.lit(end))
