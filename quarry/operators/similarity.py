movie_cooccurrence_lift: reduce the rating log once

Symptom: the query wrote 750 MB of shuffle data for 0.05 GB of ratings.
Evidence: users, movie pairs, raters and the join itself each reduced the log to who rated what, with a shuffle of 43 MB every time but one.
Fix: who rated what is stored once in the run's shared folder (28 MB here), and users and pairs are counted from it in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1303 -> 1271 s, shuffle 8.04 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.83 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 7720 -> 5323 s, shuffle 48.93 -> 37.89 GB, spill 3.30 -> 2.45 GB, read 5.83 -> 4.98 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 1141 -> 1007 MB; with hot keys, at 1 GB of input CPU 1163 -> 1140 s, shuffle 8.04 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.83 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -22,10 +22,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.sources.sinks import run_folder, write_table
+
 #: Movie pairs of single users that one task joins and sums up.
 PAIRS_PER_TASK = 2_000_000
 
@@ -69,22 +71,29 @@ def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitio
     return pair_scores(rating_cells(ratings), rows_per_task)
 
 
+def _pairs(movies: Column) -> Column:
+    return movies * (movies - 1) / 2
+
+
+def rated_pairs(cells: DataFrame) -> Row:
+    """How many ``users`` have cells, and the number of ``pairs`` of their movies."""
+    counts = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+    return counts.agg(F.count(F.lit(1)).alias("users"), F.sum(_pairs(F.col("_d"))).alias("pairs")).first()
+
+
 def summed_pairs(
-    cells: DataFrame, rows_per_task: int, sums: dict[str, Column], constants: dict[str, Column] | None = None
+    cells: DataFrame, rated: Row, rows_per_task: int, sums: dict[str, Column], constants: dict[str, Column] | None = None
 ) -> DataFrame:
     """``sums`` over the common raters of every movie pair: ``movie_a, movie_b`` and their names.
 
     The sums are of columns of both cells, such as ``c_a, s_a, q_a, c_b, s_b, q_b``; ``constants``
-    are the same for all raters of a pair. Users with many movies are salted. Each task first
-    sums up its own pairs.
+    are the same for all raters of a pair. ``rated`` is what :func:`rated_pairs` says of the cells.
+    Users with many movies are salted. Each task first sums up its own pairs.
     """
     constants = constants or {}
-    pairs = F.col("_d") * (F.col("_d") - 1) / 2
-    counts = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
-    total = counts.agg(F.sum(pairs)).first()[0] or 0
-    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(total / PAIRS_PER_TASK))
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil((rated.pairs or 0) / PAIRS_PER_TASK))
     cells = cells.withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy("user_id"))).withColumn(
-        "_k", F.ceil(F.greatest(F.lit(1), F.col("_d") / rows_per_task, pairs / PAIRS_PER_TASK)).cast("int")
+        "_k", F.ceil(F.greatest(F.lit(1), F.col("_d") / rows_per_task, _pairs(F.col("_d")) / PAIRS_PER_TASK)).cast("int")
     )
     task = F.pmod(F.xxhash64("user_id", "_salt"), F.lit(tasks)).cast("int")
     a = _side(cells, "a").withColumn("_salt", F.pmod(F.xxhash64("movie_a"), F.col("_k")).cast("int"))
@@ -103,7 +112,8 @@ def pair_scores(cells: DataFrame, rows_per_task: int = 2000) -> DataFrame:
     """Cosine and number of joined rows of every movie pair with common raters."""
     product = lambda a, b: F.col(f"{a}_a") * F.col(f"{b}_b")
     sums = summed_pairs(
-        cells, rows_per_task, {"sxy": product("s", "s"), "sxx": product("q", "c"), "syy": product("c", "q"), "n_pairs": product("c", "c")}
+        cells, rated_pairs(cells), rows_per_task,
+        {"sxy": product("s", "s"), "sxx": product("q", "c"), "syy": product("c", "q"), "n_pairs": product("c", "c")},
     )
     return sums.select(
         "movie_a", "movie_b", _score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "n_pairs"
@@ -194,14 +204,15 @@ def cooccurrence_lift(ratings: DataFrame) -> DataFrame:
 
     ``lift`` is the number of common raters over the expected one, ``n_a * n_b / users``. Only
     who rated what counts, so no rating values travel. Pairs are far more than ratings, so each
-    rating brings its movie's raters along, and no pair is joined again.
+    rating brings its movie's raters along, and no pair is joined again. Who rated what is stored
+    once, as users, raters and pairs are all counted from it.
     Returns ``movie_a, movie_b, n_users, lift``.
     """
-    cells = rating_cells(ratings).select("user_id", "movie_id")
-    users = cells.select("user_id").distinct().count()
+    cells = write_table(rating_cells(ratings).select("user_id", "movie_id"), run_folder(ratings.sparkSession, "rated-movies"))
+    rated = rated_pairs(cells)
     raters = cells.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     both = summed_pairs(
-        cells.join(raters, "movie_id", "left"), 2000, {"n_users": F.lit(1)}, {"expected": F.col("n_a") * F.col("n_b")}
+        cells.join(raters, "movie_id", "left"), rated, 2000, {"n_users": F.lit(1)}, {"expected": F.col("n_a") * F.col("n_b")}
     )
-    found = F.col("n_users") * F.lit(users)
+    found = F.col("n_users") * F.lit(rated.users)
     return both.where(found > F.col("expected")).select("movie_a", "movie_b", "n_users", (found / F.col("expected")).alias("lift"))

@@ -74,6 +74,19 @@ def test_lift_joins_nothing_to_the_pairs(spark, ratings):
     assert "Join" not in plan_of(lifts).split("REPARTITION_BY_NUM")[0]
 
 
+def test_lift_reduces_the_log_once(spark, ratings):
+    plan = plan_of(similarity.cooccurrence_lift(ratings))
+    assert "parquet" in plan and "ExistingRDD" not in plan and "LocalTableScan" not in plan
+
+
+def test_lift_counts_unknown_users_but_pairs_none_of_their_movies(spark):
+    log = [(1, 1, 2.0), (1, 1, 4.0), (1, 2, 3.0), (2, 1, 1.0), (2, 2, 1.0), (3, 3, 5.0), (4, 3, 5.0), (5, 2, None)]
+    log += [(None, 1, 2.0), (None, 3, 2.0), (1, None, 2.0), (6, None, 2.0)]
+    lifts = similarity.cooccurrence_lift(spark.createDataFrame(log, "user_id bigint, movie_id bigint, rating double"))
+    # Six users with the unknown one; three of them rated movie 1 and two rated movie 2.
+    assert [tuple(r) for r in lifts.collect()] == [(1, 2, 2, 2 * 6 / (3 * 2))]
+
+
 def test_ratings_are_split_without_joins(spark):
     start = datetime(2026, 6, 1)
     rows = [(user, movie, 3.0, start + timedelta(days=movie // 2)) for user in range(4) for movie in range(3 + user)]
