@@ -158,12 +158,9 @@ def rank_neighbours(pairs: DataFrame, k: int, key: str, other: str) -> DataFrame
 
 def neighbours_all(table: DataFrame, k: int = 10, min_score: float = 0.97, min_pairs: int = 50) -> DataFrame:
     """Each movie's ``k`` best passing partners: ``movie_id, neighbor_id, rank, score, n_pairs``."""
-    good = passing(table, min_score, min_pairs)
-    both = good.select(
-        F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbor_id"), "score", "n_pairs"
-    ).unionByName(
-        good.select(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbor_id"), "score", "n_pairs")
-    )
+    # Both directions come from one pass; a union would compute the whole table twice.
+    ways = F.stack(F.lit(2), "movie_a", "movie_b", "movie_b", "movie_a").alias("movie_id", "neighbor_id")
+    both = passing(table, min_score, min_pairs).select(ways, "score", "n_pairs")
     return rank_neighbours(both, k, "movie_id", "neighbor_id").select(
         "movie_id", "neighbor_id", "rank", "score", "n_pairs"
     )

@@ -61,6 +61,14 @@ def test_similarity_takes_more_tasks_for_more_pairs(spark, ratings, monkeypatch)
     assert {(r.movie_a, r.movie_b): r.n_pairs for r in table.collect()} == expected
 
 
+def test_neighbours_compute_the_pairs_once(spark, ratings):
+    expected = pairs_of(ratings)
+    found = similarity.neighbours_all(similarity.similarity_table(ratings), k=30, min_score=0.0, min_pairs=4)
+    assert plan_of(found).count("SortMergeJoin") == 1
+    both_ways = {**expected, **{(b, a): n for (a, b), n in expected.items()}}
+    assert {(r.movie_id, r.neighbor_id): r.n_pairs for r in found.collect()} == {p: n for p, n in both_ways.items() if n > 4}
+
+
 def test_lift_takes_more_tasks_for_more_pairs(spark, ratings, monkeypatch):
     monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 20)
     expected = pairs_of(ratings)
