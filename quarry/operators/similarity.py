@@ -12,7 +12,8 @@ Two exact rewrites keep the self-join cheap:
   ``sum(y*y) = sum(c_a*q_b)`` and ``n_pairs = sum(c_a*c_b)``.
 * A user with many movies yields a quadratic number of pairs in one join key. Such users
   are salted: side a of the user's movies is spread over several buckets and side b is
-  replicated into each, so the user's pairs are produced by many tasks instead of one.
+  replicated into each, so the user's pairs are produced by many tasks instead of one. The
+  buckets go to tasks side by side, so that no task gets two of them before all have one.
 
 The number of tasks follows from the number of pairs, which is counted first, so that the pairs
 a task holds at once stay as many however large the log is.
@@ -47,11 +48,9 @@ def _score(sxy: Column, sxx: Column, syy: Column) -> Column:
     return F.when(den != 0, sxy / den).otherwise(F.lit(0.0))
 
 
-def _side(cells: DataFrame, tag: str) -> DataFrame:
-    values = [name for name in cells.columns if name not in ("user_id", "movie_id", "_d", "_k")]
-    return cells.select(
-        "user_id", F.col("movie_id").alias(f"movie_{tag}"), *(F.col(name).alias(f"{name}_{tag}") for name in values), "_k"
-    )
+def _side(cells: DataFrame, tag: str, keys: list[str]) -> DataFrame:
+    values = [name for name in cells.columns if name not in ("user_id", "movie_id") and not name.startswith("_")]
+    return cells.select(*keys, F.col("movie_id").alias(f"movie_{tag}"), *(F.col(name).alias(f"{name}_{tag}") for name in values))
 
 
 def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitions: int | None = None) -> DataFrame:
@@ -60,8 +59,7 @@ def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitio
     ``rows_per_task`` bounds how many of one user's movies meet in one join task on side
     a; users with more are salted. Every pair is still produced exactly once.
     ``num_partitions`` hash-partitions the ratings by user up front; the reduction per
-    (user, movie), the per-user count and the light-user join then all reuse that one
-    partitioning instead of shuffling twice. By default the rows are first reduced per
+    (user, movie) and the per-user count then reuse that one partitioning. By default the rows are first reduced per
     (user, movie) on a shuffle by both keys, so a user holding a large share of all rows
     is spread over many tasks before only its reduced cells (at most one per movie) meet
     on the shuffle by user.
@@ -71,14 +69,11 @@ def similarity_table(ratings: DataFrame, rows_per_task: int = 2000, num_partitio
     return pair_scores(rating_cells(ratings), rows_per_task)
 
 
-def _pairs(movies: Column) -> Column:
-    return movies * (movies - 1) / 2
-
-
 def rated_pairs(cells: DataFrame) -> Row:
-    """How many ``users`` have cells, and the number of ``pairs`` of their movies."""
+    """How many ``users`` have cells, the number of ``pairs`` of their movies, and the ``most`` movies of one user."""
+    d = F.col("_d")
     counts = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
-    return counts.agg(F.count(F.lit(1)).alias("users"), F.sum(_pairs(F.col("_d"))).alias("pairs")).first()
+    return counts.agg(F.count(F.lit(1)).alias("users"), F.sum(d * (d - 1) / 2).alias("pairs"), F.max(d).alias("most")).first()
 
 
 def summed_pairs(
@@ -88,21 +83,37 @@ def summed_pairs(
 
     The sums are of columns of both cells, such as ``c_a, s_a, q_a, c_b, s_b, q_b``; ``constants``
     are the same for all raters of a pair. ``rated`` is what :func:`rated_pairs` says of the cells.
-    Users with many movies are salted. Each task first sums up its own pairs.
+    Cells are dealt to tasks by user and paired where they are; only those of users with many
+    movies are salted and dealt again. Each task first sums up its own pairs.
     """
     constants = constants or {}
     tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil((rated.pairs or 0) / PAIRS_PER_TASK))
-    cells = cells.withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy("user_id"))).withColumn(
-        "_k", F.ceil(F.greatest(F.lit(1), F.col("_d") / rows_per_task, _pairs(F.col("_d")) / PAIRS_PER_TASK)).cast("int")
-    )
-    task = F.pmod(F.xxhash64("user_id", "_salt"), F.lit(tasks)).cast("int")
-    a = _side(cells, "a").withColumn("_salt", F.pmod(F.xxhash64("movie_a"), F.col("_k")).cast("int"))
-    b = _side(cells, "b").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
-    a, b = (side.withColumn("_task", task).drop("_k").repartitionById(tasks, F.col("_task")) for side in (a, b))
-    both = a.join(b.hint("merge"), ["_task", "user_id", "_salt"]).where("movie_a < movie_b")
-    own = both.groupBy("_task", "movie_a", "movie_b").agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()), *(F.max(value).alias(name) for name, value in constants.items())
-    )
+    # Up to so many movies, a user's pairs stay in one task.
+    few = min(rows_per_task, math.isqrt(2 * PAIRS_PER_TASK))
+
+    def dealt(rows: DataFrame, task: Column) -> DataFrame:
+        # As it is never null, no join filters it, and all joins below can read the same shuffle of the cells.
+        task = F.coalesce(F.pmod(task, F.lit(tasks)).cast("int"), F.lit(0))
+        return rows.withColumn("_task", task).repartitionById(tasks, F.col("_task"))
+
+    def own_sums(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+        both = _side(a, "a", keys).join(_side(b, "b", keys).hint("merge"), keys).where("movie_a < movie_b")
+        return both.groupBy("_task", "movie_a", "movie_b").agg(
+            *(F.sum(value).alias(name) for name, value in sums.items()), *(F.max(value).alias(name) for name, value in constants.items())
+        )
+
+    cells = dealt(cells, F.xxhash64("user_id", F.lit(0)))
+    if (rated.most or 0) <= few:
+        own = own_sums(cells, cells, ["_task", "user_id"])
+    else:
+        d = F.col("_d")
+        cells = cells.withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy("_task", "user_id")))
+        light = cells.where(d <= few)
+        heavy = cells.where(d > few).withColumn("_k", F.ceil(F.greatest(d / rows_per_task, d * (d - 1) / 2 / PAIRS_PER_TASK)).cast("int"))
+        a = heavy.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.col("_k")).cast("int"))
+        b = heavy.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
+        a, b = (dealt(side, F.col("_task") + F.col("_salt")) for side in (a, b))
+        own = own_sums(light, light, ["_task", "user_id"]).unionByName(own_sums(a, b, ["_task", "user_id", "_salt"]))
     return own.repartition(tasks, "movie_a", "movie_b").groupBy("movie_a", "movie_b").agg(
         *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in constants)
     )

@@ -61,6 +61,21 @@ def test_similarity_takes_more_tasks_for_more_pairs(spark, ratings, monkeypatch)
     assert {(r.movie_a, r.movie_b): r.n_pairs for r in table.collect()} == expected
 
 
+@pytest.mark.parametrize("rows_per_task, shuffles", [(2000, 3), (13, 5)])
+def test_ratings_are_paired_where_they_are_dealt_by_user(spark, ratings, rows_per_task, shuffles):
+    """Reduced ratings, their users and the pairs are shuffled once each, and both sides of busy users once more."""
+    table = similarity.similarity_table(ratings, rows_per_task)
+    assert {(r.movie_a, r.movie_b): r.n_pairs for r in table.collect()} == pairs_of(ratings)
+    assert plan_of(table).split("Initial Plan")[0].count("- Exchange ") == shuffles
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 2000])
+def test_unknown_users_and_movies_form_no_pairs(spark, ratings, rows_per_task):
+    odd = [(None, movie, 3.0) for movie in range(5)] + [(user, None, 3.0) for user in range(5)] + [(1, 99, None), (None, None, 1.0)]
+    table = similarity.similarity_table(ratings.union(spark.createDataFrame(odd, ratings.schema)), rows_per_task)
+    assert {(r.movie_a, r.movie_b): r.n_pairs for r in table.collect()} == pairs_of(ratings)
+
+
 def test_neighbours_compute_the_pairs_once(spark, ratings):
     expected = pairs_of(ratings)
     found = similarity.neighbours_all(similarity.similarity_table(ratings), k=30, min_score=0.0, min_pairs=4)
